@@ -1,0 +1,189 @@
+"""Named queries that compute one report from a data folder."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from trailmart.marts import funnel_mart, session_mart
+from trailmart.marts.event import reported_events
+from trailmart.marts.page import page_views
+from trailmart.presets import FOLLOW_UP_CUTOFF, SHOP_RULES
+from trailmart.reports import (
+    application_steps,
+    attribution,
+    audience,
+    custom_metrics,
+    navigation,
+    pages,
+    products,
+    signups,
+    traffic,
+)
+from trailmart.sources.dataset import metric_patterns, tracked_events
+
+
+def daily_site_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, visitors, engagement and conversions per day."""
+    return traffic.daily_site_kpis(session_mart(tracked_events(spark, data_dir), SHOP_RULES))
+
+
+def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions, quotes, consultations and sign-ups that each last-click campaign brings."""
+    return traffic.campaign_performance(tracked_events(spark, data_dir), SHOP_RULES)
+
+
+def acquisition_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each first-touch channel's clients return, log in and sign up."""
+    return traffic.acquisition_report(tracked_events(spark, data_dir), SHOP_RULES)
+
+
+def landing_referrer_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outside sites that send sessions, and whether URL tags match the recorded source."""
+    return traffic.landing_referrer_report(_views(spark, data_dir))
+
+
+def concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly peak of sessions that are open at the same moment."""
+    return traffic.concurrent_sessions(tracked_events(spark, data_dir))
+
+
+def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sign-ups credited to traffic sources by first touch, last touch and equal shares."""
+    return attribution.multi_touch_attribution(tracked_events(spark, data_dir), SHOP_RULES)
+
+
+def audience_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients and conversions by age, gender and channel, with every subtotal."""
+    return audience.audience_cube(tracked_events(spark, data_dir), SHOP_RULES)
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly retention of clients by the week in which they were first seen."""
+    return audience.cohort_retention(tracked_events(spark, data_dir))
+
+
+def rolling_active_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact daily, weekly and four-week active clients for every day."""
+    return audience.rolling_active_clients(tracked_events(spark, data_dir))
+
+
+def user_property_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of each client's profile properties as validity intervals."""
+    return audience.user_property_history(tracked_events(spark, data_dir))
+
+
+def page_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every viewed page with its title and URL segments."""
+    return pages.page_catalog(_views(spark, data_dir))
+
+
+def landing_page_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, bounces and later sign-ups per landing page."""
+    return pages.landing_page_report(_views(spark, data_dir), SHOP_RULES)
+
+
+def page_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views, entrances, exits and true stay time per page."""
+    return pages.page_engagement(_views(spark, data_dir))
+
+
+def title_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views, sessions and users at each of the four title depths."""
+    return pages.title_hierarchy_rollup(_views(spark, data_dir))
+
+
+def url_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The site's URL tree, with the traffic at and below each folder."""
+    return pages.url_hierarchy_rollup(_views(spark, data_dir))
+
+
+def session_page_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session's full list of page paths in time order."""
+    return navigation.session_page_sequence(tracked_events(spark, data_dir))
+
+
+def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flow from page to page, with entrances and exits."""
+    return navigation.page_transitions(tracked_events(spark, data_dir))
+
+
+def top_journeys(spark: SparkSession, data_dir: str, per_day: int = 10) -> DataFrame:
+    """Each day's most common combinations of landing, second and last page."""
+    sessions = session_mart(tracked_events(spark, data_dir), SHOP_RULES)
+    return navigation.top_journeys(sessions, per_day)
+
+
+def event_page_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each interaction with the page view on which it happened."""
+    return navigation.event_page_context(tracked_events(spark, data_dir), SHOP_RULES)
+
+
+def detail_button_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The click-through rate of each button on each product's detail pages."""
+    return products.detail_button_rates(tracked_events(spark, data_dir), SHOP_RULES)
+
+
+def product_co_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products that the same visitors compare, and how much more often than by chance."""
+    viewed = products.viewed_products(tracked_events(spark, data_dir), SHOP_RULES)
+    return products.product_co_views(viewed)
+
+
+def plan_design_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coverage, period and discount options chosen in the calculator, per product."""
+    reported = reported_events(tracked_events(spark, data_dir), SHOP_RULES)
+    return products.plan_design_mix(reported, SHOP_RULES)
+
+
+def product_finder_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product that people open after using the finder, by the age and gender they entered."""
+    return products.product_finder_outcomes(tracked_events(spark, data_dir), SHOP_RULES)
+
+
+def funnel_step_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions that reach each application step, with step-to-step conversion."""
+    funnel = funnel_mart(tracked_events(spark, data_dir), SHOP_RULES)
+    return application_steps.funnel_step_conversion(funnel)
+
+
+def funnel_step_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where applicants advance, reload or go back, and how long each move takes."""
+    funnel = funnel_mart(tracked_events(spark, data_dir), SHOP_RULES)
+    return application_steps.funnel_step_moves(funnel)
+
+
+def funnel_ordered_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clients that view a product, then quote, apply and sign up within 14 days."""
+    return signups.funnel_ordered_progress(tracked_events(spark, data_dir), SHOP_RULES)
+
+
+def abandoned_applications(
+    spark: SparkSession, data_dir: str, cutoff: datetime = FOLLOW_UP_CUTOFF
+) -> DataFrame:
+    """Unfinished applications with the step where they stopped, for follow-up."""
+    return signups.abandoned_applications(tracked_events(spark, data_dir), SHOP_RULES, cutoff)
+
+
+def time_to_signup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time, visits and quotes from first seeing a product to signing up for it."""
+    return signups.time_to_signup(tracked_events(spark, data_dir), SHOP_RULES)
+
+
+def quote_before_signup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sign-up with the plan that the client last priced for that product."""
+    return signups.quote_before_signup(tracked_events(spark, data_dir), SHOP_RULES)
+
+
+def counsel_assisted_signups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, and how soon, a consultation request is followed by a sign-up."""
+    return signups.counsel_assisted_signups(tracked_events(spark, data_dir), SHOP_RULES)
+
+
+def session_pattern_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session's events that match each hand-kept metric pattern."""
+    patterns = metric_patterns(spark, data_dir)
+    return custom_metrics.session_pattern_counts(tracked_events(spark, data_dir), patterns)
+
+
+def _views(spark: SparkSession, data_dir: str) -> DataFrame:
+    return page_views(tracked_events(spark, data_dir), SHOP_RULES)
