@@ -1,0 +1 @@
+"""Iterative jobs over the graphs that events form: logins, page links and source journeys."""

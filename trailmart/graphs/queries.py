@@ -1,0 +1,32 @@
+"""Named queries over the graphs in a data folder's events."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from trailmart.graphs import identity, removal_effects, site_graph
+from trailmart.presets import SHOP_RULES
+from trailmart.sources.dataset import tracked_events
+
+
+def identity_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's cross-device identity, formed through shared logins."""
+    return identity.stitch_identities(tracked_events(spark, data_dir))
+
+
+def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How central each page is in visitors' actual navigation."""
+    return site_graph.page_importance(tracked_events(spark, data_dir))
+
+
+def click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest observed clicks from the home page to each page."""
+    return site_graph.click_depth(tracked_events(spark, data_dir))
+
+
+def page_signup_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that a visitor on each page signs up within fifteen more page views."""
+    return site_graph.page_signup_probability(tracked_events(spark, data_dir), SHOP_RULES)
+
+
+def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sign-ups credited to sources by how far the chance of converting falls without each."""
+    return removal_effects.markov_attribution(tracked_events(spark, data_dir), SHOP_RULES)

@@ -1,23 +1,21 @@
 """Stored marts: one partition for each date on which the mart was built."""
 
-from datetime import date, datetime, timezone
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trailmart.functions.times import utc_date
 from trailmart.sources.partitions import replace_partitions
 
 BUILD_DATE_COLUMN = "current_date"
 
 
-def utc_today() -> date:
-    return datetime.now(timezone.utc).date()
-
-
 def stamp_build_date(rows: DataFrame, build_date: date | None = None) -> DataFrame:
     """Append the date of the build, by default today in UTC."""
-    return rows.withColumn(BUILD_DATE_COLUMN, F.lit(build_date or utc_today()))
+    stamp = F.lit(build_date) if build_date else utc_date(F.unix_micros(F.current_timestamp()))
+    return rows.withColumn(BUILD_DATE_COLUMN, stamp)
 
 
 def write_snapshot(mart: DataFrame, path: str, build_date: date) -> DataFrame:

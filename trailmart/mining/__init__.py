@@ -1,0 +1 @@
+"""Frequent patterns in page sequences and priced plans."""

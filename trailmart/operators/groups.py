@@ -84,7 +84,7 @@ class Groups:
 def with_share(report: DataFrame, keys: Sequence[str], amount: str, name: str) -> DataFrame:
     """Add each row's share of its group's total `amount` to an aggregated report."""
     totals = Groups.of(materialize(report), *keys).with_totals(**{name: F.sum(amount)})
-    return totals.rows().withColumn(name, F.col(amount) / F.col(name))
+    return totals.rows().withColumn(name, F.try_divide(amount, name))
 
 
 def _measure_in_pieces(

@@ -1,0 +1 @@
+"""Estimates from mergeable summaries of bounded size, and stable samples."""

@@ -1,0 +1,43 @@
+"""Named queries that estimate or sample from a data folder."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trailmart.marts.page import page_views
+from trailmart.operators.flatten import flatten
+from trailmart.presets import SHOP_RULES
+from trailmart.runtime import scratch_path, store
+from trailmart.sketches import page_stats, reach, sampling
+from trailmart.sources.dataset import tracked_events
+
+
+def approx_reach_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated visitors per product by day, week and month, from stored daily sketches."""
+    daily = reach.daily_reach_sketches(tracked_events(spark, data_dir), SHOP_RULES)
+    return reach.reach_rollup(store(daily, scratch_path(spark, "daily-reach")))
+
+
+def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated visitors that each pair of traffic sources shares."""
+    return reach.audience_overlap(tracked_events(spark, data_dir))
+
+
+def approx_stay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated median and tail of stay time per site section and channel."""
+    return page_stats.stay_quantiles(page_views(tracked_events(spark, data_dir), SHOP_RULES))
+
+
+def approx_frequent_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full URLs with about 0.2% of all page views or more."""
+    return page_stats.frequent_pages(page_views(tracked_events(spark, data_dir), SHOP_RULES))
+
+
+def client_sample(spark: SparkSession, data_dir: str, rate: float = 0.1) -> DataFrame:
+    """Store the whole histories of a stable sample of clients, and total each client."""
+    sample = sampling.sample_clients(tracked_events(spark, data_dir), rate)
+    stored = store(sample, scratch_path(spark, "client-sample"))
+    return (
+        flatten(stored, "client_id", "session_id")
+        .groupBy("client_id")
+        .agg(F.count("*").alias("event_cnt"), F.count_distinct("session_id").alias("session_cnt"))
+    )

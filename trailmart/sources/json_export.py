@@ -14,7 +14,7 @@ LOADED = "loaded"
 
 LOADED_SCHEMA = StructType([LINE_SCHEMA["line_id"], *EVENT_SCHEMA, LINE_SCHEMA["shard_name"]])
 QUARANTINE_SCHEMA = "line_id bigint, json_line string, status string, shard_name string"
-TEXT_SCHEMA = "value string, shard_name string"
+TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 # In order of preference: a day's final shard supersedes its provisional one.
 _SHARD_PREFIXES = ("events_", "events_intraday_")
@@ -79,12 +79,20 @@ def read_load_outcome(spark: SparkSession, events_path: str, quarantine_path: st
     return events.withColumn("status", F.lit(LOADED)).unionByName(rejected, True)
 
 
-def write_shard_files(lines: DataFrame, root: str, lines_per_file: int = 0) -> None:
+def write_shard_files(lines: DataFrame, root: str) -> None:
     """Restore archived lines as text files, one folder per shard."""
     # JSON treats a carriage return exactly like a line feed, but only the latter ends a line here.
     text = F.translate(F.coalesce("json_line", F.lit("")), "\n", "\r")
     writer = lines.select(text.alias("value"), "shard_name").write.partitionBy("shard_name")
-    writer.option("maxRecordsPerFile", lines_per_file).text(root, lineSep="\n")
+    writer.text(root, lineSep="\n")
+
+
+def as_shard_lines(text: DataFrame) -> DataFrame:
+    """Turn a text source into `json_line` and, from the folder of each file, `shard_name`."""
+    folder = F.regexp_extract("_metadata.file_path", r"([^/]*)/[^/]*\z", 1)
+    # The path is a URI, and the name within it was escaped once more when the folder was written.
+    name = F.regexp_replace(_unescaped(_unescaped(folder)), "^shard_name=", "")
+    return text.select(name.alias("shard_name"), F.col("value").alias("json_line"))
 
 
 def choose_shards(spark: SparkSession, root: str, first_day: str, last_day: str) -> list[str]:
@@ -104,9 +112,7 @@ def read_shard_range(spark: SparkSession, root: str, first_day: str, last_day: s
     """The parsed lines of the chosen shards: shard_day, shard_name, status and event columns."""
     paths = [f"{root}/{name}" for name in choose_shards(spark, root, first_day, last_day)]
     if paths:
-        folder = F.regexp_extract("_metadata.file_path", r"(events_[a-z_]*[0-9]{8})/[^/]+\z", 1)
-        text = spark.read.text(paths, lineSep="\n")
-        lines = text.select(folder.alias("shard_name"), F.col("value").alias("json_line"))
+        lines = as_shard_lines(spark.read.options(**TEXT_OPTIONS).text(paths))
     else:
         lines = no_rows(spark, LINE_SCHEMA)
     event = F.when(F.col("status") == LOADED, F.col("event"))
@@ -116,3 +122,7 @@ def read_shard_range(spark: SparkSession, root: str, first_day: str, last_day: s
         "status",
         *(event[name].alias(name) for name in EVENT_COLUMNS),
     )
+
+
+def _unescaped(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)

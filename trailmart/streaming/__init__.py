@@ -1,0 +1,5 @@
+"""Stored tables that Structured Streaming keeps current.
+
+Deliveries can be weeks late, so these jobs set no watermark and drop nothing. Their results do not
+depend on batching, arrival order or restarts.
+"""

@@ -1,0 +1,72 @@
+"""Named queries that replay a stored table through a streaming job and return its final table."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trailmart.functions.aggregates import time_span
+from trailmart.operators.flatten import flatten
+from trailmart.presets import REFRESH_DATE, SHOP_RULES
+from trailmart.quality.duplicates import HIT
+from trailmart.runtime import scratch_path
+from trailmart.sources.dataset import event_feed, shard_lines, tracked_events
+from trailmart.streaming.applications import LiveFunnelMart, QuoteSignupPairs, StalledApplications
+from trailmart.streaming.ingest import DistinctDeliveries, IngestedEvents
+from trailmart.streaming.live_table import LiveTable
+from trailmart.streaming.replay import replay_export, replay_table
+from trailmart.streaming.sessions import LivePageStay, LiveSessions
+from trailmart.streaming.traffic import HourlyConversions, VisitorTypeCounts
+
+
+def stream_shard_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest export files as they land, and total the stored lines per shard and status."""
+    lines = replay_export(shard_lines(spark, data_dir), scratch_path(spark, "inbox"))
+    stored = IngestedEvents(spark, scratch_path(spark, "live"), SHOP_RULES).catch_up(lines)
+    return stored.groupBy("shard_name", "status").agg(F.count("*").alias("line_cnt"), *time_span())
+
+
+def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's hits, each with the one delivery of it that was passed on."""
+    kept = _replayed(event_feed(spark, data_dir), DistinctDeliveries)
+    return flatten(kept, *HIT, "delivery_id")
+
+
+def stream_funnel_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The funnel mart that results from appending the feed's application events."""
+    return _replayed(event_feed(spark, data_dir), LiveFunnelMart, build_date=REFRESH_DATE)
+
+
+def stream_session_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live session table after all tracked events have arrived, in no particular order."""
+    return _replayed(tracked_events(spark, data_dir, LiveSessions.columns), LiveSessions)
+
+
+def stream_page_stay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order and stay time of the feed's page views, revised as later views arrive."""
+    return _replayed(event_feed(spark, data_dir), LivePageStay)
+
+
+def stream_hourly_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's page views and conversions per platform in sliding one-hour windows."""
+    return _replayed(event_feed(spark, data_dir), HourlyConversions)
+
+
+def stream_quote_to_signup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's premium quotes, matched with the sign-ups that follow within an hour."""
+    return _replayed(event_feed(spark, data_dir), QuoteSignupPairs)
+
+
+def stream_known_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's daily traffic, split into anonymous, new and returning visitors and customers."""
+    history = tracked_events(spark, data_dir)
+    return _replayed(event_feed(spark, data_dir), VisitorTypeCounts, history=history)
+
+
+def stream_stalled_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's application attempts that went quiet for 30 minutes without a sign-up."""
+    return _replayed(event_feed(spark, data_dir), StalledApplications)
+
+
+def _replayed(rows: DataFrame, job: type[LiveTable], **arguments: object) -> DataFrame:
+    spark = rows.sparkSession
+    table = job(spark, scratch_path(spark, "live"), SHOP_RULES, **arguments)
+    return table.catch_up(replay_table(rows, scratch_path(spark, "inbox")))
