@@ -1,0 +1 @@
+"""Single facts from the marts, each at its own grain, for readers who need no whole mart."""

@@ -1,0 +1,365 @@
+"""Named queries for single facts.
+
+Most select from a mart that is never stored. Spark then prunes the plan, so an extract reads and
+computes only what its own columns need.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trailmart import marts
+from trailmart.extracts import durations
+from trailmart.functions import bags, keys, times, titles, urls
+from trailmart.functions.aggregates import earliest
+from trailmart.functions.text import ColumnOrName
+from trailmart.marts import event, page, session, snapshots, user
+from trailmart.operators import flatten as flat
+from trailmart.operators.groups import Groups
+from trailmart.presets import BUILD_DATE, SHOP_RULES
+from trailmart.sources.dataset import tracked_events
+
+_EVENT = ("client_id", "event_timestamp", "event_name")
+_VIEW = ("session_key", "event_timestamp")
+
+
+def event_param_string(spark: SparkSession, data_dir: str, key: str = "page_title") -> DataFrame:
+    """The text of one parameter on every event."""
+    return _events(spark, data_dir, bags.event_param_string(key).alias("value"))
+
+
+def event_param_int(spark: SparkSession, data_dir: str, key: str = "ga_session_id") -> DataFrame:
+    """The number in one parameter on every event."""
+    return _events(spark, data_dir, bags.event_param_int(key).alias("value"))
+
+
+def user_property(spark: SparkSession, data_dir: str, key: str = "up_mid") -> DataFrame:
+    """The text of one user property on every event."""
+    return _events(spark, data_dir, bags.user_property(key).alias("value"))
+
+
+def widen_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event with its finder answers and plan options as columns."""
+    properties = {**flat.FINDER_PROPERTIES, **flat.PLAN_OPTIONS}
+    mapping = {name: ("user_properties", key, "string_value") for name, key in properties.items()}
+    wide = flat.widen_attributes(_events(spark, data_dir, "user_properties"), mapping)
+    return wide.drop("user_properties")
+
+
+def unnest_event_params(
+    spark: SparkSession, data_dir: str, key: str = "ga_session_id"
+) -> DataFrame:
+    """One row for every entry of one event parameter, repeated entries included."""
+    columns = ("user_pseudo_id", "event_timestamp", "event_name")
+    return flat.unnest_event_params(tracked_events(spark, data_dir), key, *columns)
+
+
+def device_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event's operating system and platform."""
+    return _events(spark, data_dir, "operating_system", "platform")
+
+
+def first_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source, medium and campaign that acquired each event's client."""
+    return _events(spark, data_dir, *flat.FIRST_TOUCH)
+
+
+def last_click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source, medium, campaign, term and content that brought each event's session."""
+    return _events(spark, data_dir, *flat.LAST_CLICK)
+
+
+def login_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each event's visitor was logged in."""
+    return _events(spark, data_dir, "user_id", keys.login_flag().alias("is_login_yn"))
+
+
+def stamp_build_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event, stamped with the date of the build that covers it."""
+    return snapshots.stamp_build_date(_events(spark, data_dir), BUILD_DATE)
+
+
+def user_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event's link to the user mart."""
+    return _events(spark, data_dir, "user_key")
+
+
+def session_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event's link to the session mart."""
+    return _events(spark, data_dir, "session_key")
+
+
+def event_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event's key in the format of the event mart."""
+    return session_key(spark, data_dir).withColumn("event_key", keys.event_key())
+
+
+def page_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event's key in the format of the page mart; null without a title."""
+    titled = _events(spark, data_dir, "session_key", "page_title")
+    return titled.withColumn("page_key", keys.page_key())
+
+
+def funnel_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event's key in the format of the funnel marts."""
+    return session_key(spark, data_dir).withColumn("funnel_key", keys.funnel_key())
+
+
+def event_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event's name up to its first slash."""
+    return _events(spark, data_dir, titles.event_category().alias("event_name_1depth"))
+
+
+def session_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The UTC date and time at which each event's session began."""
+    return _events(spark, data_dir, "session_id").withColumns(times.session_start())
+
+
+def attach_session_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event with the duration of its session."""
+    return durations.attach_session_duration(session_key(spark, data_dir))
+
+
+def exclude_auto_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that the tracker did not fire by itself."""
+    reported = event.reported_events(tracked_events(spark, data_dir), SHOP_RULES)
+    return reported.select(*_VIEW, "event_name")
+
+
+def event_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reported event's position in its session."""
+    mart = marts.event_mart(tracked_events(spark, data_dir), SHOP_RULES)
+    return mart.select(*_VIEW, "event_name", "event_order")
+
+
+def filter_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page view with its title and URL."""
+    return _views(spark, data_dir, "page_title", "page_location")
+
+
+def strip_url_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page view's URL without query and fragment."""
+    return _views(spark, data_dir, urls.strip_url_query().alias("page_path"))
+
+
+def clean_url_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page view's path without scheme and host."""
+    return strip_url_query(spark, data_dir).withColumn("clean_path", urls.clean_url_path())
+
+
+def url_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folders in each page view's path."""
+    paths = clean_url_path(spark, data_dir)
+    return paths.withColumn("url_segments", urls.url_segments("clean_path"))
+
+
+def url_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page view's path at four depths."""
+    paths = clean_url_path(spark, data_dir)
+    return paths.withColumns(urls.url_hierarchy("clean_path")).drop("clean_path")
+
+
+def title_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The untrimmed parts of each page view's title."""
+    return _views(spark, data_dir, titles.title_segments().alias("title_segments"))
+
+
+def title_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page view's title at four depths."""
+    return _views(spark, data_dir, "page_title").withColumns(titles.title_hierarchy())
+
+
+def session_page_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page view with the number of views in its session."""
+    sessions = Groups.of(_views(spark, data_dir), "session_key")
+    return sessions.with_totals(session_page_total=F.count("*")).rows()
+
+
+def page_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page view's position in its session."""
+    return _timeline(spark, data_dir, "page_location")
+
+
+def next_page_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time of the view that follows each page view."""
+    return _timeline(spark, data_dir, "next_timestamp")
+
+
+def page_stay_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seconds spent on each page view: 0 for a session's only view, -1 for its last."""
+    return _timeline(spark, data_dir, "page_stay_seconds")
+
+
+def landing_page_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page view is the first of its session."""
+    return _timeline(spark, data_dir, "is_landing_page")
+
+
+def last_page_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page view is the last of several in its session."""
+    return _timeline(spark, data_dir, "is_last_page")
+
+
+def filter_funnel_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events on application pages."""
+    return _applications(spark, data_dir, "event_name")
+
+
+def funnel_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product that each application event belongs to."""
+    return _applications(spark, data_dir, "insurance_name")
+
+
+def funnel_step(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each application event's step number."""
+    return _applications(spark, data_dir, "funnel_step")
+
+
+def funnel_step_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each application event's number within its step."""
+    return _applications(spark, data_dir, "funnel_step_detail")
+
+
+def funnel_step_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The name of each application event's step."""
+    return _applications(spark, data_dir, "funnel_step_name")
+
+
+def session_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seconds from each session's first event to its last, across logins."""
+    return durations.durations(tracked_events(spark, data_dir), "session_key")
+
+
+def representative_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earliest known device and campaign attributes of each session and login state."""
+    names = ("platform", "operating_system", *flat.LAST_CLICK)
+    rows = flat.flatten(tracked_events(spark, data_dir), *session.GRAIN, "event_timestamp", *names)
+    return rows.groupBy(*session.GRAIN).agg(*(earliest(name).alias(name) for name in names))
+
+
+def event_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per session and login state."""
+    return _counter(spark, data_dir, "event_cnt")
+
+
+def pageview_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views per session and login state."""
+    return _counter(spark, data_dir, "pageview_cnt")
+
+
+def calculator_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Premium quotes per session and login state."""
+    return _counter(spark, data_dir, "calc_cnt")
+
+
+def purchase_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views of the sign-up confirmation per session and login state."""
+    return _counter(spark, data_dir, "purchase_cnt")
+
+
+def detail_button_click_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Button clicks on detail pages per session and login state."""
+    return _counter(spark, data_dir, "detail_btn_click_cnt")
+
+
+def detail_view_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views of detail pages per session and login state."""
+    return _counter(spark, data_dir, "detail_view_cnt")
+
+
+def counsel_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consultation requests per session and login state."""
+    return _counter(spark, data_dir, "counsel_cnt")
+
+
+def first_visit_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each session is its client's first."""
+    return _sessions(spark, data_dir, "is_first_visit_session")
+
+
+def engaged_session_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the tracker took each session as engaged."""
+    return _sessions(spark, data_dir, "is_engaged_session")
+
+
+def landing_page_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first path of each session and login state."""
+    return _sessions(spark, data_dir, "landing_page_path")
+
+
+def second_page_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The second path of each session and login state."""
+    return _sessions(spark, data_dir, "second_page_path")
+
+
+def last_page_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last path of each session and login state."""
+    return _sessions(spark, data_dir, "last_page_path")
+
+
+def user_session_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time that each user spent in each session; a login in mid-session splits it."""
+    return durations.durations(tracked_events(spark, data_dir), "user_key", "session_id")
+
+
+def user_total_session_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summed session time of each user key."""
+    lifetimes = user.user_lifetimes(user_session_duration(spark, data_dir))
+    return lifetimes.select("user_key", "user_total_session_time")
+
+
+def user_first_touch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time of each user key's earliest event."""
+    lifetimes = user.user_lifetimes(user_session_duration(spark, data_dir))
+    return lifetimes.select("user_key", "user_first_touch_timestamp")
+
+
+def attach_user_session_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user row with its key's summed session time; 0 without one."""
+    return _users(spark, data_dir, "user_total_session_time")
+
+
+def attach_user_first_touch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user row with the time of its key's earliest event."""
+    return _users(spark, data_dir, "user_first_touch_timestamp")
+
+
+def user_session_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct sessions per user row."""
+    return _users(spark, data_dir, "user_session_cnt")
+
+
+def active_user_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the tracker ever took each user as active; null if it never said."""
+    return _users(spark, data_dir, "is_active_user")
+
+
+def _events(spark: SparkSession, data_dir: str, *columns: ColumnOrName) -> DataFrame:
+    return flat.flatten(tracked_events(spark, data_dir), *_EVENT, *columns)
+
+
+def _views(spark: SparkSession, data_dir: str, *columns: ColumnOrName) -> DataFrame:
+    return page.page_views(tracked_events(spark, data_dir), SHOP_RULES).select(*_VIEW, *columns)
+
+
+def _timeline(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    sessions = Groups.of(_views(spark, data_dir, "page_location"), "session_key")
+    return page.page_timeline(sessions, page.PATH_ORDER).select(*_VIEW, "page_order", column)
+
+
+def _applications(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    mart = marts.funnel_mart(tracked_events(spark, data_dir), SHOP_RULES)
+    return mart.select(*_VIEW, "page_title", column)
+
+
+def _counter(spark: SparkSession, data_dir: str, counter: str) -> DataFrame:
+    rows = flat.flatten(tracked_events(spark, data_dir), *session.GRAIN, "event_name", "page_title")
+    return rows.groupBy(*session.GRAIN).agg(*SHOP_RULES.counters(counter))
+
+
+def _sessions(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    mart = marts.session_mart(tracked_events(spark, data_dir), SHOP_RULES)
+    return mart.select(*session.GRAIN, column)
+
+
+def _users(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    return marts.user_mart(tracked_events(spark, data_dir), SHOP_RULES).select(*user.GRAIN, column)

@@ -1,0 +1 @@
+"""Learned scores, segments and recommendations. Each model is stored, and applied from storage."""

@@ -1,0 +1,85 @@
+"""Named queries that train a model on a data folder, store it and apply the stored model."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trailmart.functions.times import micros
+from trailmart.models import (
+    completion,
+    journeys,
+    next_page,
+    outliers,
+    propensity,
+    recommendations,
+    segments,
+)
+from trailmart.presets import SHOP_RULES, TRAINING_CUTOFF
+from trailmart.reports.navigation import page_steps
+from trailmart.reports.products import viewed_products
+from trailmart.runtime import materialize, scratch_path
+from trailmart.sources.dataset import tracked_events
+
+
+def signup_propensity(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
+    """Each known client's chance of signing up in the two weeks from the cutoff."""
+    events, model = tracked_events(spark, data_dir), scratch_path(spark, "propensity")
+    propensity.train_propensity(events, SHOP_RULES, cutoff, model)
+    return propensity.score_propensity(events, SHOP_RULES, cutoff, model)
+
+
+def application_completion_model(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
+    """The chance that each application opened from the cutoff on is completed in its session."""
+    events, model = tracked_events(spark, data_dir), scratch_path(spark, "completion")
+    completion.train_completion(events, SHOP_RULES, cutoff, model)
+    return completion.score_completion(events, SHOP_RULES, cutoff, model)
+
+
+def visitor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's counters and one of six behaviour segments."""
+    clients = materialize(segments.client_behaviour(tracked_events(spark, data_dir), SHOP_RULES))
+    if clients.isEmpty():
+        return clients.withColumn("segment", F.lit(0))
+    model = scratch_path(spark, "segments")
+    segments.train_segments(clients, model)
+    return segments.assign_segments(clients, model)
+
+
+def product_recommendations(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
+    """Three products for each client that it had not viewed by the cutoff."""
+    known = tracked_events(spark, data_dir).where(F.col("event_timestamp") < micros(cutoff))
+    return recommendations.recommend_products(viewed_products(known, SHOP_RULES))
+
+
+def next_page_prediction(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
+    """The three likeliest next pages at each point of the sessions from the cutoff on."""
+    steps = materialize(page_steps(tracked_events(spark, data_dir)))
+    model = scratch_path(spark, "next-page")
+    next_page.train_next_page(steps, cutoff, model)
+    return next_page.predict_next_page(steps, cutoff, model)
+
+
+def unusual_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session's anomaly score, its main reason and the traits behind it."""
+    traits = outliers.session_traits(tracked_events(spark, data_dir), SHOP_RULES)
+    return outliers.unusual_sessions(traits)
+
+
+def journey_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session's cluster of similar journeys, with that cluster's representative journey."""
+    steps = materialize(page_steps(tracked_events(spark, data_dir)))
+    profiles = materialize(journeys.journey_profiles(steps))
+    if profiles.isEmpty():
+        return spark.createDataFrame([], journeys.ASSIGNMENT_SCHEMA)
+    model = scratch_path(spark, "journeys")
+    journeys.train_journey_clusters(profiles, model)
+    return journeys.assign_journey_clusters(profiles, steps, model)

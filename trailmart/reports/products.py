@@ -41,25 +41,35 @@ def viewed_products(events: DataFrame, rules: SiteRules) -> DataFrame:
     )
 
 
-def product_co_views(viewed: DataFrame) -> DataFrame:
-    """The pairs of products that the same clients view, and their lift over chance.
+def product_selections(viewed: DataFrame) -> DataFrame:
+    """Each distinct list of `products` in `viewed_products`, with its number of `clients`."""
+    return materialize(viewed.groupBy("products").agg(F.count("*").alias("clients")))
+
 
-    `viewed` comes from `viewed_products`. Clients with the same products are counted together
-    first, so pairs are formed once per distinct selection and not once per client.
-    """
-    selections = materialize(viewed.groupBy("products").agg(F.count("*").alias("clients")))
+def product_pairs(selections: DataFrame) -> DataFrame:
+    """The clients that viewed both of two products, counted per selection and not per client."""
     firsts = selections.select("*", F.posexplode("products").alias("offset", "product_a"))
     later = F.slice("products", F.col("offset") + 2, F.array_size("products"))
-    pairs = (
+    return (
         firsts.select("product_a", F.explode(later).alias("product_b"), "clients")
         .groupBy("product_a", "product_b")
         .agg(F.sum("clients").alias("both_cnt"))
     )
-    audiences = firsts.groupBy("product_a").agg(F.sum("clients").alias("a_cnt"))
+
+
+def product_co_views(viewed: DataFrame) -> DataFrame:
+    """The pairs of products that clients in `viewed_products` share, and their lift over chance."""
+    selections = product_selections(viewed)
+    audiences = (
+        selections.select(F.explode("products").alias("product_a"), "clients")
+        .groupBy("product_a")
+        .agg(F.sum("clients").alias("a_cnt"))
+    )
     everyone = selections.agg(F.sum("clients")).scalar()
     lift = (F.col("both_cnt") / F.col("a_cnt")) * (everyone / F.col("b_cnt"))
     return (
-        pairs.join(audiences, "product_a")
+        product_pairs(selections)
+        .join(audiences, "product_a")
         .join(audiences.toDF("product_b", "b_cnt"), "product_b")
         .select("product_a", "product_b", "both_cnt", "a_cnt", "b_cnt", lift.alias("lift"))
     )
