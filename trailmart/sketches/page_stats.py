@@ -50,13 +50,11 @@ def frequent_pages(views: DataFrame, min_share: float = 0.002) -> DataFrame:
             F.count("*").alias("views"),
         )
     )
-    merged = sketches.agg(
+    # Without a grouping, an empty partition would emit an empty sketch, on which Spark fails.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
         F.sum("views").alias("total_view_cnt"),
     )
     top = F.inline(F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / min_share)})"))
-    return (
-        merged.where("total_view_cnt > 0")
-        .select(top.alias("page_location", "approx_view_cnt"), "total_view_cnt")
-        .where(F.col("approx_view_cnt") >= 0.75 * min_share * F.col("total_view_cnt"))
-    )
+    pages = merged.select(top.alias("page_location", "approx_view_cnt"), "total_view_cnt")
+    return pages.where(F.col("approx_view_cnt") >= 0.75 * min_share * F.col("total_view_cnt"))
