@@ -16,6 +16,11 @@ def strip_url_query(url: ColumnOrName = "page_location") -> Column:
     return null_if_empty(F.substring_index(F.substring_index(url, "?", 1), "#", 1))
 
 
+def has_path(url: ColumnOrName = "page_location") -> Column:
+    """Whether `strip_url_query` leaves anything, decided without cutting the URL."""
+    return ~F.substring(url, 1, 1).isin("", "?", "#")
+
+
 def clean_url_path(page_path: ColumnOrName = "page_path") -> Column:
     """The path of a web or root-relative URL; '/' for anything else, null included."""
     return F.coalesce(first_capture(page_path, _PATH), F.lit("/"))

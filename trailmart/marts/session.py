@@ -14,7 +14,8 @@ from trailmart.functions.aggregates import observed
 from trailmart.functions.keys import login_flag, user_key
 from trailmart.functions.text import yes_no
 from trailmart.functions.times import seconds_between, session_start
-from trailmart.functions.urls import strip_url_query
+from trailmart.functions.urls import has_path, strip_url_query
+from trailmart.marts.page import PATH_ORDER
 from trailmart.marts.snapshots import stamp_build_date
 from trailmart.operators.flatten import flatten
 from trailmart.operators.groups import Groups
@@ -58,26 +59,25 @@ def summarize_sessions(events: DataFrame, rules: SiteRules) -> DataFrame:
     flat = flatten(
         events, *kept, "event_name", "page_title", "page_location", strict=rules.strict_keys
     )
-    has_path = is_page_view() & F.isnotnull(strip_url_query())
+    view = F.when(is_page_view() & has_path(), F.struct(*PATH_ORDER))
     narrow = flat.select(
-        *kept,
-        F.when(has_path, F.struct("event_timestamp", "page_location")).alias("first_view"),
-        *(rules.counted(name).alias(name) for name in COUNTERS),
+        *kept, view.alias("first_view"), *(rules.counted(name).alias(name) for name in COUNTERS)
     )
-    sessions = _with_session_context(narrow, "event_timestamp", "event_timestamp")
-    as_summaries = {
+    # Each event becomes a summary of itself only after the shuffle, which so carries less.
+    as_summary = {
         **{name: observed(name) for name in _OBSERVED},
         **{name: F.expr(f"if({name}, 1L, 0L)") for name in COUNTERS},
+        "first_timestamp": F.col("event_timestamp"),
+        "last_timestamp": F.col("event_timestamp"),
         "second_view": F.lit(None),
         "last_view": F.col("first_view"),
     }
-    return sessions.transform(lambda rows: _fold(rows.withColumns(as_summaries))).rows()
+    return _merged(_with_successors(narrow).transform(lambda rows: rows.withColumns(as_summary)))
 
 
 def merge_session_summaries(summaries: DataFrame) -> DataFrame:
     """Combine the summaries of separate sets of events into those of all the events."""
-    sessions = _with_session_context(summaries, "first_timestamp", "last_timestamp")
-    return sessions.transform(_fold).rows()
+    return _merged(_with_successors(summaries))
 
 
 def describe_sessions(summaries: DataFrame) -> DataFrame:
@@ -105,15 +105,19 @@ def describe_sessions(summaries: DataFrame) -> DataFrame:
     )
 
 
-def _with_session_context(rows: DataFrame, start: str, end: str) -> Groups:
-    """Add the whole session's time span, and the row that follows in order of login and view."""
+def _with_successors(rows: DataFrame) -> Groups:
+    """Group by session, and add the row that follows in the order of login and first view."""
     order = ["client_id", "user_id", F.isnull("first_view"), "first_view"]
     successor = following(F.struct("client_id", "user_id", "first_view"))
-    return (
-        Groups.of(rows, "session_key")
-        .with_sequence(order, successor=successor)
-        .with_totals(first_timestamp=F.min(start), last_timestamp=F.max(end))
+    return Groups.of(rows, "session_key").with_sequence(order, successor=successor)
+
+
+def _merged(sessions: Groups) -> DataFrame:
+    """One summary per login state, each with the time span of the whole session."""
+    spanned = sessions.transform(_fold).with_totals(
+        first_timestamp=F.min("first_timestamp"), last_timestamp=F.max("last_timestamp")
     )
+    return spanned.rows()
 
 
 def _fold(summaries: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailmart.functions.aggregates import observed, time_span
+from trailmart.functions.aggregates import earliest, time_span
 from trailmart.functions.bags import has_entry
 from trailmart.functions.keys import login_flag, user_key
 from trailmart.functions.times import SECOND
@@ -51,7 +51,7 @@ def user_mart(events: DataFrame, rules: SiteRules, build_date: date | None = Non
 
 
 def summarize_users(events: DataFrame, rules: SiteRules) -> DataFrame:
-    """One summary per user and session. Summaries of separate events can simply be united."""
+    """One summary per user, session and profile. Those of separate events can simply be united."""
     flat = flatten(
         events,
         *GRAIN,
@@ -64,9 +64,12 @@ def summarize_users(events: DataFrame, rules: SiteRules) -> DataFrame:
         has_entry("event_params", INTEGER_PARAMS["session_id"]).alias("in_session"),
         strict=rules.strict_keys,
     )
-    summaries = flat.groupBy(*GRAIN, "session_id", "in_session").agg(
+    # The profile rarely changes within a session. As part of the key, it leaves only fixed-width
+    # aggregates, for which Spark hashes the events instead of sorting them.
+    untimed = F.count("event_timestamp") < F.count("*")
+    summaries = flat.groupBy(*GRAIN, "session_id", "in_session", *_DIMENSIONS.values()).agg(
         *time_span(),
-        *(F.min(observed(name)).alias(name) for name in _DIMENSIONS.values()),
+        F.when(~untimed, F.min("event_timestamp")).alias("event_timestamp"),
         *rules.counters(*COUNTERS),
         F.max("is_active_user").alias("is_active_user"),
     )
@@ -79,7 +82,7 @@ def describe_users(summaries: DataFrame) -> DataFrame:
         summaries.where("in_session")
         .groupBy(*GRAIN)
         .agg(
-            *(F.min(source)["value"].alias(name) for name, source in _DIMENSIONS.items()),
+            *(earliest(source).alias(name) for name, source in _DIMENSIONS.items()),
             *(F.sum(name).alias(f"user_{name}") for name in COUNTERS),
             F.count_distinct("session_id").alias("user_session_cnt"),
             F.max("is_active_user").alias("is_active_user"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trailmart.functions import bags, keys
 from trailmart.functions.text import ColumnOrName
 from trailmart.functions.titles import funnel_product
-from trailmart.functions.urls import strip_url_query
+from trailmart.functions.urls import has_path, strip_url_query
 from trailmart.rules import is_page_view
 
 # Attribute names and the bag keys that the site sends them under.
@@ -122,7 +122,7 @@ def product_events(events: DataFrame, *columns: ColumnOrName) -> DataFrame:
 def path_views(events: DataFrame) -> DataFrame:
     """The session events that are page views with a `page_location` and a `page_path`."""
     views = session_events(events.where(is_page_view()), "page_location")
-    return views.withColumn("page_path", strip_url_query()).where("page_path IS NOT NULL")
+    return views.where(has_path()).withColumn("page_path", strip_url_query())
 
 
 def widen_attributes(

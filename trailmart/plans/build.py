@@ -14,7 +14,7 @@ from trailmart.functions.aggregates import total
 from trailmart.marts import event_mart, funnel_mart, page_mart, session_mart, user_mart
 from trailmart.marts.snapshots import BUILD_DATE_COLUMN, read_snapshot, write_snapshot
 from trailmart.rules import SiteRules
-from trailmart.runtime import run_together
+from trailmart.runtime import run_together, temporary_scratch
 from trailmart.sources.events import parse_day, read_events
 from trailmart.sources.folders import Folder
 
@@ -74,7 +74,8 @@ def build_marts(spark: SparkSession, settings: BuildSettings, rebuild: bool = Fa
         for name in MARTS
         if rebuild or not _snapshot_folder(spark, settings, name).has(settings.finish_marker())
     ]
-    run_together(spark, [partial(_build_mart, events, settings, name) for name in pending])
+    with temporary_scratch(spark):
+        run_together(spark, [partial(_build_mart, events, settings, name) for name in pending])
     return pending
 
 

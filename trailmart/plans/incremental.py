@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,7 @@ from trailmart.marts.snapshots import stamp_build_date
 from trailmart.operators.joins import having_keys
 from trailmart.plans.merge import FINGERPRINT, fingerprint, unseen_events
 from trailmart.rules import SiteRules
-from trailmart.runtime import materialize, run_together
+from trailmart.runtime import materialize, run_together, temporary_scratch
 from trailmart.sources.revisions import ROWS, PartWriter, RevisedTable
 
 _SEEN = "fingerprints"
@@ -62,33 +63,35 @@ class IncrementalMart:
     """
 
     def __init__(self, spark: SparkSession, name: str, path: str, rules: SiteRules) -> None:
+        self._spark = spark
         self._recipe = RECIPES[name]
         self._rules = rules
         self.table = RevisedTable(spark, path, [self._recipe.key])
 
     def create(self, events: DataFrame, build_date: date | None = None) -> None:
         """Store the mart of `events`, in which repeated rows count again."""
-        with self.table.revision(0) as write:
+        with temporary_scratch(self._spark), self.table.revision(0) as write:
 
             def write_rows() -> None:
                 rows = self._recipe.describe(self._summarize(events, write))
                 write(ROWS, stamp_build_date(rows, build_date))
 
             seen = events.select(fingerprint())
-            run_together(self.table.spark, [write_rows, lambda: write(_SEEN, seen)])
+            run_together(self._spark, [write_rows, partial(write, _SEEN, seen)])
 
     def upsert(self, feed: DataFrame, build_date: date | None = None) -> None:
         """Apply the feed's unseen events; the rows of the keys they touch get `build_date`."""
-        recipe = self._recipe
-        unseen = materialize(unseen_events(feed, self.table.accumulated(_SEEN)))
-        stored = self.table.accumulated(_SUMMARIES) if recipe.stores_summaries else self.read()
-        with self.table.revision(self.table.revisions()[-1] + 1) as write:
-            added = self._summarize(unseen, write)
-            touched = having_keys(stored.select(added.columns), added, [recipe.key])
-            united = materialize(touched.union(added))
-            rows = recipe.describe(recipe.merge(united) if recipe.merge else united)
-            write(ROWS, stamp_build_date(rows, build_date))
-            write(_SEEN, unseen.select(FINGERPRINT))
+        seen = self.table.accumulated(_SEEN)
+        number = self.table.revisions()[-1] + 1
+        with temporary_scratch(self._spark), self.table.revision(number) as write:
+            unseen = materialize(unseen_events(feed, seen))
+
+            def write_rows() -> None:
+                rows = self._recipe.describe(self._with_stored(self._summarize(unseen, write)))
+                write(ROWS, stamp_build_date(rows, build_date))
+
+            now_seen = unseen.select(FINGERPRINT)
+            run_together(self._spark, [write_rows, partial(write, _SEEN, now_seen)])
 
     def read(self) -> DataFrame:
         """The whole mart as of the last finished upsert."""
@@ -97,3 +100,11 @@ class IncrementalMart:
     def _summarize(self, events: DataFrame, write: PartWriter) -> DataFrame:
         summaries = self._recipe.summarize(events, self._rules)
         return write(_SUMMARIES, summaries) if self._recipe.stores_summaries else summaries
+
+    def _with_stored(self, added: DataFrame) -> DataFrame:
+        """The complete intermediate rows of the keys that occur in `added`."""
+        recipe = self._recipe
+        stored = self.table.accumulated(_SUMMARIES) if recipe.stores_summaries else self.read()
+        touched = having_keys(stored.select(added.columns), added, [recipe.key])
+        united = materialize(touched.union(added))
+        return recipe.merge(united) if recipe.merge else united

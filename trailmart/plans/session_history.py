@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trailmart.marts import session_mart
 from trailmart.marts.snapshots import BUILD_DATE_COLUMN, write_snapshot
 from trailmart.rules import SiteRules
+from trailmart.runtime import temporary_scratch
 from trailmart.sources.events import is_dated
 
 _SUMMED = ("event_cnt", "pageview_cnt", "purchase_cnt")
@@ -18,7 +19,8 @@ def write_session_snapshot(
 ) -> DataFrame:
     """Build the session mart from the shards before `build_date`, replacing only that snapshot."""
     covered = events.where(is_dated() & (F.col("event_date") < f"{build_date:%Y%m%d}"))
-    return write_snapshot(session_mart(covered, rules, build_date), path, build_date)
+    with temporary_scratch(events.sparkSession):
+        return write_snapshot(session_mart(covered, rules, build_date), path, build_date)
 
 
 def snapshot_totals(spark: SparkSession, path: str) -> DataFrame:

@@ -1,9 +1,13 @@
 """Named queries that check, clean and audit the events of a data folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trailmart import marts
+from trailmart.functions.keys import page_key
 from trailmart.marts.event import reported_events
+from trailmart.marts.page import page_views
 from trailmart.operators.flatten import flatten
 from trailmart.presets import SHOP_RULES
 from trailmart.quality import (
@@ -15,7 +19,7 @@ from trailmart.quality import (
     validation,
     volume,
 )
-from trailmart.runtime import scratch_path, store
+from trailmart.runtime import materialize, run_together, scratch_path, store
 from trailmart.sources.dataset import attribute_plan, tracked_events
 
 
@@ -47,15 +51,17 @@ def bag_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which mart rows find no parent, and how far each join between marts would multiply rows."""
     events = tracked_events(spark, data_dir)
-    return links.audit_links(
-        {
-            "event_mart": marts.event_mart(events, SHOP_RULES),
-            "page_mart": marts.page_mart(events, SHOP_RULES),
-            "session_mart": marts.session_mart(events, SHOP_RULES),
-            "user_mart": marts.user_mart(events, SHOP_RULES),
-            "funnel_a_mart": marts.funnel_mart(events, SHOP_RULES),
-        }
-    )
+    pages = page_views(events, SHOP_RULES).withColumn("page_key", page_key())
+    # The audit reads only keys, so the event and page rows need not be put in order.
+    keyed = {
+        "event_mart": reported_events(events, SHOP_RULES).select("session_key"),
+        "page_mart": pages.select("session_key", "page_key"),
+        "session_mart": marts.session_mart(events, SHOP_RULES).select("session_key", "user_key"),
+        "user_mart": marts.user_mart(events, SHOP_RULES).select("user_key"),
+        "funnel_a_mart": marts.funnel_mart(events, SHOP_RULES).select("user_key", "page_key"),
+    }
+    stored = run_together(spark, [partial(materialize, keys) for keys in keyed.values()])
+    return links.audit_links(dict(zip(keyed, stored)))
 
 
 def repair_session_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 
 from pyspark import inheritable_thread_target
@@ -13,8 +15,7 @@ from trailmart.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Unique to this process, so that everything beneath it was written by this run.
-_RUN_FOLDER = f"trailmart-{uuid.uuid4().hex}"
+_scratch_name = ContextVar("scratch_name", default=f"trailmart-{uuid.uuid4().hex}")
 
 
 def start_session(
@@ -30,12 +31,23 @@ def start_session(
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that does not exist yet, in the folder that all executors share."""
-    return f"{_shared_folder(spark)}/{_RUN_FOLDER}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_shared_folder(spark)}/{_scratch_name.get()}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def clear_scratch(spark: SparkSession) -> None:
-    """Remove the scratch tables of this run. Frames that read them become unusable."""
-    Folder(spark, _shared_folder(spark)).child(_RUN_FOLDER).remove()
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give a block a new scratch folder, and remove that folder when the block ends.
+
+    Frames that the block has materialized cannot be used after it.
+    """
+    name = f"trailmart-{uuid.uuid4().hex}"
+    folder = Folder(spark, f"{_shared_folder(spark)}/{name}")
+    outer = _scratch_name.set(name)
+    try:
+        yield
+    finally:
+        _scratch_name.reset(outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -55,7 +67,9 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> list:
     """Submit independent jobs at once, so that one's last tasks do not idle the cluster."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
+        ]
         return [job.result() for job in running]
 
 

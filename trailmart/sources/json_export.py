@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trailmart.runtime import materialize
+from trailmart.runtime import materialize, temporary_scratch
 from trailmart.schema import EVENT_COLUMNS, EVENT_SCHEMA, LINE_SCHEMA
 from trailmart.sources.events import day_range, no_rows
 from trailmart.sources.folders import Folder
@@ -66,10 +66,11 @@ def load_lines(
 
     Both tables are partitioned by the column `partition`; loading a partition again replaces it.
     """
-    parsed = parse_lines(lines)
     rejected_text = F.when(F.col("status") != LOADED, F.col("json_line"))
-    events, rejected = split_by_status(materialize(parsed.withColumn("json_line", rejected_text)))
-    replace_partitions({events_path: events, quarantine_path: rejected}, partition)
+    parsed = parse_lines(lines).withColumn("json_line", rejected_text)
+    with temporary_scratch(lines.sparkSession):
+        events, rejected = split_by_status(materialize(parsed))
+        replace_partitions({events_path: events, quarantine_path: rejected}, partition)
 
 
 def read_load_outcome(spark: SparkSession, events_path: str, quarantine_path: str) -> DataFrame:

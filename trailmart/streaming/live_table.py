@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from trailmart.operators.joins import having_keys
 from trailmart.rules import SiteRules
+from trailmart.runtime import temporary_scratch
 from trailmart.sources.revisions import ROWS, PartWriter, RevisedTable
 
 
@@ -92,7 +93,7 @@ class UpsertedTable(LiveTable):
             # The stream's own state advances only if the repeated batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with table.revision(batch_id) as write:
+        with temporary_scratch(self.spark), table.revision(batch_id) as write:
             self._revise(batch, write)
         if len(revisions) >= self.compact_after:
             table.compact()

@@ -7,7 +7,7 @@ from trailmart.functions.aggregates import ever
 from trailmart.functions.keys import is_logged_in
 from trailmart.functions.text import yes_no
 from trailmart.functions.times import seconds_between
-from trailmart.functions.urls import strip_url_query
+from trailmart.functions.urls import has_path, strip_url_query
 from trailmart.marts.page import PATH_ORDER, page_timeline
 from trailmart.operators.flatten import SESSION, session_events
 from trailmart.operators.groups import Groups
@@ -27,8 +27,7 @@ class LiveSessions(UpsertedTable):
     columns = ("event_timestamp", "event_name", "user_pseudo_id", "user_id", "event_params")
 
     def _updates(self, stream: DataFrame) -> DataFrame:
-        has_path = is_page_view() & F.isnotnull(strip_url_query())
-        view = F.when(has_path, F.struct(*PATH_ORDER))
+        view = F.when(is_page_view() & has_path(), F.struct(*PATH_ORDER))
         duration = seconds_between(F.min("event_timestamp"), F.max("event_timestamp"))
         return (
             session_events(stream, "user_id", "page_location")
