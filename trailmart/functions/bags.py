@@ -1,7 +1,7 @@
 """Lookups in bags: the lists of keys and typed values in `event_params` and `user_properties`.
 
-Bags are searched by position. That stays inside generated code, which `filter` with a lambda does
-not, and it survives repeated and null keys, which maps do not.
+Bags are searched by position. That stays inside generated code and lets Parquet skip the unused
+value slot, which `filter` with a lambda does not, and it survives repeated keys, which maps do not.
 """
 
 from pyspark.sql import Column
@@ -11,13 +11,8 @@ from pyspark.sql import functions as F
 def bag_value(bag: str, key: str, slot: str, strict: bool = False) -> Column:
     """One slot of the first entry with `key`, or null. If `strict`, a repeated key is an error."""
     position = F.array_position(f"{bag}.key", key).cast("int")
-    if slot == "int_value":
-        # Taking the slot first lets the scan skip the texts, which are most of a bag's bytes.
-        value = F.get(f"{bag}.value.{slot}", position - 1)
-    else:
-        # Taking the entry first spares copying the texts of all other entries. With `get` in this
-        # place, Spark's pruning of nested columns produces invalid plans.
-        value = F.try_element_at(bag, F.when(position > 0, position))["value"][slot]
+    # The slot is taken before the entry: the other order trips Spark's pruning of nested columns.
+    value = F.get(f"{bag}.value.{slot}", position - 1)
     if not strict:
         return value
     repeated = entry_count(bag, key) > 1
