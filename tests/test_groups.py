@@ -66,6 +66,12 @@ def test_measures_and_totals_match_a_plain_loop(groups_and_rows):
     assert {row.time: tuple(row[3:]) for row in result} == expected
 
 
+def test_a_total_can_replace_the_column_that_it_reads(groups_and_rows):
+    groups, rows_by_key = groups_and_rows
+    for row in groups.with_totals(time=F.min("time")).rows().collect():
+        assert row.time == rows_by_key[row.key][0]["time"]
+
+
 def test_quantiles_match_numpy(groups_and_rows):
     groups, rows_by_key = groups_and_rows
     levels = (0, 0.5, 0.9, 1)

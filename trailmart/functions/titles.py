@@ -1,5 +1,7 @@
 """Page titles, which are breadcrumbs such as `home>product>application>2.1Details`."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,12 +28,9 @@ def title_segments(title: ColumnOrName = "page_title") -> Column:
 def title_hierarchy(title: ColumnOrName = "page_title") -> dict[str, Column]:
     """The first one, two and three trimmed parts, then all of them; null with too few parts."""
     compact = trim_unicode(F.regexp_replace(title, _PADDED_SEPARATOR, ">"))
-    parts = F.array_size(title_segments(title))
     levels = [F.substring_index(compact, ">", depth) for depth in (1, 2, 3)] + [compact]
-    return {
-        f"page_title_{depth}depth": F.when(parts >= depth, level)
-        for depth, level in enumerate(levels, start=1)
-    }
+    deeper = [F.when(above != compact, level) for above, level in pairwise(levels)]
+    return {f"page_title_{n}depth": level for n, level in enumerate([levels[0], *deeper], start=1)}
 
 
 def funnel_product(title: ColumnOrName = "page_title") -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmart.functions.aggregates import total
-from trailmart.operators.graph import Links
+from trailmart.operators.graph import STEPS_PER_JOB, Links
 from trailmart.operators.groups import Groups, with_share
 from trailmart.operators.measures import following, position, running_sum
 from trailmart.reports.attribution import session_touches
@@ -19,7 +19,6 @@ _SOURCE = "source:"
 
 _NEGLIGIBLE_EFFECT = 1e-9
 _NEGLIGIBLE_MASS = 1e-13
-_STEPS_PER_JOB = 8
 
 
 def markov_attribution(
@@ -103,7 +102,7 @@ def _effects_by_iteration(chain: DataFrame) -> DataFrame:
     runs = chain.select(F.col("node").alias("removed")).distinct()
     walks = runs.withColumns({"node": F.lit(START), "mass": F.lit(1.0)})
     while not walks.where((F.col("node") != WON) & (F.col("mass") > _NEGLIGIBLE_MASS)).isEmpty():
-        for _ in range(_STEPS_PER_JOB):
+        for _ in range(STEPS_PER_JOB):
             moved = links.follow(walks).where("node != removed").groupBy("removed", "node")
             walks = moved.agg(F.sum(F.col("mass") * F.col("share")).alias("mass"))
         walks = materialize(walks)

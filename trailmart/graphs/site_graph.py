@@ -8,65 +8,60 @@ from pyspark.sql import functions as F
 from trailmart.functions.aggregates import total
 from trailmart.functions.urls import is_home_page
 from trailmart.marts.page import PATH_ORDER
-from trailmart.operators.flatten import SESSION, path_views
-from trailmart.operators.graph import Links
+from trailmart.operators.graph import STEPS_PER_JOB, Links
 from trailmart.operators.groups import Groups, with_share
 from trailmart.operators.measures import following, running_sum
-from trailmart.reports.navigation import page_steps
+from trailmart.reports.navigation import page_steps, views_by_session
 from trailmart.rules import SiteRules
 from trailmart.runtime import materialize
 
-# Steps that run as one job and share one shuffle of the links, before the lineage is cut.
-STEPS_PER_JOB = 8
-
 
 def page_links(events: DataFrame) -> DataFrame:
     """The `moves` from each page (`node`) to each other page (`target`).
 
     Every page also links to itself with no moves, which keeps it in the result of a step.
     """
-    onward = F.nullif("next_path", "page_path")
+    targets = F.array("page_path", F.nullif("next_path", "page_path"))
     return (
         page_steps(events)
-        .select(F.col("page_path").alias("node"), F.explode(F.array("page_path", onward)).alias("target"))
+        .select(F.col("page_path").alias("node"), F.explode(targets).alias("target"))
         .where("target IS NOT NULL")
         .groupBy("node", "target")
         .agg(F.count_if(F.col("node") != F.col("target")).alias("moves"))
     )
 
 
-def page_importance(
-    events: DataFrame, damping: float = 0.85, tolerance: float = 1e-4
-) -> DataFrame:
+def page_importance(events: DataFrame, damping: float = 0.85, error: float = 0.003) -> DataFrame:
     """Weighted PageRank over the observed moves, and the number of pages that link to each page.
 
-    Iterates until a step changes no page by more than the fraction `tolerance`. What random jumps
-    and dead ends give to every page is held fixed within a job and corrected between jobs. That
-    only scales the solution, and spares each step a global sum.
+    Iterates until the changes still to come, which fall by `damping` per step, add up to at most
+    the fraction `error` of every page's value. What random jumps and dead ends give to each page is
+    held fixed within a job and corrected between jobs. That only scales the solution, and spares
+    each step a global sum.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
     links = Links(with_share(page_links(events), ["node"], "moves", "share"))
-    is_self = F.col("moves") == 0
+    rank, is_self = F.col("rank"), F.col("moves") == 0
+    inflow = damping * total(rank * F.col("share"))
+    bookkeeping = (
+        F.max(F.when(is_self, rank)).alias("former_rank"),
+        F.bool_or(is_self & F.isnull("share")).alias("is_dead_end"),
+        F.count_if(~is_self).alias("inlink_cnt"),
+    )
+
     ranks = links.rows.where(is_self).select("node", F.lit(1.0).alias("rank"))
     jump = 1 - damping
     while True:
-        for _ in range(STEPS_PER_JOB):
-            inflow = links.follow(ranks.select("node", "rank")).groupBy("node")
-            ranks = inflow.agg(
-                (jump + damping * total(F.col("rank") * F.col("share"))).alias("rank"),
-                F.max(F.when(is_self, F.col("rank"))).alias("former_rank"),
-                F.bool_or(F.isnull("share")).alias("is_dead_end"),
-                F.count_if(~is_self).alias("inlink_cnt"),
-            )
-        ranks = materialize(ranks)
-        rank = F.col("rank")
+        new_rank = (jump + inflow).alias("rank")
+        ranks = links.walk(ranks, STEPS_PER_JOB - 1, new_rank)
+        ranks = materialize(links.walk(ranks, 1, new_rank, *bookkeeping))
         mass, jump, change = ranks.agg(
             total(rank),
             F.avg(F.when(F.col("is_dead_end"), rank).otherwise((1 - damping) * rank)),
             F.max(F.abs(rank - F.col("former_rank")) / rank),
         ).first()
-        if change is None or change <= tolerance:
+        if change is None or change / (1 - damping) <= error:
             importance = (rank / mass).alias("importance")
             return ranks.select(F.col("node").alias("page_path"), importance, "inlink_cnt")
 
@@ -87,9 +82,7 @@ def click_depth(events: DataFrame) -> DataFrame:
 
     settled = frontier = pages.where(is_home_page("node")).withColumn("route", start)
     for depth in count(STEPS_PER_JOB, STEPS_PER_JOB):
-        reached = frontier
-        for _ in range(STEPS_PER_JOB):
-            reached = links.follow(reached).groupBy("node").agg(best_route)
+        reached = links.walk(frontier, STEPS_PER_JOB, best_route)
         reached = materialize(reached.join(settled, "node", "left_anti"))
         settled = settled.union(reached)
         frontier = reached.where(F.col("route.click_depth") == depth)
@@ -117,15 +110,12 @@ def page_signup_probability(events: DataFrame, rules: SiteRules, moves: int = 15
             "move_cnt",
         )
     )
-    chances = links.rows.where("node = target").selectExpr("node", "move_cnt", "0D AS chance")
-    for step in range(1, moves + 1):
-        chances = links.follow(chances.drop("move_cnt")).groupBy("node").agg(
-            F.max("move_cnt").alias("move_cnt"),
-            (F.max("direct") + F.sum(F.col("share") * F.col("chance"))).alias("chance"),
-        )
-        if step % STEPS_PER_JOB == 0:
-            chances = materialize(chances)
-    return chances.toDF("page_path", "move_cnt", "signup_probability")
+    chance = (F.max("direct") + F.sum(F.col("share") * F.col("chance"))).alias("chance")
+    pages = links.rows.where("node = target").select("node", "move_cnt")
+    chances = pages.select("node", F.lit(0.0).alias("chance"))
+    for taken in range(0, moves, STEPS_PER_JOB):
+        chances = materialize(links.walk(chances, min(STEPS_PER_JOB, moves - taken), chance))
+    return pages.join(chances, "node").toDF("page_path", "move_cnt", "signup_probability")
 
 
 def _moves_before_signup(events: DataFrame, rules: SiteRules) -> DataFrame:
@@ -134,8 +124,7 @@ def _moves_before_signup(events: DataFrame, rules: SiteRules) -> DataFrame:
     Moves that end a session or win it are booked on the page's link to itself, which always exists.
     """
     is_signup = F.coalesce(rules.is_signup(), F.lit(False)).alias("is_signup")
-    views = path_views(events).select(*SESSION, *PATH_ORDER, "page_path", is_signup)
-    ordered = Groups.of(views, *SESSION).with_sequence(
+    ordered = views_by_session(events, "page_path", is_signup).with_sequence(
         [*PATH_ORDER, "is_signup"],
         signups=running_sum(F.col("is_signup").cast("int")),
         after=following(F.struct("page_path", "is_signup")),

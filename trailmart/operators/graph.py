@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from trailmart.operators.skew import find_hot_keys
 from trailmart.runtime import materialize
 
+# Steps that run as one job and share one shuffle of the links, before the lineage is cut.
+STEPS_PER_JOB = 8
+
 
 class Links:
     """Directed links from `node` to `target`, stored once and then followed many times."""
@@ -27,6 +30,12 @@ class Links:
             on = ["node", "_salt"]
         return values.join(links, on).drop(*on).withColumnRenamed("target", "node")
 
+    def walk(self, values: DataFrame, steps: int, *aggregates: Column) -> DataFrame:
+        """Repeatedly follow the links, and reduce what arrives at each node to `aggregates`."""
+        for _ in range(steps):
+            values = self.follow(values).groupBy("node").agg(*aggregates)
+        return values
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of the undirected edges `(a, b)` with one node of its `component`.

@@ -36,8 +36,9 @@ class Groups:
     def of(cls, rows: DataFrame, *keys: str, sized_by: DataFrame | None = None) -> "Groups":
         """Group `rows`, running one job to measure the groups.
 
-        Where `rows` is costly to compute, `sized_by` names a cheaper frame with the same keys
-        whose groups are about as large or larger.
+        That job computes only the keys and filters of `rows`. Where even those are costly, either
+        materialize `rows` first, or name in `sized_by` a cheaper frame with the same keys whose
+        groups are at least as large.
         """
         hot_keys = find_hot_keys(rows if sized_by is None else sized_by, *keys)
         if not hot_keys:
@@ -54,12 +55,12 @@ class Groups:
         return self._each(step(self.ordinary), step)
 
     def with_totals(self, **aggregates: Column) -> "Groups":
-        """Add aggregates of the whole group to each of its rows."""
+        """Put aggregates of the whole group on each of its rows, as new or replaced columns."""
 
         def spread_totals(rows: DataFrame) -> DataFrame:
             totals = materialize(rows.groupBy(*self.keys).agg(*_aliased(aggregates)))
             # One row per hot key, of which there are fewer than shuffle partitions.
-            return join_null_safe(rows, F.broadcast(totals), self.keys)
+            return join_null_safe(rows.drop(*aggregates), F.broadcast(totals), self.keys)
 
         group = Window.partitionBy(*self.keys)
         columns = {name: aggregate.over(group) for name, aggregate in aggregates.items()}

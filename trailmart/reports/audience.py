@@ -94,7 +94,7 @@ def user_property_history(events: DataFrame) -> DataFrame:
     """Each client's profile properties as numbered versions with validity intervals."""
     timeline = ("client_id", "property_key")
     observations = (
-        client_events(events, *PROFILE_PROPERTIES)
+        materialize(client_events(events, *PROFILE_PROPERTIES).drop("event_name", "page_title"))
         .withColumnsRenamed({**PROFILE_PROPERTIES, "event_timestamp": "valid_from"})
         .unpivot(
             ["client_id", "valid_from"],

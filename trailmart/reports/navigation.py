@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmart.functions.keys import page_key
+from trailmart.functions.text import ColumnOrName
 from trailmart.functions.times import seconds_between
 from trailmart.functions.urls import strip_url_query
 from trailmart.marts.page import PATH_ORDER
@@ -13,13 +14,18 @@ from trailmart.operators.measures import following, last_known, position, runnin
 from trailmart.rules import SiteRules, is_page_view
 
 
+def views_by_session(events: DataFrame, *columns: ColumnOrName) -> Groups:
+    """The `path_views` grouped by session, with their time, URL and any further `columns`."""
+    views = path_views(events).select(*SESSION, *PATH_ORDER, *columns)
+    return Groups.of(views, *SESSION, sized_by=session_events(events.where(is_page_view())))
+
+
 def page_steps(events: DataFrame) -> DataFrame:
     """Each view with a path, with its `path_position` in the session and the view after it.
 
     The next view is given as `next_path` and `next_timestamp`, both null at the session's end.
     """
-    views = path_views(events).select(*SESSION, *PATH_ORDER)
-    ordered = Groups.of(views, *SESSION).with_sequence(
+    ordered = views_by_session(events).with_sequence(
         PATH_ORDER, path_position=position(), next_view=following(F.struct(*PATH_ORDER))
     )
     return ordered.rows().select(

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailmart.functions.aggregates import ever, time_span, total
+from trailmart.functions.aggregates import ever, time_span
 from trailmart.functions.text import like
 from trailmart.functions.titles import title_hierarchy, title_segments
 from trailmart.functions.urls import clean_url_path, strip_url_query, url_folder, url_segments
 from trailmart.marts.page import PATH_ORDER, page_timeline
 from trailmart.operators.groups import Groups
-from trailmart.operators.joins import join_null_safe
 from trailmart.operators.quantiles import quantile, with_ranks
 from trailmart.rules import SiteRules
 from trailmart.runtime import materialize
@@ -83,13 +82,13 @@ def page_engagement(views: DataFrame) -> DataFrame:
 
 def title_hierarchy_rollup(views: DataFrame) -> DataFrame:
     """Views, sessions and users at each of the four title depths, and the share of the parent."""
-    # Depth 0 is a nameless root, which gives the top level a parent like any other.
-    levels = F.array(F.lit(None), *title_hierarchy().values())
-    titled = views.where("page_title IS NOT NULL").withColumn("levels", levels)
-    placed = titled.select("*", F.posexplode("levels").alias("depth", "node"))
+    levels = title_hierarchy()
+    placed = views.withColumns(levels).select(
+        "session_key", "user_key", F.posexplode(F.array(*levels)).alias("offset", "node")
+    )
     nodes = materialize(
-        placed.where("depth = 0 OR node IS NOT NULL")
-        .groupBy("depth", "node", F.get("levels", F.col("depth") - 1).alias("parent"))
+        placed.where("node IS NOT NULL")
+        .groupBy((F.col("offset") + 1).alias("depth"), "node")
         .agg(
             F.count("*").alias("view_cnt"),
             F.count_distinct("session_key").alias("session_cnt"),
@@ -97,8 +96,12 @@ def title_hierarchy_rollup(views: DataFrame) -> DataFrame:
         )
     )
     parents = nodes.selectExpr("depth + 1 AS depth", "node AS parent", "view_cnt AS parent_views")
-    return join_null_safe(nodes, parents, ["depth", "parent"]).select(
-        *nodes.columns, (F.col("view_cnt") / F.col("parent_views")).alias("parent_share")
+    titled_views = nodes.where("depth = 1").agg(F.sum("view_cnt")).scalar()
+    share = F.col("view_cnt") / F.coalesce("parent_views", titled_views)
+    return (
+        nodes.withColumn("parent", F.expr("if(depth > 1, substring_index(node, '>', depth - 1), NULL)"))
+        .join(parents, ["depth", "parent"], "left")
+        .select("depth", "node", "parent", *nodes.columns[2:], share.alias("parent_share"))
     )
 
 

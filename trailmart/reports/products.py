@@ -103,7 +103,7 @@ def product_finder_outcomes(events: DataFrame, rules: SiteRules) -> DataFrame:
     )
     relevant = steps.where("use IS NOT NULL OR opened IS NOT NULL OR is_signup")
     sessions = (
-        Groups.of(relevant, *SESSION)
+        Groups.of(materialize(relevant), *SESSION)
         .with_totals(first_use=F.min("use"))
         .rows()
         .where("event_timestamp >= first_use.event_timestamp")

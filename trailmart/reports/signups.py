@@ -13,6 +13,7 @@ from trailmart.operators.flatten import CLIENT_PRODUCT, client_events, product_e
 from trailmart.operators.groups import Groups
 from trailmart.operators.measures import last_known
 from trailmart.rules import SiteRules
+from trailmart.runtime import materialize
 
 
 def funnel_ordered_progress(
@@ -32,7 +33,7 @@ def funnel_ordered_progress(
     steps = product_events(events).select(
         *CLIENT_PRODUCT, "event_timestamp", *(test.alias(name) for name, test in stages.items())
     )
-    journeys = Groups.of(steps.where(F.greatest(*stages)), *CLIENT_PRODUCT)
+    journeys = Groups.of(materialize(steps.where(" OR ".join(stages))), *CLIENT_PRODUCT)
     time = F.col("event_timestamp")
     eligible = F.lit(True)
     for name in stages:
@@ -79,7 +80,7 @@ def time_to_signup(events: DataFrame, rules: SiteRules) -> DataFrame:
     )
     first_seen = F.min("event_timestamp")
     return (
-        Groups.of(steps, *CLIENT_PRODUCT)
+        Groups.of(materialize(steps), *CLIENT_PRODUCT)
         .with_totals(signup_timestamp=first_time(F.col("is_signup")))
         .rows()
         .where("event_timestamp <= signup_timestamp")
@@ -102,7 +103,7 @@ def quote_before_signup(events: DataFrame, rules: SiteRules) -> DataFrame:
         F.max(F.when(rules.is_quote(), quote)).alias("quote"),
         ever(rules.is_signup()).alias("is_signup"),
     )
-    priced = Groups.of(instants, *CLIENT_PRODUCT, sized_by=steps).with_sequence(
+    priced = Groups.of(materialize(instants), *CLIENT_PRODUCT).with_sequence(
         ["event_timestamp"], last_quote=last_known("quote")
     )
     digits = F.translate("last_quote.insu_grt_amount", ",", "")
@@ -125,7 +126,7 @@ def counsel_assisted_signups(
         first_time(rules.is_signup()).alias("signup"),
     )
     latest_first = F.bitwise_not("event_timestamp")
-    followed = Groups.of(instants, "client_id", sized_by=steps).with_sequence(
+    followed = Groups.of(materialize(instants), "client_id").with_sequence(
         [latest_first], next_signup=last_known("signup", include_row=False)
     )
     delay = F.try_subtract("next_signup", "event_timestamp")

@@ -25,7 +25,12 @@ def start_session(
     builder = SparkSession.builder.appName("trailmart")
     if master:
         builder = builder.master(master)
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        # Recording the Python call site of every expression doubles the calls that build a plan.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
