@@ -8,12 +8,15 @@ import random
 import unicodedata
 from datetime import datetime, timedelta, timezone
 
-from tests.builders import START, entry, stamp
+from tests.builders import START, entry, event, stamp
 
 DAY = 86_400
 
+# Ascending by code point, but descending in UTF-16.
+BY_CODE_POINT = ("\uff5e", "\U0001f600")
+
 # "1" with login "23" and "12" with login "3" share a user key; their session ids collide likewise.
-CLIENTS = ["hot"] * 6 + ["1", "12", "a", "b", "c", "d", "", "\uff5e", "\U0001f600", None]
+CLIENTS = ["hot"] * 6 + ["1", "12", "a", "b", "c", "d", "", *BY_CODE_POINT, None]
 LOGINS = [None, None, None, "", "23", "3", "a"]
 SESSIONS = [START] * 4 + [START + 30 * DAY, START + 30 * DAY + 1, START - 5, 3, 23, -1, 2**62, None]
 DAYS = [0, 0, 0, 0, 7, 12, 14, 24, 25, -28]
@@ -29,20 +32,21 @@ TITLES = [
     *("홈 > 암 > 청약진행 > 1.1약관", "홈>암>청약진행>2.확인", "홈>암>청약진행>3.2", "홈>암>청약진행"),
     *("홈>암>청약진행>1.2줄\n", "홈>암>청약진행>1.2a\rb", "홈>암>청약진행>0000000001.1긴"),
     *("홈>암>청약진행>１.１전각", "홈>>청약진행>1.1약관", "청약진행", "상세", "홈> >상세", "홈>암>"),
-    *("홈", "", ">", "\t홈\u2003", "\u200b홈", "100% 환급", unicodedata.normalize("NFD", "홈>암>상세"), None),
+    *("홈", "", ">", "\t홈\u2003", "\u200b홈", "100% 환급", None),
+    unicodedata.normalize("NFD", "홈>암>상세"),
 ]
 URLS = [
     *("https://x.example/", "https://x.example", "/", "https://x.example/a", "https://x.example/a"),
     *("https://x.example/a?utm_source=seek&b=1", "https://x.example/a/b#?utm_source=no", "/a/b/c/"),
-    *("http://x.example/a//b/c/d/e/?x=1&utm_source=", "https://x.example/a!", "HTTPS://X.EXAMPLE/A"),
+    *("http://x.example/a//b/c/d/e/?x=1&utm_source=", "https://x.example/a!"),
     *("https:///a", "/a\nb?utm_source=a\nb", "/?xutm_source=1?utm_source=2", "app://home/a"),
-    *("?q=1", "#top", "", None),
+    *("HTTPS://X.EXAMPLE/A", "?q=1", "#top", "", None),
 ]
 REFERRERS = ["https://Seek.example:8/x", "app://ÄB?c", "://", "seek.example", "a://b://c", None]
 DATES = ["20251025"] * 3 + [
     *("20251026", "20250901", "20251101", "20250230", "2025-10-25", "20251025\n", "", None),
 ]
-VALUES = ["1", "0", "true", "", "seek", "(not set)", "50,000", "9" * 19, "\uff5e", "\U0001f600", None]
+VALUES = ["1", "0", "true", "", "seek", "(not set)", "50,000", "9" * 19, *BY_CODE_POINT, None]
 PROPERTIES = [
     *("up_mid", "up_platform_Channel", "up_age", "up_gender", "ep_findprod_Age"),
     *("ep_findprod_Gender", "ep_insu_GrtAmount", "ep_insu_Period", "ep_insu_prodType", "UP_AGE"),
@@ -52,7 +56,8 @@ BROKEN_LINES = [
     *('{"event_timestamp":1} x', '{"event_timestamp":1}{}', '{"event_timestamp":1},{}'),
     *('{"event_timestamp":1}]', "{'event_timestamp':1}", '{"Event_Timestamp":1}'),
     *('{"event_timestamp":1.5}', '{"event_timestamp":true}', '{"event_timestamp":"soon"}'),
-    *('{"event_timestamp":null}', '{"event_timestamp":9223372036854775808}', '{"event_timestamp":[1]}'),
+    *('{"event_timestamp":null}', '{"event_timestamp":[1]}'),
+    '{"event_timestamp":9223372036854775808}',
     *(' {"event_timestamp":\n"-5"} ', '{"event_timestamp":1,"event_params":"[]","event_name":"x"}'),
     '{"event_timestamp":1,"device":[],"event_params":[1,null,{"key":"page_title","value":"x"}]}',
     '{"event_params":{"key":"a"},"device":"x","user_pseudo_id":"p","event_timestamp":2}',
@@ -71,7 +76,13 @@ def tables(seed: int, size: int = 900) -> dict[str, list[dict]]:
     fresh = [_event(pick) for _ in range(size // 2)]
     feed = fresh + pick.sample(fresh, 20) + pick.sample(events, 20)
     feed += [{**row, "user_pseudo_id": "newcomer"} for row in fresh[:10]]
-    events += [{**row, "user_pseudo_id": f"loner{n}", "user_id": None} for n, row in enumerate(fresh[:30])]
+    events += [{**fresh[n], "user_pseudo_id": f"loner{n}", "user_id": None} for n in range(30)]
+    purchases = [
+        event(pick.choice(CLIENTS), pick.choice(SECONDS), name, title="홈>암>청약진행>5.1가입완료")
+        for name in ("calc/run", "page_view") * 15
+    ]
+    feed += purchases
+    events += purchases[:20]
     pick.shuffle(feed)
     arrival = datetime.fromtimestamp(START + 3600, timezone.utc)
     lines = BROKEN_LINES + [json.dumps(e, ensure_ascii=pick.random() < 0.5) for e in events[:60]]

@@ -22,7 +22,7 @@ def test_funnel_steps(spark):
         " 1.1약관": ("0", "0", None),
         "2.확인": ("2", "0", None),
         "3.2": ("3", "2", ""),
-        "10.12　결제 ": ("10", "12", "결제"),
+        "10.12\u3000결제 ": ("10", "12", "결제"),
         "1.2.3기타": ("1", "2", ".3기타"),
         "01.02a>b": ("01", "02", "a"),
         "4완료": ("0", "0", None),
@@ -40,8 +40,8 @@ def test_title_hierarchy(spark):
         "A > B": ("A", "A>B", None, None),
         "A> >C": ("A", "A>", "A>>C", None),
         "A > B > C > D > E": ("A", "A>B", "A>B>C", "A>B>C>D>E"),
-        "\tA a　": ("A a", None, None, None),
-        "​A >": ("​A", "​A>", None, None),
+        "\tA a\u3000": ("A a", None, None, None),
+        "\u200bA\u00a0>": ("\u200bA", "\u200bA>", None, None),
         "": ("", None, None, None),
         None: (None, None, None, None),
     }
@@ -92,7 +92,11 @@ def test_session_start_is_utc_and_null_outside_the_calendar(spark):
 
 
 def test_like_takes_a_stray_backslash_literally(spark):
-    expected = {"a\\b": (True, False, False), "a\\": (False, True, False), "a%": (False, False, True)}
+    expected = {
+        "a\\b": (True, False, False),
+        "a\\": (False, True, False),
+        "a%": (False, False, True),
+    }
     columns = [text.like("x", pattern) for pattern in ("a\\b", "a\\", "a\\%")]
     assert evaluate(spark, expected, *columns) == expected
 
@@ -116,7 +120,8 @@ def test_lookups_take_one_slot_of_the_first_entry(spark):
 
 
 def test_strict_lookup_fails_only_for_the_repeated_key(spark):
-    events = frame(spark, [{"user_properties": [entry("a", "1"), entry("b", "2"), entry("b", "2")]}])
+    bag = [entry("a", "1"), entry("b", "2"), entry("b", "2")]
+    events = frame(spark, [{"user_properties": bag}])
     assert events.select(bags.user_property("a", strict=True)).first()[0] == "1"
     with pytest.raises(SparkRuntimeException, match="repeats the key b"):
         events.select(F.length(bags.user_property("b", strict=True))).collect()

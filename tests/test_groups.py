@@ -83,7 +83,7 @@ def test_quantiles_match_numpy(groups_and_rows):
 
 @pytest.mark.usefixtures("split_hot_keys")
 def test_only_keys_above_an_average_partition_are_hot(spark):
-    rows = spark.range(800).select(F.expr("CASE WHEN id >= 400 THEN id WHEN id >= 300 THEN 0 END AS k"))
+    rows = spark.range(800).selectExpr("CASE WHEN id >= 400 THEN id WHEN id >= 300 THEN 0 END AS k")
     hot = find_hot_keys(rows, "k")
     assert list(hot.parts.values()) == [3]
     assert [row.k for row in rows.where(hot.contains()).distinct().collect()] == [None]

@@ -54,7 +54,7 @@ def test_a_stopped_build_resumes_with_the_unfinished_marts(spark, odd_dir, setti
 
 
 def test_a_build_checks_its_input_before_writing(spark, odd_dir, settings, tmp_path):
-    for wrong in ({"shard_day": "2025-10-25"}, {"build_date": "today"}, {"target": settings.source}):
+    for wrong in ({"shard_day": "2025-10-25"}, {"build_date": "now"}, {"target": settings.source}):
         with pytest.raises(ValueError):
             replace(settings, **wrong)
     with pytest.raises(SchemaError):

@@ -51,7 +51,7 @@ def test_a_request_converts_strictly_later_and_within_seven_days(spark):
 
 
 def test_a_session_is_still_open_at_its_last_instant(spark):
-    events = [event("a", 10), event("a", 7300), event("b", 7300), event("c", 7301), event("d", 7301)]
+    events = [event(client, at) for client, at in zip("aabcd", (10, 7300, 7300, 7301, 7301))]
     peaks = traffic.concurrent_sessions(frame(spark, events))
     assert [row[1:] for row in rows_of(peaks)] == [(1, 1, stamp(10)), (3, 2, stamp(7300))]
 

@@ -28,7 +28,8 @@ def lines_of(spark, texts, shard="events_20250101"):
 
 def test_extra_fields_are_tolerated(spark, tmp_path):
     events = frame(spark, [event(device={"operating_system": "iOS"})])
-    wider = events.withColumns({"geo": F.lit(1), "device": F.col("device").withField("x", F.lit(2))})
+    device = F.col("device").withField("language", F.lit("ko"))
+    wider = events.withColumns({"geo": F.lit(1), "device": device})
     wider.write.partitionBy("event_date").parquet(str(tmp_path / "events"))
     wider.createOrReplaceTempView("wider_events")
     assert_same_rows(read_events(spark, str(tmp_path / "events")), events)
@@ -77,7 +78,7 @@ def test_line_statuses(spark):
     expected = {
         None: "blank",
         " \t\r": "blank",
-        "　": "malformed",
+        "\u3000": "malformed",
         "[]": "malformed",
         '{"event_timestamp":1': "malformed",
         '{"event_timestamp":1} {}': "malformed",
@@ -113,7 +114,8 @@ def test_a_provisional_shard_is_read_only_without_a_final_one(spark, tmp_path):
         (tmp_path / f"events_{shard}" / "0.json").write_text(f'{{"event_timestamp":{number}}}\r\n')
     lines = json_export.read_shard_range(spark, str(tmp_path), "20250102", "20250109")
     assert len(lines.inputFiles()) == 2
-    assert rows_of(lines.select("shard_day", "event_timestamp")) == [("20250102", 1), ("20250103", 3)]
+    days = lines.select("shard_day", "event_timestamp")
+    assert rows_of(days) == [("20250102", 1), ("20250103", 3)]
     assert set(EVENT_COLUMNS) <= set(lines.columns)
 
 

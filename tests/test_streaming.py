@@ -50,7 +50,8 @@ def feed(spark, tmp_path):
 def test_funnel_mart_appends_each_delivery_once(feed):
     deliver = feed(LiveFunnelMart, "delivery_id", "funnel_step")
     assert deliver(event(title=APPLY), event(title=DETAIL)) == [(0, "1")]
-    assert deliver(event(title=APPLY), event(at=None, title=SIGNED)) == [(0, "1"), (2, "1"), (3, "5")]
+    resent, untimed = event(title=APPLY), event(at=None, title=SIGNED)
+    assert deliver(resent, untimed) == [(0, "1"), (2, "1"), (3, "5")]
 
 
 def test_a_copy_is_dropped_however_late_it_comes(feed):

@@ -1,4 +1,4 @@
-"""Order-independent aggregates. Each keeps one value per group, so it combines before the shuffle."""
+"""Order-independent aggregates. Each keeps one value per group and combines before the shuffle."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ def latest(value: ColumnOrName) -> Column:
     return F.max(observed(value))["value"]
 
 
-def ever(condition: Column) -> Column:
+def ever(condition: ColumnOrName) -> Column:
     """Whether the condition holds on some row of the group. Never null."""
     return F.count_if(condition) > 0
 

@@ -1,4 +1,4 @@
-"""URL parts. Tracked URLs are often invalid, so they are cut as text and never parsed or decoded."""
+"""URL parts. Tracked URLs are often invalid, so they are cut as text and never decoded."""
 
 import string
 
@@ -64,5 +64,5 @@ def is_home_page(page_path: ColumnOrName = "page_path") -> Column:
 
 
 def page_template(page_path: ColumnOrName = "page_path") -> Column:
-    """The path with `*` for each segment that holds a digit, so that ids fall into one page type."""
+    """The path with `*` for each segment that holds a digit, so that ids make no difference."""
     return F.regexp_replace(page_path, r"(?<!/)/[^/0-9]*[0-9][^/]*", "/*")

@@ -16,10 +16,11 @@ def stitch_identities(events: DataFrame) -> DataFrame:
     uses = materialize(logins.where("client_id IS NOT NULL").distinct())
 
     # A login is represented by its smallest client, so the graph has clients as its only nodes.
-    owned = Groups.of(uses.where("login IS NOT NULL"), "login").with_totals(owner=F.min("client_id"))
-    components = connected_components(owned.rows().selectExpr("client_id AS a", "owner AS b"))
+    by_login = Groups.of(uses.where("login IS NOT NULL"), "login")
+    owned = by_login.with_totals(owner=F.min("client_id")).rows()
+    components = connected_components(owned.selectExpr("client_id AS a", "owner AS b"))
 
-    owned_logins = owned.rows().where("client_id = owner").select("client_id", "login")
+    owned_logins = owned.where("client_id = owner").select("client_id", "login")
     clients = (
         owned_logins.unionByName(uses.select("client_id"), allowMissingColumns=True)
         .groupBy("client_id")

@@ -108,4 +108,4 @@ def _effects_by_iteration(chain: DataFrame) -> DataFrame:
         walks = materialize(walks)
     wins = runs.join(walks.where(F.col("node") == WON), "removed", "left").fillna(0.0)
     complete = wins.where(F.col("removed") == START).select("mass").scalar()
-    return wins.select(F.col("removed").alias("node"), (1 - F.col("mass") / complete).alias("effect"))
+    return wins.select("removed", 1 - F.col("mass") / complete).toDF("node", "effect")

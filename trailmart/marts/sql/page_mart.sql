@@ -10,8 +10,11 @@ SELECT
     page_loc_1depth || '/' || folders[2] AS page_loc_2depth,
     page_loc_2depth || '/' || folders[3] AS page_loc_3depth,
     if(len(folders) > 3, clean_path, NULL) AS page_loc_4depth,
-    if(next_timestamp IS NULL, if(session_views > 1, -1, 0), (next_timestamp - event_timestamp) / 1e6)
-        AS page_stay_seconds,
+    if(
+        next_timestamp IS NULL,
+        if(session_views > 1, -1, 0),
+        (next_timestamp - event_timestamp) / 1e6
+    ) AS page_stay_seconds,
     if(page_order = 1, 'Y', 'N') AS is_landing_page,
     if(page_stay_seconds = -1, 'Y', 'N') AS is_last_page,
     last_click.source AS session_source,

@@ -35,7 +35,7 @@ def frequent_page_sequences(
 def plan_option_itemsets(
     reported: DataFrame, rules: SiteRules, min_support: float = 0.02, min_quotes: int = 2
 ) -> DataFrame:
-    """The sets of `option=value` that many quotes share. `reported` has the event mart's columns."""
+    """The sets of `option=value` that many of the event mart's quotes share."""
     items = F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), name) for name in PLAN_OPTIONS)))
     quotes = materialize(reported.where(rules.is_quote()).select(items.alias("items")))
     size = quotes.count()

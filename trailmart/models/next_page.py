@@ -24,6 +24,7 @@ def train_next_page(steps: DataFrame, cutoff: datetime, path: str) -> None:
     contexts = F.array("page_path", page_template(), F.lit(""))
     # Spark applies the rank limit before the shuffle too, so no context is too large.
     by_count = Window.partitionBy("level", "context").orderBy(F.desc("count"), "next_path")
+    best_first = F.sort_array(F.collect_list(F.struct("rank", "next_path")))
     model = (
         steps.where(F.col("next_timestamp") < micros(cutoff))
         .select(F.posexplode(contexts).alias("level", "context"), "next_path")
@@ -32,15 +33,14 @@ def train_next_page(steps: DataFrame, cutoff: datetime, path: str) -> None:
         .withColumn("rank", F.row_number().over(by_count))
         .where(F.col("rank") <= PREDICTIONS)
         .groupBy("level", "context")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "next_path")))["next_path"].alias("paths"))
+        .agg(best_first["next_path"].alias("paths"))
     )
     model.write.parquet(path)
 
 
 def predict_next_page(steps: DataFrame, cutoff: datetime, path: str) -> DataFrame:
     """Predictions, next to the real next page, for the steps from `cutoff` on that have one."""
-    model = steps.sparkSession.read.schema("level int, context string, paths array<string>")
-    model = model.parquet(path)
+    model = steps.sparkSession.read.parquet(path)
 
     def successors(level: int, *names: str) -> DataFrame:
         return model.where(F.col("level") == level).select("context", "paths").toDF(*names)

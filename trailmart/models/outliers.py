@@ -1,10 +1,10 @@
 """Sessions that are unlike normal visits: scrapers, quote harvesting and broken tracking."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmart.functions.keys import is_logged_in
-from trailmart.functions.times import seconds_between
+from trailmart.functions.times import MINUTE
 from trailmart.operators.flatten import SESSION, session_events
 from trailmart.rules import SiteRules, is_page_view
 from trailmart.runtime import materialize
@@ -16,7 +16,7 @@ def session_traits(events: DataFrame, rules: SiteRules) -> DataFrame:
     """Non-negative measures of each session, all of which are suspicious when they are high."""
     views = F.count_if(is_page_view())
     quotes = F.count_if(rules.is_quote())
-    minutes = F.coalesce(seconds_between(F.min("event_timestamp"), F.max("event_timestamp")), F.lit(0)) / 60
+    minutes = (F.max("event_timestamp").cast("double") - F.min("event_timestamp")) / MINUTE
     login = F.when(is_logged_in(), F.col("user_id"))
     is_incomplete = F.isnull("event_name") | F.isnull("page_title") | F.isnull("page_location")
     traits = {
@@ -46,28 +46,30 @@ def unusual_sessions(traits: DataFrame) -> DataFrame:
     """
     traits = materialize(traits)
     names = [name for name in traits.columns if name not in SESSION]
-    bins = F.array(*(F.floor(F.log2(F.col(name) + 1) * _BINS_PER_DOUBLING) for name in names))
+    cells = [F.struct(F.lit(name).alias("trait"), _bin(name).alias("bin")) for name in names]
 
-    of_trait = Window.partitionBy("trait")
-    at_least = F.sum("count").over(of_trait.orderBy(F.desc("bin")))
+    # Traits stay below 2^64, so the histograms have a few thousand cells at most.
+    of_trait = Window.partitionBy("cell.trait")
+    at_least = F.sum("count").over(of_trait.orderBy(F.desc("cell.bin")))
     surprises = materialize(
-        traits.select(F.posexplode(bins).alias("trait", "bin"))
-        .groupBy("trait", "bin")
+        traits.select(F.explode(F.array(*cells)).alias("cell"))
+        .groupBy("cell")
         .count()
-        .select("trait", "bin", F.log(F.sum("count").over(of_trait) / at_least).alias("surprise"))
+        .select("cell", F.log(F.sum("count").over(of_trait) / at_least).alias("surprise"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("cell", "surprise"))).alias("by_cell"))
     )
 
-    scored = traits
-    for number, name in enumerate(names):
-        # Traits stay below 2^64, so each has at most 64 doublings' worth of bins.
-        histogram = F.broadcast(surprises.toDF(f"_trait{number}", f"_bin{number}", f"_{name}"))
-        matches = [F.col(f"_trait{number}") == number, F.col(f"_bin{number}") == bins[number]]
-        scored = scored.join(histogram, matches)
-    reasons = [F.struct(F.col(f"_{name}").alias("surprise"), F.lit(name).alias("name")) for name in names]
-    strongest = F.greatest(*reasons)
+    own = F.transform(F.array(*cells), lambda cell: F.col("by_cell")[cell])
+    scored = traits.withColumn("by_cell", surprises.scalar()).withColumn("surprises", own)
+    strongest = F.array_max("surprises")
+    reason = F.get(F.lit(names), F.array_position("surprises", strongest).cast("int") - 1)
     return scored.select(
         *SESSION,
-        sum(F.col(f"_{name}") for name in names).alias("anomaly_score"),
-        F.when(strongest["surprise"] > 0, strongest["name"]).alias("main_reason"),
+        F.aggregate("surprises", F.lit(0.0), lambda a, b: a + b).alias("anomaly_score"),
+        F.when(strongest > 0, reason).alias("main_reason"),
         *names,
     )
+
+
+def _bin(trait: str) -> Column:
+    return F.floor(F.log2(F.col(trait) + 1) * _BINS_PER_DOUBLING)

@@ -24,9 +24,9 @@ def recommend_products(viewed: DataFrame, per_client: int = 3) -> DataFrame:
     pairs = product_pairs(selections).selectExpr(
         "stack(2, product_a, product_b, product_b, product_a) AS (seen, insurance_name)", "both_cnt"
     )
-    affinities = pairs.join(audiences, "seen").select(
-        "seen", "insurance_name", (F.col("both_cnt") / (F.col("audience") + _SHRINKAGE)).alias("score")
-    )
+    affinity = F.col("both_cnt") / (F.col("audience") + _SHRINKAGE)
+    # Decimals add up alike in any order, so ties break the same way in every run.
+    affinities = pairs.join(audiences, "seen").withColumn("score", affinity.cast("decimal(13, 12)"))
     related = members.join(affinities, "seen").select("products", "insurance_name", "score")
 
     place = F.row_number().over(Window.orderBy(F.desc("audience"), "seen"))
@@ -45,8 +45,7 @@ def recommend_products(viewed: DataFrame, per_client: int = 3) -> DataFrame:
         related.unionByName(popular, allowMissingColumns=True)
         .where(~F.array_contains("products", F.col("insurance_name")))
         .groupBy("products", "insurance_name")
-        # Decimals add up alike in any order, so ties break the same way in every run.
-        .agg(F.sum(F.col("score").cast("decimal(13, 12)")).alias("score"), F.min("place").alias("place"))
+        .agg(F.sum("score").alias("score"), F.min("place").alias("place"))
         .withColumn("recommendation_rank", F.row_number().over(best_first))
         .where(F.col("recommendation_rank") <= per_client)
     )

@@ -38,7 +38,7 @@ def train_segments(clients: DataFrame, path: str, segments: int = 6) -> None:
 
 
 def assign_segments(clients: DataFrame, path: str) -> DataFrame:
-    """Add the `segment` with the nearest stored centre. The clients need not be those trained on."""
+    """Add the `segment` with the nearest stored centre, to known and new clients alike."""
     assigned = PipelineModel.load(path).transform(_with_log_counts(clients))
     return assigned.select(*clients.columns, "segment")
 

@@ -28,7 +28,7 @@ class Recipe:
         summarize: events to intermediate rows.
         describe: all intermediate rows of some keys to their mart rows.
         merge: what to do with united intermediate rows before they are described.
-        stores_summaries: whether to store the intermediate rows; if not, the mart has their columns.
+        stores_summaries: false if the mart itself has all columns of the intermediate rows.
     """
 
     key: str

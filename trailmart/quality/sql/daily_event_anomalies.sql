@@ -5,7 +5,7 @@ WITH counts AS (
     GROUP BY ALL
 ),
 grid AS (
-    SELECT event_name_1depth, unnest((SELECT list(DISTINCT activity_date) FROM counts)) AS activity_date
+    SELECT *, unnest((SELECT list(DISTINCT activity_date) FROM counts)) AS activity_date
     FROM (SELECT DISTINCT event_name_1depth FROM counts)
 ),
 cells AS (

@@ -14,8 +14,8 @@ lacking AS (
 remaining AS (
     SELECT
         *,
-        event_timestamp - lag(event_timestamp) OVER (PARTITION BY client_id ORDER BY event_timestamp)
-            AS pause
+        event_timestamp
+            - lag(event_timestamp) OVER (PARTITION BY client_id ORDER BY event_timestamp) AS pause
     FROM lacking
     WHERE session_id IS NULL
 )

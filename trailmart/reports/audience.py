@@ -9,6 +9,7 @@ from trailmart.operators.flatten import PROFILE_PROPERTIES, client_events
 from trailmart.operators.groups import Groups
 from trailmart.operators.measures import following, position, previous
 from trailmart.rules import SiteRules
+from trailmart.runtime import materialize
 
 ACTIVITY_WINDOWS = (1, 7, 28)
 
@@ -44,7 +45,8 @@ def audience_cube(events: DataFrame, rules: SiteRules) -> DataFrame:
 def cohort_retention(events: DataFrame) -> DataFrame:
     """For each week's new clients, the share that is active a given number of weeks later."""
     # A client's set has at most one entry per calendar week.
-    clients = client_events(events).groupBy("client_id").agg(F.collect_set(utc_week()).alias("weeks"))
+    weeks = F.collect_set(utc_week()).alias("weeks")
+    clients = client_events(events).groupBy("client_id").agg(weeks)
     activity = clients.select(
         F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week")
     )
@@ -66,7 +68,7 @@ def rolling_active_clients(events: DataFrame) -> DataFrame:
     days = (
         client_events(events, "is_active_user")
         .groupBy("client_id", utc_date().alias("day"))
-        .agg(ever(F.col("is_active_user")).alias("active"))
+        .agg(ever("is_active_user").alias("active"))
     )
     # A client has at most one row per calendar day.
     next_day = F.lead("day").over(Window.partitionBy("client_id", "active").orderBy("day"))

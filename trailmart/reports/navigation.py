@@ -8,7 +8,7 @@ from trailmart.functions.text import ColumnOrName
 from trailmart.functions.times import seconds_between
 from trailmart.functions.urls import strip_url_query
 from trailmart.marts.page import PATH_ORDER
-from trailmart.operators.flatten import SESSION, flatten, path_views
+from trailmart.operators.flatten import SESSION, flatten, path_views, session_events
 from trailmart.operators.groups import Groups, with_share
 from trailmart.operators.measures import following, last_known, position, running_sum
 from trailmart.rules import SiteRules, is_page_view
@@ -56,7 +56,8 @@ def page_transitions(events: DataFrame) -> DataFrame:
     """Moves between pages. A null `from_path` is an entrance, a null `to_path` an exit."""
     onward = F.struct(F.col("page_path").alias("from_path"), F.col("next_path").alias("to_path"))
     entrance = F.struct(F.lit(None).alias("from_path"), F.col("page_path").alias("to_path"))
-    moves = F.when(F.col("path_position") == 1, F.array(entrance, onward)).otherwise(F.array(onward))
+    is_first = F.col("path_position") == 1
+    moves = F.when(is_first, F.array(entrance, onward)).otherwise(F.array(onward))
     pairs = (
         page_steps(events)
         .select(*SESSION, F.inline(moves))
@@ -94,7 +95,10 @@ def event_page_context(events: DataFrame, rules: SiteRules) -> DataFrame:
     is_view = is_page_view()
     flat = flatten(events.where(rules.is_reported() | is_view), "session_key", "event_name", *view)
     timeline = flat.where("session_key IS NOT NULL").select(
-        "session_key", "event_name", "event_timestamp", F.when(is_view, F.struct(*view)).alias("view")
+        "session_key",
+        "event_name",
+        "event_timestamp",
+        F.when(is_view, F.struct(*view)).alias("view"),
     )
     placed = (
         Groups.of(timeline, "session_key")

@@ -98,8 +98,9 @@ def title_hierarchy_rollup(views: DataFrame) -> DataFrame:
     parents = nodes.selectExpr("depth + 1 AS depth", "node AS parent", "view_cnt AS parent_views")
     titled_views = nodes.where("depth = 1").agg(F.sum("view_cnt")).scalar()
     share = F.col("view_cnt") / F.coalesce("parent_views", titled_views)
+    parent = F.expr("if(depth > 1, substring_index(node, '>', depth - 1), NULL)")
     return (
-        nodes.withColumn("parent", F.expr("if(depth > 1, substring_index(node, '>', depth - 1), NULL)"))
+        nodes.withColumn("parent", parent)
         .join(parents, ["depth", "parent"], "left")
         .select("depth", "node", "parent", *nodes.columns[2:], share.alias("parent_share"))
     )

@@ -108,7 +108,7 @@ def product_finder_outcomes(events: DataFrame, rules: SiteRules) -> DataFrame:
         .rows()
         .where("event_timestamp >= first_use.event_timestamp")
         .groupBy(*SESSION, *(F.col(f"first_use.{name}").alias(name) for name in answers))
-        .agg(earliest("opened").alias("insurance_name"), ever(F.col("is_signup")).alias("signed_up"))
+        .agg(earliest("opened").alias("insurance_name"), ever("is_signup").alias("signed_up"))
     )
     return sessions.groupBy(*answers, "insurance_name").agg(
         F.count("*").alias("session_cnt"), F.count_if("signed_up").alias("signup_session_cnt")

@@ -3,7 +3,8 @@ WITH placed AS (
         session_key,
         user_key,
         unnest([1, 2, 3, 4]) AS depth,
-        unnest([page_title_1depth, page_title_2depth, page_title_3depth, page_title_4depth]) AS node,
+        unnest([page_title_1depth, page_title_2depth, page_title_3depth, page_title_4depth])
+            AS node,
         unnest([NULL, page_title_1depth, page_title_2depth, page_title_3depth]) AS parent
     FROM $page_mart
 ),

@@ -20,7 +20,7 @@ _CHANNEL = ("source", "medium", "campaign")
 
 
 def daily_site_kpis(session_mart: DataFrame) -> DataFrame:
-    """Sessions, visitors, engagement and conversions per day; a session with a login counts once."""
+    """Sessions, visitors, engagement and conversions per day, whatever the logins."""
     counters = ("pageview_cnt", "calc_cnt", "counsel_cnt", "purchase_cnt")
     dated = session_mart.where("session_key IS NOT NULL AND session_start_date IS NOT NULL")
     sessions = dated.groupBy("session_start_date", "session_key").agg(

@@ -24,7 +24,7 @@ def daily_reach_sketches(events: DataFrame, rules: SiteRules) -> DataFrame:
 
 
 def reach_rollup(daily: DataFrame) -> DataFrame:
-    """Events and estimated clients per product and day, week and month, from daily sketches alone."""
+    """Events and estimated clients per product and day, week and month, from daily sketches."""
     periods = """stack(
         3, 'day', day, 'week', trunc(day, 'week'), 'month', trunc(day, 'month')
     ) AS (grain, period_start)"""
@@ -56,8 +56,9 @@ def audience_overlap(events: DataFrame) -> DataFrame:
         .select("session_source", "clients", "number")
     )
     earlier = F.explode(F.sequence(F.lit(1), F.col("number") - 1)).alias("number")
-    later = numbered.where("number > 1").select("session_source", "clients", earlier)
-    pairs = numbered.toDF("source_a", "a", "number").join(later.toDF("source_b", "b", "number"), "number")
+    seconds = numbered.where("number > 1").select("session_source", "clients", earlier)
+    firsts = numbered.toDF("source_a", "a", "number")
+    pairs = firsts.join(seconds.toDF("source_b", "b", "number"), "number")
     either = F.theta_sketch_estimate(F.theta_union("a", "b", LOG_SKETCH_SIZE))
     both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
     return pairs.select(

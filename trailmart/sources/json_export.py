@@ -48,7 +48,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     outcome = F.struct(
         status.alias("status"), field("$[0]", EVENT_SCHEMA.simpleString()).alias("event")
     )
-    # Coming from a generator, the status is not inlined into later filters, which would parse again.
+    # A generator keeps the status from being inlined into later filters, which would parse again.
     return lines.withColumn("_sealed", sealed).select(*lines.columns, F.inline(F.array(outcome)))
 
 
@@ -56,7 +56,8 @@ def split_by_status(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The loaded lines as nested events, and the other lines with their text and status."""
     is_loaded = F.col("status") == LOADED
     origin = [name for name in parsed.columns if name not in ("json_line", "status", "event")]
-    return parsed.where(is_loaded).select(*origin, "event.*"), parsed.where(~is_loaded).drop("event")
+    events = parsed.where(is_loaded).select(*origin, "event.*")
+    return events, parsed.where(~is_loaded).drop("event")
 
 
 def load_lines(

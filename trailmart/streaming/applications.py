@@ -73,8 +73,8 @@ class StalledApplications(UpsertedTable):
         stalled = self.table.read().where("NOT signed_up")
         if now is not None:
             stalled = stalled.where(F.col("last_timestamp") < now - self.timeout)
-        last_title = F.col("last_page.value").alias("last_title")
-        return stalled.select(*self.keys, "first_timestamp", "last_timestamp", "event_cnt", last_title)
+        titled = stalled.withColumn("last_title", F.col("last_page.value"))
+        return titled.drop("last_page", "signed_up")
 
     def _updates(self, stream: DataFrame) -> DataFrame:
         return product_events(stream).where(self.rules.on_application_page())

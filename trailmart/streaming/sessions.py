@@ -63,4 +63,5 @@ class LivePageStay(UpsertedTable):
         placement = F.struct(*unknown)
         sessions = Groups.of(views.select(*self._VIEW, placement.alias("stored")), *SESSION)
         timeline = page_timeline(sessions, [*PATH_ORDER, "delivery_id"])
-        write(ROWS, timeline.where(placement != F.col("stored")).select(*self._VIEW, *self._DERIVED))
+        changed = timeline.where(placement != F.col("stored"))
+        write(ROWS, changed.select(*self._VIEW, *self._DERIVED))

@@ -19,7 +19,9 @@ class HourlyConversions(UpsertedTable):
     keys = ("window_start", "platform")
 
     def _updates(self, stream: DataFrame) -> DataFrame:
-        flat = flatten(stream, "received_at", "event_timestamp", "platform", "event_name", "page_title")
+        flat = flatten(
+            stream, "received_at", "event_timestamp", "platform", "event_name", "page_title"
+        )
         windows = F.window(F.timestamp_micros("event_timestamp"), "1 hour", "15 minutes")
         counters = ("event_cnt", "pageview_cnt", "calc_cnt", "counsel_cnt", "purchase_cnt")
         is_late = F.unix_micros("received_at") - HOUR > F.col("event_timestamp")
@@ -41,7 +43,9 @@ class VisitorTypeCounts(UpsertedTable):
 
     _CLIENTS = "clients"
 
-    def __init__(self, spark: SparkSession, path: str, rules: SiteRules, history: DataFrame) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, rules: SiteRules, history: DataFrame
+    ) -> None:
         super().__init__(spark, path, rules)
         known_as = F.when(ever(rules.is_signup()), "customer").otherwise("returning")
         clients = flatten(history, "client_id", "event_name", "page_title").groupBy("client_id")
