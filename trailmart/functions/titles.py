@@ -5,7 +5,7 @@ from itertools import pairwise
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trailmart.functions.text import ColumnOrName, first_capture, trim_unicode
+from trailmart.functions.text import ColumnOrName, as_column, first_capture, trim_unicode
 
 # An application step is written `<step>.<detail><name>` in the title's fourth part.
 STEP_PATTERN = r"^([0-9]+)\."
@@ -35,7 +35,8 @@ def title_hierarchy(title: ColumnOrName = "page_title") -> dict[str, Column]:
 
 def funnel_product(title: ColumnOrName = "page_title") -> Column:
     """The product that a page belongs to: the title's trimmed second part."""
-    return trim_unicode(F.get(title_segments(title), 1))
+    second = F.substring_index(F.substring_index(title, ">", 2), ">", -1)
+    return F.when(as_column(title).contains(">"), trim_unicode(second))
 
 
 def funnel_step(title: ColumnOrName = "page_title") -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trailmart.functions.keys import funnel_key, page_key
 from trailmart.functions.titles import funnel_product, funnel_steps
 from trailmart.marts.snapshots import stamp_build_date
-from trailmart.operators.flatten import flatten
+from trailmart.operators.flatten import computed_once, flatten
 from trailmart.rules import SiteRules
 from trailmart.sources.events import parse_day, read_daily_shards
 
@@ -24,7 +24,7 @@ def funnel_mart(
     """
     attributes = ("user_key", "session_key", "event_timestamp", "event_name", "page_title")
     flat = flatten(events, *keep, *attributes, strict=rules.strict_keys)
-    rows = flat.where(rules.on_application_page()).select(
+    rows = computed_once(flat, "page_title").where(rules.on_application_page()).select(
         *keep,
         funnel_key().alias("funnel_key"),
         "user_key",

@@ -86,10 +86,6 @@ def attribute(name: str, strict: bool = False) -> Column:
             return keys.user_key("user_pseudo_id")
         case "session_key":
             return keys.session_key("user_pseudo_id", attribute("session_id", strict))
-        case "page_path":
-            return strip_url_query(attribute("page_location", strict))
-        case "insurance_name":
-            return funnel_product(attribute("page_title", strict))
     return F.col(_FIELDS.get(name, name))
 
 
@@ -100,6 +96,16 @@ def flatten(events: DataFrame, *columns: ColumnOrName, strict: bool = False) ->
     )
 
 
+def computed_once(rows: DataFrame, name: str) -> DataFrame:
+    """Keep later filters on a computed column from repeating its computation.
+
+    Spark copies a column's expression into every filter that mentions it. For a bag lookup, that
+    multiplies the cost of a scan, and can make the generated code too large for the JVM to compile.
+    Nothing is pushed through a generator, not even one that yields just the value it is given.
+    """
+    return rows.withColumn(name, F.explode(F.array(name)))
+
+
 def client_events(events: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """The events that can be placed on a client's timeline.
 
@@ -111,18 +117,26 @@ def client_events(events: DataFrame, *columns: ColumnOrName) -> DataFrame:
 
 def session_events(events: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """The client events that have a `session_id`."""
-    return client_events(events, "session_id", *columns).where("session_id IS NOT NULL")
+    flat = computed_once(client_events(events, "session_id", *columns), "session_id")
+    return flat.where("session_id IS NOT NULL")
 
 
 def product_events(events: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """The client events whose title names a product, given as `insurance_name`."""
-    return client_events(events, "insurance_name", *columns).where("insurance_name != ''")
+    return on_product_pages(client_events(events, *columns))
+
+
+def on_product_pages(rows: DataFrame) -> DataFrame:
+    """The flat rows whose `page_title` names a product, with that product as `insurance_name`."""
+    named = computed_once(rows, "page_title").withColumn("insurance_name", funnel_product())
+    return computed_once(named, "insurance_name").where("insurance_name != ''")
 
 
 def path_views(events: DataFrame) -> DataFrame:
     """The session events that are page views with a `page_location` and a `page_path`."""
     views = session_events(events.where(is_page_view()), "page_location")
-    return views.where(has_path()).withColumn("page_path", strip_url_query())
+    located = computed_once(views, "page_location").where(has_path())
+    return located.withColumn("page_path", strip_url_query())
 
 
 def widen_attributes(

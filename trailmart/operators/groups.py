@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmart.functions.text import ColumnOrName
+from trailmart.operators.flatten import computed_once
 from trailmart.operators.joins import join_null_safe
 from trailmart.operators.measures import Measure
 from trailmart.operators.skew import find_hot_keys, shuffle_partitions
@@ -43,8 +44,9 @@ class Groups:
         hot_keys = find_hot_keys(rows if sized_by is None else sized_by, *keys)
         if not hot_keys:
             return cls(keys, rows)
-        is_hot = hot_keys.contains()
-        return cls(keys, rows.where(~is_hot), materialize(rows.where(is_hot)))
+        flagged = computed_once(rows.withColumn("_hot", hot_keys.contains()), "_hot")
+        ordinary, hot = (flagged.where(side).drop("_hot") for side in ("NOT _hot", "_hot"))
+        return cls(keys, ordinary, materialize(hot))
 
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""

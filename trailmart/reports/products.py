@@ -4,8 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmart.functions.aggregates import earliest, ever
+from trailmart.functions.text import null_if_empty
 from trailmart.functions.titles import funnel_product
-from trailmart.operators.flatten import PLAN_OPTIONS, SESSION, flatten, session_events
+from trailmart.operators.flatten import (
+    PLAN_OPTIONS,
+    SESSION,
+    flatten,
+    on_product_pages,
+    session_events,
+)
 from trailmart.operators.groups import Groups, with_share
 from trailmart.rules import SiteRules
 from trailmart.runtime import materialize
@@ -13,12 +20,11 @@ from trailmart.runtime import materialize
 
 def detail_button_rates(events: DataFrame, rules: SiteRules) -> DataFrame:
     """Clicks on each button of each product's detail pages, per view of those pages."""
-    button = ("insurance_name", "event_label", "event_button_text")
-    flat = flatten(events, *button, "client_id", "event_name", "page_title")
-    named = flat.where("insurance_name != ''")
+    button = ("event_label", "event_button_text")
+    named = on_product_pages(flatten(events, *button, "client_id", "event_name", "page_title"))
     clicks = (
         named.where(rules.is_detail_click())
-        .groupBy(*button)
+        .groupBy("insurance_name", *button)
         .agg(F.count("*").alias("click_cnt"), F.count_distinct("client_id").alias("client_cnt"))
     )
     views = (
@@ -32,10 +38,9 @@ def detail_button_rates(events: DataFrame, rules: SiteRules) -> DataFrame:
 
 def viewed_products(events: DataFrame, rules: SiteRules) -> DataFrame:
     """Each client's sorted `products`, whose number the product catalog bounds."""
-    flat = flatten(events, "client_id", "insurance_name", "event_name", "page_title")
     return (
-        flat.where(rules.is_detail_view())
-        .where("client_id IS NOT NULL AND insurance_name != ''")
+        on_product_pages(flatten(events, "client_id", "event_name", "page_title"))
+        .where(rules.is_detail_view() & F.isnotnull("client_id"))
         .groupBy("client_id")
         .agg(F.sort_array(F.collect_set("insurance_name")).alias("products"))
     )
@@ -78,9 +83,7 @@ def product_co_views(viewed: DataFrame) -> DataFrame:
 def plan_design_mix(reported: DataFrame, rules: SiteRules) -> DataFrame:
     """The plan options chosen in quotes, per product. `reported` has the event mart's columns."""
     choices = (
-        reported.where(rules.is_quote())
-        .withColumn("insurance_name", funnel_product())
-        .where("insurance_name != ''")
+        on_product_pages(reported.where(rules.is_quote()))
         .unpivot(["insurance_name", "user_key"], list(PLAN_OPTIONS), "option_name", "option_value")
         .where("option_value IS NOT NULL")
     )
@@ -93,12 +96,11 @@ def plan_design_mix(reported: DataFrame, rules: SiteRules) -> DataFrame:
 def product_finder_outcomes(events: DataFrame, rules: SiteRules) -> DataFrame:
     """By the age and gender entered in the finder, the product opened next and the sign-ups."""
     answers = ("findprod_age", "findprod_gender")
-    opens_product = rules.is_detail_view() & (F.col("insurance_name") != "")
-    steps = session_events(events, "insurance_name", *answers).select(
+    steps = session_events(events, *answers).select(
         *SESSION,
         "event_timestamp",
         F.when(F.isnotnull("findprod_age"), F.struct("event_timestamp", *answers)).alias("use"),
-        F.when(opens_product, F.col("insurance_name")).alias("opened"),
+        F.when(rules.is_detail_view(), null_if_empty(funnel_product())).alias("opened"),
         rules.is_signup().alias("is_signup"),
     )
     relevant = steps.where("use IS NOT NULL OR opened IS NOT NULL OR is_signup")
