@@ -7,20 +7,34 @@ from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailmart.operators.flatten import PLAN_OPTIONS
+from trailmart.marts.page import PATH_ORDER
+from trailmart.operators.flatten import PLAN_OPTIONS, SESSION
+from trailmart.operators.groups import Groups
+from trailmart.operators.measures import last_known, position, previous
+from trailmart.reports.navigation import views_by_session
 from trailmart.rules import SiteRules
 from trailmart.runtime import materialize
 
 
 def frequent_page_sequences(
-    sequences: DataFrame, min_support: float = 0.002, min_sessions: int = 3, max_length: int = 5
+    events: DataFrame, min_support: float = 0.002, min_sessions: int = 3, max_length: int = 5
 ) -> DataFrame:
     """The ordered patterns of two or more paths that many sessions follow, detours allowed.
 
-    `sequences` has one row of `paths` per session.
+    The miner takes one list per session. An oversized session is first condensed to a short list
+    that supports exactly the same frequent patterns.
     """
-    as_item_sets = F.transform("paths", lambda path: F.array(path)).alias("sequence")
-    sessions = materialize(sequences.select(as_item_sets))
+    grouped = views_by_session(events, "page_path")
+    views = grouped.ordinary
+    if grouped.hot is not None:
+        frequent = _frequent_paths(grouped.rows(), min_support, min_sessions)
+        relevant = grouped.hot.join(frequent, "page_path", "left_semi")
+        views = views.unionByName(essential_views(relevant, max_length))
+
+    view = F.struct(*PATH_ORDER, F.array("page_path").alias("item"))
+    in_order = F.sort_array(F.collect_list(view))
+    lists = views.groupBy(*SESSION).agg(in_order["item"].alias("sequence"))
+    sessions = materialize(lists.select("sequence"))
     size = sessions.count()
     needed = _needed_count(size, min_support, min_sessions)
     miner = PrefixSpan(minSupport=_as_support(needed, size), maxPatternLength=max_length)
@@ -32,6 +46,26 @@ def frequent_page_sequences(
     )
 
 
+def essential_views(views: DataFrame, max_length: int) -> DataFrame:
+    """The views that the earliest match of some pattern of up to `max_length` paths uses.
+
+    A session has a pattern exactly if these views have it, and their number depends on the distinct
+    paths and not on the session's length. A match can step to a view if that is the first of its
+    path, or the first of its path after a view that a shorter match can reach.
+    """
+    numbered = Groups.of(views, *SESSION).with_sequence(PATH_ORDER, number=position())
+    repeats = Groups.of(materialize(numbered.rows()), *SESSION, "page_path").with_sequence(
+        ["number"], same_path_before=previous("number")
+    )
+    sessions = Groups.of(materialize(repeats.rows()), *SESSION)
+    reachable = is_first = F.isnull("same_path_before")
+    for length in range(1, max_length):
+        latest = last_known(F.when(reachable, F.col("number")), include_row=False)
+        sessions = sessions.with_sequence(["number"], **{f"reached_{length}": latest})
+        reachable = is_first | (F.col(f"reached_{length}") >= F.col("same_path_before"))
+    return sessions.rows().where(reachable).select(views.columns)
+
+
 def plan_option_itemsets(
     reported: DataFrame, rules: SiteRules, min_support: float = 0.02, min_quotes: int = 2
 ) -> DataFrame:
@@ -48,6 +82,12 @@ def plan_option_itemsets(
     )
 
 
+def _frequent_paths(views: DataFrame, min_support: float, min_sessions: int) -> DataFrame:
+    visits = materialize(views.select(*SESSION, "page_path").distinct())
+    needed = _needed_count(visits.select(*SESSION).distinct().count(), min_support, min_sessions)
+    return materialize(visits.groupBy("page_path").count().where(F.col("count") >= needed))
+
+
 def _needed_count(size: int, min_support: float, min_count: int) -> int:
     return max(min_count, math.ceil(Fraction(str(min_support)) * size))
 

@@ -5,13 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from trailmart.marts.event import reported_events
 from trailmart.mining import patterns
 from trailmart.presets import SHOP_RULES
-from trailmart.reports.navigation import session_page_sequence
 from trailmart.sources.dataset import tracked_events
 
 
 def frequent_page_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered sequences of two to five pages that at least 0.2% of the sessions follow."""
-    return patterns.frequent_page_sequences(session_page_sequence(tracked_events(spark, data_dir)))
+    return patterns.frequent_page_sequences(tracked_events(spark, data_dir))
 
 
 def plan_option_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Sessions that are unlike normal visits: scrapers, quote harvesting and broken tracking."""
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmart.functions.keys import is_logged_in
@@ -9,11 +10,12 @@ from trailmart.operators.flatten import SESSION, session_events
 from trailmart.rules import SiteRules, is_page_view
 from trailmart.runtime import materialize
 
-_BINS_PER_DOUBLING = 8
+# Added to each variance, so that a trait that hardly ever varies cannot outweigh all others.
+_VARIANCE_FLOOR = 0.01
 
 
 def session_traits(events: DataFrame, rules: SiteRules) -> DataFrame:
-    """Non-negative measures of each session, all of which are suspicious when they are high."""
+    """Non-negative measures of the size, pace and tracking quality of each session."""
     views = F.count_if(is_page_view())
     quotes = F.count_if(rules.is_quote())
     minutes = (F.max("event_timestamp").cast("double") - F.min("event_timestamp")) / MINUTE
@@ -40,36 +42,32 @@ def session_traits(events: DataFrame, rules: SiteRules) -> DataFrame:
 def unusual_sessions(traits: DataFrame) -> DataFrame:
     """Add an `anomaly_score` to `session_traits`, and the trait that is its `main_reason`.
 
-    A trait surprises by minus the logarithm of the share of sessions that reach its value, and the
-    score is the sum of the surprises (empirical tail probabilities, as in Li et al., "ECOD", 2022).
-    No thresholds or labels are needed. Tails come from logarithmic histograms.
+    The score is the Mahalanobis distance of the session's log traits from the average session. It
+    knows which traits go together: many views in half an hour are a keen visitor, while many views
+    in a minute without any interaction are not. No thresholds or labels are needed.
     """
     traits = materialize(traits)
     names = [name for name in traits.columns if name not in SESSION]
-    cells = [F.struct(F.lit(name).alias("trait"), _bin(name).alias("bin")) for name in names]
+    logs = [f"log1p({name})" for name in names]
+    moments = traits.selectExpr(
+        *(f"avg({x})" for x in logs), *(f"covar_pop({x}, {y})" for x in logs for y in logs)
+    ).first()
+    means, *covariance = np.reshape([value or 0.0 for value in moments], (-1, len(names)))
+    precision = np.linalg.inv(covariance + _VARIANCE_FLOOR * np.eye(len(names)))
 
-    # Traits stay below 2^64, so the histograms have a few thousand cells at most.
-    of_trait = Window.partitionBy("cell.trait")
-    at_least = F.sum("count").over(of_trait.orderBy(F.desc("cell.bin")))
-    surprises = materialize(
-        traits.select(F.explode(F.array(*cells)).alias("cell"))
-        .groupBy("cell")
-        .count()
-        .select("cell", F.log(F.sum("count").over(of_trait) / at_least).alias("surprise"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("cell", "surprise"))).alias("by_cell"))
-    )
-
-    own = F.transform(F.array(*cells), lambda cell: F.col("by_cell")[cell])
-    scored = traits.withColumn("by_cell", surprises.scalar()).withColumn("surprises", own)
-    strongest = F.array_max("surprises")
-    reason = F.get(F.lit(names), F.array_position("surprises", strongest).cast("int") - 1)
-    return scored.select(
-        *SESSION,
-        F.aggregate("surprises", F.lit(0.0), lambda a, b: a + b).alias("anomaly_score"),
-        F.when(strongest > 0, reason).alias("main_reason"),
-        *names,
+    # The squared distance is the sum of one term per trait.
+    offsets = F.array(*(F.expr(x) - mean for x, mean in zip(logs, means.tolist())))
+    pulls = (" + ".join(f"{w}D * offsets[{j}]" for j, w in enumerate(row)) for row in precision)
+    terms = F.array(*(F.expr(f"offsets[{i}] * ({pull})") for i, pull in enumerate(pulls)))
+    squared = F.aggregate("terms", F.lit(0.0), lambda so_far, term: so_far + term)
+    largest = F.array_position("terms", F.array_max("terms")).cast("int")
+    return (
+        traits.withColumn("offsets", offsets)
+        .withColumn("terms", terms)
+        .select(
+            *SESSION,
+            F.sqrt(F.abs(squared)).alias("anomaly_score"),
+            F.element_at(F.lit(names), largest).alias("main_reason"),
+            *names,
+        )
     )
-
-
-def _bin(trait: str) -> Column:
-    return F.floor(F.log2(F.col(trait) + 1) * _BINS_PER_DOUBLING)

@@ -1,6 +1,7 @@
 """Named queries that run a maintenance job in the scratch space and report what it stored."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,7 @@ from trailmart.plans.backfill import FunnelBackfill
 from trailmart.plans.changes import user_changes
 from trailmart.plans.incremental import IncrementalMart
 from trailmart.presets import BUILD_DATE, FIRST_DAY, LAST_DAY, REFRESH_DATE, SALE_DAY, SHOP_RULES
-from trailmart.runtime import materialize, scratch_path
+from trailmart.runtime import materialize, run_together, scratch_path
 from trailmart.sources.dataset import event_feed, events_path, tracked_events
 from trailmart.sources.events import append_daily_shards, read_daily_shards
 
@@ -40,8 +41,9 @@ def write_mart_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     events = tracked_events(spark, data_dir, ("event_date", *session.SOURCE_COLUMNS))
     path = scratch_path(spark, "session-history")
     day_before = BUILD_DATE - timedelta(days=1)
-    for build_date in (day_before, BUILD_DATE, day_before):
-        session_history.write_session_snapshot(events, SHOP_RULES, path, build_date)
+    write = partial(session_history.write_session_snapshot, events, SHOP_RULES, path)
+    run_together(spark, [partial(write, day_before), partial(write, BUILD_DATE)])
+    write(day_before)
     return session_history.snapshot_totals(spark, path)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from trailmart.functions.aggregates import time_span
 from trailmart.operators.flatten import flatten
+from trailmart.operators.skew import shuffle_partitions
 from trailmart.presets import REFRESH_DATE, SHOP_RULES
 from trailmart.quality.duplicates import HIT
 from trailmart.runtime import scratch_path
@@ -16,6 +17,9 @@ from trailmart.streaming.replay import replay_export, replay_table
 from trailmart.streaming.sessions import LivePageStay, LiveSessions
 from trailmart.streaming.traffic import HourlyConversions, VisitorTypeCounts
 
+# A state partition costs several files per batch, however few rows it holds.
+_ROWS_PER_STATE_PARTITION = 15_000
+
 
 def stream_shard_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest export files as they land, and total the stored lines per shard and status."""
@@ -69,4 +73,5 @@ def stream_stalled_applications(spark: SparkSession, data_dir: str) -> DataFrame
 def _replayed(rows: DataFrame, job: type[LiveTable], **arguments: object) -> DataFrame:
     spark = rows.sparkSession
     table = job(spark, scratch_path(spark, "live"), SHOP_RULES, **arguments)
-    return table.catch_up(replay_table(rows, scratch_path(spark, "inbox")))
+    partitions = min(shuffle_partitions(spark), 1 + rows.count() // _ROWS_PER_STATE_PARTITION)
+    return table.catch_up(replay_table(rows, scratch_path(spark, "inbox")), partitions)
