@@ -18,7 +18,7 @@ from trailmart.sources.events import (
     read_events,
 )
 from trailmart.sources.partitions import replace_partitions
-from trailmart.sources.revisions import ROWS, RevisedTable
+from trailmart.sources.revisions import ROWS, RevisedTable, day_label
 
 
 def lines_of(spark, texts, shard="events_20250101"):
@@ -157,3 +157,16 @@ def test_revisions_replace_whole_keys_and_survive_compaction(spark, tmp_path):
     revise(3, ("c", 10))
     assert rows_of(table.read()) == [*expected[:-1], ("c", 10)]
     assert rows_of(table.accumulated("log")) == [(0,), (1,), (2,), (3,)]
+
+
+def test_a_read_near_some_rows_scans_only_their_days(spark, tmp_path, capsys):
+    table = RevisedTable(spark, str(tmp_path), ["id"], day_label(F.col("id")))
+    half_days = spark.range(0, 3 * 86_400, 43_200)
+    for number in (0, 1):
+        with table.revision(number) as write:
+            write(ROWS, half_days.offset(3 * number).withColumn("version", F.lit(number)))
+
+    second_day = table.read(near=spark.range(90_000, 90_001))
+    assert rows_of(second_day) == [(86_400, 0), (129_600, 1)]
+    second_day.explain("formatted")
+    assert capsys.readouterr().out.count("EqualTo(_day,1)") == 2

@@ -20,6 +20,11 @@ def session_key(
     return F.concat(client_id, F.coalesce(_text(session_id), F.lit("")))
 
 
+def likely_session_start() -> Column:
+    """The epoch second that a `session_key` ends with, if it has a session id of the usual kind."""
+    return F.right("session_key", F.lit(10)).try_cast("long")
+
+
 def event_key() -> Column:
     return F.concat("event_name", "session_key", _text("event_timestamp"))
 

@@ -5,15 +5,18 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from trailmart.functions.keys import likely_session_start
+from trailmart.functions.times import SECOND
 from trailmart.marts import event, page, session, user
 from trailmart.marts.snapshots import stamp_build_date
 from trailmart.operators.joins import having_keys
 from trailmart.plans.merge import FINGERPRINT, fingerprint, unseen_events
 from trailmart.rules import SiteRules
 from trailmart.runtime import materialize, run_together, temporary_scratch
-from trailmart.sources.revisions import ROWS, PartWriter, RevisedTable
+from trailmart.sources.revisions import ROWS, PartWriter, RevisedTable, day_label
 
 _SEEN = "fingerprints"
 _SUMMARIES = "summaries"
@@ -66,7 +69,9 @@ class IncrementalMart:
         self._spark = spark
         self._recipe = RECIPES[name]
         self._rules = rules
-        self.table = RevisedTable(spark, path, [self._recipe.key])
+        key = self._recipe.key
+        day = day_label(likely_session_start()) if key == "session_key" else None
+        self.table = RevisedTable(spark, path, [key], day)
 
     def create(self, events: DataFrame, build_date: date | None = None) -> None:
         """Store the mart of `events`, in which repeated rows count again."""
@@ -76,12 +81,12 @@ class IncrementalMart:
                 rows = self._recipe.describe(self._summarize(events, write))
                 write(ROWS, stamp_build_date(rows, build_date))
 
-            seen = events.select(fingerprint())
+            seen = events.select(fingerprint(), _event_day())
             run_together(self._spark, [write_rows, partial(write, _SEEN, seen)])
 
     def upsert(self, feed: DataFrame, build_date: date | None = None) -> None:
         """Apply the feed's unseen events; the rows of the keys they touch get `build_date`."""
-        seen = self.table.accumulated(_SEEN)
+        seen = self.table.accumulated(_SEEN, near=feed.select(_event_day()))
         number = self.table.revisions()[-1] + 1
         with temporary_scratch(self._spark), self.table.revision(number) as write:
             unseen = materialize(unseen_events(feed, seen))
@@ -90,7 +95,7 @@ class IncrementalMart:
                 rows = self._recipe.describe(self._with_stored(self._summarize(unseen, write)))
                 write(ROWS, stamp_build_date(rows, build_date))
 
-            now_seen = unseen.select(FINGERPRINT)
+            now_seen = unseen.select(FINGERPRINT, _event_day())
             run_together(self._spark, [write_rows, partial(write, _SEEN, now_seen)])
 
     def read(self) -> DataFrame:
@@ -104,7 +109,14 @@ class IncrementalMart:
     def _with_stored(self, added: DataFrame) -> DataFrame:
         """The complete intermediate rows of the keys that occur in `added`."""
         recipe = self._recipe
-        stored = self.table.accumulated(_SUMMARIES) if recipe.stores_summaries else self.read()
+        if recipe.stores_summaries:
+            stored = self.table.accumulated(_SUMMARIES, near=added)
+        else:
+            stored = self.table.read(near=added)
         touched = having_keys(stored.select(added.columns), added, [recipe.key])
         united = materialize(touched.union(added))
         return recipe.merge(united) if recipe.merge else united
+
+
+def _event_day() -> Column:
+    return day_label(F.col("event_timestamp") / SECOND)

@@ -1,25 +1,34 @@
-"""Upserts on plain Parquet, at a cost that follows the change and not the table."""
+"""Upserts on plain Parquet that write only what changed."""
 
 import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailmart.operators.joins import join_null_safe
 from trailmart.runtime import store
 from trailmart.sources.folders import Folder
 
 ROWS = "rows"
 
 _REVISION = "_revision"
+_DAY = "_day"
+_DAY_LABELS = 4096
 _COMMITTED = "_COMMITTED"
 _FOLDER_NAME = re.compile(r"([0-9]{10})-(delta|full)-[0-9a-f]+")
 
 PartWriter = Callable[[str, DataFrame], DataFrame]
 
 
+def day_label(epoch_seconds: Column) -> Column:
+    """The column by which stored rows are clustered. Labels repeat after eleven years."""
+    day = F.coalesce(F.floor(epoch_seconds / 86_400), F.lit(0))
+    return F.pmod(day, F.lit(_DAY_LABELS)).alias(_DAY)
+
+
 class RevisedTable:
     """A table stored as numbered revisions, each of which replaces all rows of the keys it holds.
 
@@ -27,16 +36,23 @@ class RevisedTable:
     continue later. It becomes visible, with all its parts, when its marker file is written; what a
     stopped run leaves behind is ignored. Folders are never changed or deleted. One job may write
     to a table at a time.
+
+    Changes mostly concern a few recent days. `day` is a `day_label` that never changes for a key; a
+    frame may also bring its own. Files are sorted by it, so that a read `near` some rows can skip
+    the other days.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
-        self.spark = spark
-        self.keys = tuple(keys)
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], day: Column | None = None
+    ) -> None:
+        self._spark = spark
         self._folder = Folder(spark, path)
+        self._keys = tuple(keys)
+        self._day = day
 
     def revisions(self) -> list[int]:
         """The ascending numbers of the revisions that make up the table."""
-        return [number for number, _ in self._live()]
+        return list(self._live())
 
     @contextmanager
     def revision(self, number: int) -> Iterator[PartWriter]:
@@ -46,56 +62,66 @@ class RevisedTable:
         with self._commit(number, "delta") as write:
             yield write
 
-    def read(self) -> DataFrame:
-        """The current rows: for each key, those of the last revision that has it."""
-        folders = [folder for _, folder in self._live()]
-        rows = self._scan(ROWS, folders)
-        if len(folders) > 1:
-            changes = self._scan(ROWS, folders[1:])
-            newest = changes.groupBy(*self.keys).agg(F.max(_REVISION).alias(_REVISION))
-            superseded = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in self.keys]
-            superseded.append(F.col(f"old.{_REVISION}") < F.col(f"new.{_REVISION}"))
-            rows = rows.alias("old").join(newest.alias("new"), superseded, "left_anti")
-        return rows.drop(_REVISION)
-
-    def accumulated(self, part: str) -> DataFrame:
-        """Everything that the revisions have written to a part other than `rows`."""
-        return self._scan(part, [folder for _, folder in self._live()]).drop(_REVISION)
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """Each key's rows from the last revision that has it; with `near`, on its days only."""
+        rows = self._scan(ROWS, near)
+        base, *later = self.revisions()
+        if later:
+            changes = rows.where(F.col(_REVISION) > base)
+            newest = changes.groupBy(*self._keys).agg(F.max(_REVISION).alias("_newest"))
+            rows = join_null_safe(rows, newest, self._keys, "left").where(
+                F.isnull("_newest") | (F.col(_REVISION) == F.col("_newest"))
+            )
+        return rows.drop(_REVISION, _DAY, "_newest")
+
+    def accumulated(self, part: str, near: DataFrame | None = None) -> DataFrame:
+        """All that was written to a part other than `rows`; with `near`, on its days only."""
+        return self._scan(part, near).drop(_REVISION, _DAY)
 
     def compact(self) -> None:
         """Rewrite the table as one revision, so that reads need no join and skip older folders."""
         live = self._live()
         if len(live) < 2:
             return
-        number, newest = live[-1]
-        with self._commit(number, "full") as write:
-            for part in newest.names():
-                if part != _COMMITTED:
-                    write(part, self.read() if part == ROWS else self.accumulated(part))
+        with self._commit(max(live), "full") as write:
+            write(ROWS, self.read())
+            for part in set(live[max(live)].names()) - {ROWS, _COMMITTED}:
+                write(part, self._scan(part))
 
     @contextmanager
     def _commit(self, number: int, kind: str) -> Iterator[PartWriter]:
         folder = self._folder.child(f"{number:010d}-{kind}-{uuid.uuid4().hex[:12]}")
 
         def write(part: str, rows: DataFrame) -> DataFrame:
-            numbered = rows.withColumn(_REVISION, F.lit(number).cast("long"))
-            return store(numbered, f"{folder.path}/{part}").drop(_REVISION)
+            rows = self._labelled(rows).withColumn(_REVISION, F.lit(number).cast("long"))
+            if _DAY in rows.columns:
+                rows = rows.sortWithinPartitions(_DAY)
+            return store(rows, f"{folder.path}/{part}").drop(_REVISION, _DAY)
 
         yield write
         folder.mark(_COMMITTED)
 
-    def _live(self) -> list[tuple[int, Folder]]:
-        """The committed revisions from the last compaction on."""
-        live = []
+    def _live(self) -> dict[int, Folder]:
+        """The committed revisions from the last compaction on, in ascending order."""
+        live = {}
         for name in filter(None, map(_FOLDER_NAME.fullmatch, reversed(self._folder.names()))):
             folder = self._folder.child(name[0])
             if folder.has(_COMMITTED):
-                live.append((int(name[1]), folder))
+                live[int(name[1])] = folder
                 if name[2] == "full":
                     break
-        return live[::-1]
+        return dict(reversed(live.items()))
 
-    def _scan(self, part: str, folders: Sequence[Folder]) -> DataFrame:
-        if not folders:
+    def _scan(self, part: str, near: DataFrame | None = None) -> DataFrame:
+        paths = [f"{folder.path}/{part}" for folder in self._live().values()]
+        if not paths:
             raise FileNotFoundError(f"{self._folder.path} has no committed revision")
-        return self.spark.read.parquet(*(f"{folder.path}/{part}" for folder in folders))
+        rows = self._spark.read.parquet(*paths)
+        if near is None or _DAY not in rows.columns:
+            return rows
+        # At most _DAY_LABELS values.
+        days = self._labelled(near).select(_DAY).distinct().collect()
+        return rows.where(F.col(_DAY).isin([day for (day,) in days]))
+
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        return rows if self._day is None or _DAY in rows.columns else rows.select("*", self._day)

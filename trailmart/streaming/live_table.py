@@ -1,8 +1,9 @@
 """The two kinds of table that a stream can feed exactly once: appended and upserted."""
 
 from abc import ABC, abstractmethod
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from trailmart.operators.joins import having_keys
@@ -79,9 +80,9 @@ class UpsertedTable(LiveTable):
     keys: tuple[str, ...]
     compact_after = 64
 
-    @property
+    @cached_property
     def table(self) -> RevisedTable:
-        return RevisedTable(self.spark, self.table_path, self.keys)
+        return RevisedTable(self.spark, self.table_path, self.keys, self._day())
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -90,6 +91,10 @@ class UpsertedTable(LiveTable):
     def _updates(self, stream: DataFrame) -> DataFrame:
         """The stream whose batches go to `_revise`."""
 
+    def _day(self) -> Column | None:
+        """The `day_label` by which a batch finds its stored rows, if they have a fixed day."""
+        return None
+
     def _revise(self, batch: DataFrame, write: PartWriter) -> None:
         """Write one revision. By default, the batch holds the replacement rows."""
         write(ROWS, batch)
@@ -98,7 +103,7 @@ class UpsertedTable(LiveTable):
         """The batch together with the stored rows that share its `keys`."""
         if not self.table.revisions():
             return batch
-        stored = having_keys(self.table.read(), batch, keys)
+        stored = having_keys(self.table.read(near=batch), batch, keys)
         return stored.unionByName(batch, allowMissingColumns=True)
 
     def _sink(self, stream: DataFrame) -> DataStreamWriter:

@@ -1,6 +1,6 @@
 """Live sessions and page stay times."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmart.functions.aggregates import ever
@@ -13,7 +13,7 @@ from trailmart.operators.flatten import SESSION, session_events
 from trailmart.operators.groups import Groups
 from trailmart.rules import is_page_view
 from trailmart.runtime import materialize
-from trailmart.sources.revisions import ROWS, PartWriter
+from trailmart.sources.revisions import ROWS, PartWriter, day_label
 from trailmart.streaming.live_table import UpsertedTable
 
 
@@ -57,6 +57,9 @@ class LivePageStay(UpsertedTable):
         views = session_events(stream.where(is_page_view()), "delivery_id", "page_location")
         return views.select(*self._VIEW)
 
+    def _day(self) -> Column:
+        return day_label(F.col("session_id"))
+
     def _revise(self, batch: DataFrame, write: PartWriter) -> None:
         unknown = {"page_order": F.lit(None).cast("long"), "page_stay_seconds": F.lit(0.0)}
         views = materialize(self._with_stored(batch.withColumns(unknown), SESSION))

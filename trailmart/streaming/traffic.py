@@ -1,15 +1,14 @@
 """Live traffic counts by time window and by kind of visitor."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmart.functions.aggregates import ever
 from trailmart.functions.times import HOUR, utc_date
 from trailmart.operators.flatten import flatten
-from trailmart.operators.joins import having_keys
 from trailmart.rules import SiteRules
 from trailmart.runtime import materialize
-from trailmart.sources.revisions import ROWS, PartWriter
+from trailmart.sources.revisions import ROWS, PartWriter, day_label
 from trailmart.streaming.live_table import UpsertedTable
 
 
@@ -55,6 +54,9 @@ class VisitorTypeCounts(UpsertedTable):
         received_date = utc_date(F.unix_micros("received_at")).alias("received_date")
         return flatten(stream, received_date, "client_id", "event_name", "page_title")
 
+    def _day(self) -> Column:
+        return day_label(F.unix_date("received_date") * 86_400.0)
+
     def _revise(self, batch: DataFrame, write: PartWriter) -> None:
         # Aggregating before the lookup leaves even the busiest client with one row per day.
         activity = batch.groupBy("received_date", "client_id").agg(
@@ -66,8 +68,7 @@ class VisitorTypeCounts(UpsertedTable):
         )
         clients = write(self._CLIENTS, typed)
         if self.table.revisions():
-            earlier = having_keys(self.table.accumulated(self._CLIENTS), clients, self.keys)
-            clients = earlier.union(clients)
+            clients = self.table.accumulated(self._CLIENTS, near=clients).union(clients)
         counts = clients.groupBy("received_date", "visitor_type").agg(
             F.sum("event_cnt").alias("event_cnt"),
             F.count_distinct("client_id").alias("client_cnt"),
