@@ -118,6 +118,19 @@ def test_a_merge_adds_each_event_once_and_leaves_other_days_alone(spark, tmp_pat
     assert files_in(tmp_path / "shard_day=20251001") == untouched
 
 
+def test_a_merge_stopped_between_two_days_is_completed_by_the_next(spark, tmp_path, monkeypatch):
+    def move_and_stop(folder, target, move=Folder.move_to):
+        move(folder, target)
+        raise Stopped
+
+    feed = frame(spark, [event(event_date="20251001"), event(event_date="20251002")])
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(Folder, "move_to", move_and_stop)
+        merge_feed(feed, str(tmp_path))
+    assert merge_feed(feed, str(tmp_path)).count() == 1
+    assert_same_rows(read_daily_shards(spark, str(tmp_path)).drop("shard_day"), feed)
+
+
 @pytest.mark.parametrize("name", RECIPES)
 def test_upserts_in_overlapping_batches_equal_one_upsert(spark, odd_dir, tmp_path, name):
     mart = IncrementalMart(spark, name, str(tmp_path), RULES)

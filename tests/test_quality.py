@@ -56,6 +56,14 @@ def test_repaired_events_do_not_extend_a_session(spark):
     ]
 
 
+@pytest.mark.usefixtures("split_hot_keys")
+def test_simultaneous_events_start_their_session_together(spark):
+    starts = [3600 * (n % 5) for n in range(400)]
+    events = [event(at=at, name=str(n), session=ABSENT) for n, at in enumerate(starts)]
+    repaired = repair_session_ids(frame(spark, events).repartition(8, "event_name"))
+    assert rows_of(repaired.select("session_id")) == sorted((START + at,) for at in starts)
+
+
 def test_a_robots_minute_excludes_its_end(spark):
     views = [event("fast", at) for at in (0, 0, 1, 59.5)] + [event("slow", at) for at in (0, 1, 60)]
     assert rows_of(robot_clients(frame(spark, [*views, event("once")]), views_per_minute=3)) == [

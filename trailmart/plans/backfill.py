@@ -45,7 +45,7 @@ class FunnelBackfill:
         folder = Folder(self.spark, f"{self.target}/ledger")
         folder.create()
         schema = f"{SHARD_COLUMN} string, event_cnt bigint"
-        return self.spark.read.schema(schema).parquet(folder.path)
+        return self.spark.read.schema(schema).parquet(folder.path).drop("job")
 
     def report(self) -> DataFrame:
         """Events, funnel rows, sessions and unparsed steps of each finished day."""
@@ -68,4 +68,5 @@ class FunnelBackfill:
         calendar = self.spark.tvf.explode(F.lit(list(days))).toDF(SHARD_COLUMN)
         sizes = events.groupBy(SHARD_COLUMN).agg(F.count("*").alias("event_cnt"))
         entries = calendar.join(sizes, SHARD_COLUMN, "left").fillna(0)
-        entries.write.mode("append").parquet(f"{self.target}/ledger")
+        of_this_job = entries.withColumn("job", F.lit(days[0]))
+        replace_partitions({f"{self.target}/ledger": of_this_job}, "job")

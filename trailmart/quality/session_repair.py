@@ -34,10 +34,11 @@ def repair_session_ids(events: DataFrame, timeout_seconds: int = 1800) -> DataFr
 
     # The remaining events sort before the inherited ones, so only they are each other's neighbours.
     order = [F.isnotnull("session_id"), time]
+    spaced = lacking.with_sequence(order, neighbour=previous(time))
+
+    # Of several simultaneous events, only one follows a gap. It must come first again.
     continues = F.coalesce(F.try_subtract(time, "neighbour") <= timeout, F.lit(False))
-    started = lacking.with_sequence(order, neighbour=previous(time)).with_sequence(
-        order, start=last_known(F.when(~continues, time))
-    )
+    started = spaced.with_sequence([*order, continues], start=last_known(F.when(~continues, time)))
     return started.rows().select(
         "client_id",
         "event_timestamp",

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from trailmart.schema import EVENT_COLUMNS, event_schema, require_schema
 from trailmart.sources.folders import Folder
+from trailmart.sources.partitions import append_to_partitions
 
 SHARD_COLUMN = "shard_day"
 UNDATED_SHARD = "undated"
@@ -56,7 +57,7 @@ def shard_day() -> Column:
 def append_daily_shards(events: DataFrame, root: str) -> None:
     """Add events to a table with one folder per day. A busy day is written by several tasks."""
     sharded = events.withColumn(SHARD_COLUMN, shard_day()).hint("rebalance", SHARD_COLUMN)
-    sharded.write.mode("append").partitionBy(SHARD_COLUMN).parquet(root)
+    append_to_partitions(sharded, root, SHARD_COLUMN)
 
 
 def read_daily_shards(

@@ -1,4 +1,8 @@
-"""Replacing whole partitions of an ordinary partitioned Parquet table."""
+"""Replacing and extending the partitions of an ordinary partitioned Parquet table.
+
+Rows are first written to a hidden folder of their own and then renamed into place. A reader never
+meets a half-written file, and what a killed run leaves behind never reaches the table.
+"""
 
 import uuid
 from collections.abc import Iterable, Mapping
@@ -15,28 +19,48 @@ def replace_partitions(
 ) -> None:
     """Write each frame into the table at its path, replacing the partitions that occur.
 
-    Everything is first written to hidden folders and then renamed into place, so a reader never
-    meets a half-written partition and a failed run changes nothing. Unlike Spark's dynamic
-    overwrite, this deletes no data, since old partitions move to `_replaced/`, and it can empty a
-    partition: one that is named in `values`, or that occurs in only some of the outputs.
+    Unlike Spark's dynamic overwrite, this deletes no data, since old partitions move to
+    `_replaced/`, and it can empty a partition: one that is named in `values`, or that occurs in
+    only some of the outputs.
     """
-    attempt = uuid.uuid4().hex
-    staged = []
-    for path, rows in outputs.items():
-        table = Folder(rows.sparkSession, path)
-        staging = table.child(f"_staging-{attempt}")
-        rows.write.partitionBy(column).parquet(staging.path)
-        written = {name for name in staging.names() if name.startswith(f"{column}=")}
-        staged.append((table, staging, written))
-
-    replaced = {f"{column}={value}" for value in values}.union(*(names for *_, names in staged))
-    for table, staging, written in staged:
-        archive = table.child(f"{REPLACED_FOLDER}/{attempt}")
-        existing = set(table.names())
-        for name in sorted(replaced):
-            if name in existing:
+    writes = [_StagedWrite(rows, path, column) for path, rows in outputs.items()]
+    names = {f"{column}={value}" for value in values}.union(*(w.partitions for w in writes))
+    for write in writes:
+        write.replace(sorted(names))
+
+
+def append_to_partitions(rows: DataFrame, path: str, column: str) -> None:
+    """Add rows to a table. Spark's append mode would also commit a killed run's finished tasks."""
+    _StagedWrite(rows, path, column).append()
+
+
+class _StagedWrite:
+    """Rows that are written, but not yet part of their table."""
+
+    def __init__(self, rows: DataFrame, path: str, column: str) -> None:
+        self._attempt = uuid.uuid4().hex
+        self._table = Folder(rows.sparkSession, path)
+        self._staging = self._table.child(f"_staging-{self._attempt}")
+        rows.write.partitionBy(column).parquet(self._staging.path)
+        self.partitions = {name for name in self._staging.names() if name.startswith(f"{column}=")}
+
+    def replace(self, names: Iterable[str]) -> None:
+        archive = self._table.child(f"{REPLACED_FOLDER}/{self._attempt}")
+        for name in names:
+            target = self._table.child(name)
+            if target.exists():
                 archive.create()
-                table.child(name).move_to(archive.child(name))
-            if name in written:
-                staging.child(name).move_to(table.child(name))
-        staging.remove()
+                target.move_to(archive.child(name))
+            if name in self.partitions:
+                self._staging.child(name).move_to(target)
+        self._staging.remove()
+
+    def append(self) -> None:
+        for name in self.partitions:
+            staged, target = self._staging.child(name), self._table.child(name)
+            if target.exists():
+                for file in staged.names():
+                    staged.child(file).move_to(target.child(file))
+            else:
+                staged.move_to(target)
+        self._staging.remove()
