@@ -23,7 +23,7 @@ DAYS = [0, 0, 0, 0, 7, 12, 14, 24, 25, -28]
 SECONDS = [0, 0, 0.000001, 1, 59.999999, 60, 1800, 1800.000001, 3600, 3600.000001, 7300]
 NAMES = ["page_view"] * 9 + [
     *("calc/run", "calc/run", "calc/", "counsel/chat", "detail/button", "detail/button/more"),
-    *("scroll", "click", "click/cta", "Page_View", "pageXview", "/calc/run", "", None),
+    *("scroll", "click", "click/cta", "Page_View", "pageXview", "/calc/run", "app_error", "", None),
 ]
 TITLES = [
     *("홈>암>상세", "홈>암>상세", "홈 > 암 > 상세 > 보장 > 특약", "홈>\u3000치아\u00a0>상세", "홈>연금>상세"),
@@ -40,6 +40,7 @@ URLS = [
     *("https://x.example/a?utm_source=seek&b=1", "https://x.example/a/b#?utm_source=no", "/a/b/c/"),
     *("http://x.example/a//b/c/d/e/?x=1&utm_source=", "https://x.example/a!"),
     *("https:///a", "/a\nb?utm_source=a\nb", "/?xutm_source=1?utm_source=2", "app://home/a"),
+    *("/s?q=a+b", "/s?p=2&q=a%20%20b+", "/s?q=%EC%95%94", "/s?q=+"),
     *("HTTPS://X.EXAMPLE/A", "?q=1", "#top", "", None),
 ]
 REFERRERS = ["https://Seek.example:8/x", "app://ÄB?c", "://", "seek.example", "a://b://c", None]

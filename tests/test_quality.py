@@ -4,7 +4,10 @@ import pytest
 
 from tests.builders import ABSENT, START, event, frame, stamp
 from tests.comparison import assert_same_rows, rows_of
+from trailmart import page_mart, session_mart
+from trailmart.presets import SHOP_RULES as RULES
 from trailmart.quality.duplicates import dedupe
+from trailmart.quality.reconciliation import reconcile
 from trailmart.quality.robots import robot_clients
 from trailmart.quality.session_repair import repair_session_ids
 from trailmart.quality.validation import validate
@@ -71,3 +74,17 @@ def test_a_robots_minute_excludes_its_end(spark):
         ("once", 1, 1, None, False),
         ("slow", 3, 2, 30.0, False),
     ]
+
+
+def test_reconciliation_finds_missed_and_doubled_events(spark):
+    view, quote = event(), event(name="calc/run")
+    marts = {
+        "page_mart": page_mart(frame(spark, [view, view, quote]), RULES),
+        "session_mart": session_mart(frame(spark, [view]), RULES),
+    }
+    report = reconcile(frame(spark, [view, quote]), marts, RULES)
+    assert rows_of(report.where("difference != 0")) == [
+        ("page_mart", "rows", 1, 2, 1),
+        ("session_mart", "session_calc_cnt", 1, 0, -1),
+        ("session_mart", "session_event_cnt", 2, 1, -1),
+    ]

@@ -1,4 +1,4 @@
-"""URL parts. Tracked URLs are often invalid, so they are cut as text and never decoded."""
+"""URL parts. Tracked URLs are often invalid, so they are cut as text and never parsed."""
 
 import string
 
@@ -59,6 +59,13 @@ def url_parameter(url: ColumnOrName, name: str) -> Column:
     return first_capture(query, rf"(?:^|&)\Q{name}\E=([^&]*)")
 
 
+def search_term(url: ColumnOrName, parameter: str) -> Column:
+    """A query parameter as a visitor typed it, with single spaces; null if it is blank."""
+    raw = url_parameter(url, parameter)
+    decoded = F.coalesce(F.try_url_decode(raw), raw)
+    return null_if_empty(F.trim(F.regexp_replace(decoded, r"\p{IsWhite_Space}+", " ")))
+
+
 def is_home_page(page_path: ColumnOrName = "page_path") -> Column:
     return as_column(page_path).rlike(_HOME_PAGE)
 

@@ -7,7 +7,7 @@ that combines before the shuffle, so no user is too large.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmart.functions.aggregates import earliest, time_span
@@ -50,6 +50,11 @@ def user_mart(events: DataFrame, rules: SiteRules, build_date: date | None = Non
     return stamp_build_date(describe_users(summarize_users(events, rules)), build_date)
 
 
+def has_session_entry() -> Column:
+    """Whether a nested event counts for its user: it has a session id entry, even an empty one."""
+    return has_entry("event_params", INTEGER_PARAMS["session_id"])
+
+
 def summarize_users(events: DataFrame, rules: SiteRules) -> DataFrame:
     """One summary per user, session and profile. Those of separate events can simply be united."""
     flat = flatten(
@@ -61,7 +66,7 @@ def summarize_users(events: DataFrame, rules: SiteRules) -> DataFrame:
         "event_name",
         "page_title",
         "is_active_user",
-        has_entry("event_params", INTEGER_PARAMS["session_id"]).alias("in_session"),
+        has_session_entry().alias("in_session"),
         strict=rules.strict_keys,
     )
     # The profile rarely changes within a session. As part of the key, it leaves only fixed-width

@@ -34,11 +34,18 @@ def score_completion(events: DataFrame, rules: SiteRules, cutoff: datetime, path
 
 def opened_applications(events: DataFrame, rules: SiteRules) -> DataFrame:
     """Each session that opens an application: what was known by then, and how it ended."""
-    opens = rules.is_application_view() & ~rules.is_signup()
-    steps = session_events(events, "user_id", "session_number", *_CONTEXT)
+    steps = session_events(events, "user_id", "session_number", *_CONTEXT).select(
+        *SESSION,
+        *_CONTEXT,
+        "event_timestamp",
+        "session_number",
+        *(rules.counted(name).alias(name) for name in _COUNTERS),
+        is_logged_in().alias("logged_in"),
+        F.when(rules.is_application_view() & ~rules.is_signup(), funnel_step()).alias("open_step"),
+    )
     sessions = Groups.of(steps, *SESSION).with_totals(
-        opened_timestamp=first_time(opens),
-        last_signup=F.max(F.when(rules.is_signup(), F.col("event_timestamp"))),
+        opened_timestamp=first_time(F.isnotnull("open_step")),
+        last_signup=F.max(F.when(F.col("purchase_cnt"), F.col("event_timestamp"))),
     )
     minutes = seconds_between(F.min("event_timestamp"), "opened_timestamp") / 60
     return (
@@ -48,10 +55,10 @@ def opened_applications(events: DataFrame, rules: SiteRules) -> DataFrame:
         .agg(
             ever(F.col("last_signup") > F.col("opened_timestamp")).alias("completed"),
             *(latest(name).alias(name) for name in _CONTEXT),
-            *(F.log1p(F.count_if(rules.counted(name))).alias(name) for name in _COUNTERS),
-            F.min(F.when(opens, funnel_step())).alias("entry_step"),
-            ever(rules.is_quote()).alias("quoted"),
-            ever(is_logged_in()).alias("logged_in"),
+            *(F.log1p(F.count_if(name)).alias(name) for name in _COUNTERS),
+            F.min("open_step").alias("entry_step"),
+            ever("calc_cnt").alias("quoted"),
+            ever("logged_in").alias("logged_in"),
             F.log1p(F.greatest(F.max("session_number"), F.lit(0))).alias("visits"),
             F.log1p(minutes).alias("minutes_browsing"),
         )

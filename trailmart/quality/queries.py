@@ -9,10 +9,12 @@ from trailmart.functions.keys import page_key
 from trailmart.marts.event import reported_events
 from trailmart.marts.page import page_views
 from trailmart.operators.flatten import flatten
-from trailmart.presets import SHOP_RULES
+from trailmart.plans.build import MARTS
+from trailmart.presets import BUILD_DATE, SHOP_RULES
 from trailmart.quality import (
     duplicates,
     links,
+    reconciliation,
     robots,
     session_repair,
     tracking_plan,
@@ -64,6 +66,14 @@ def mart_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.audit_links(dict(zip(keyed, stored)))
 
 
+def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each mart's rows and counters next to the same totals counted from the events."""
+    events = tracked_events(spark, data_dir)
+    whole = {name: mart for name, mart in MARTS.items() if not mart.single_day}
+    built = {name: mart.build(events, SHOP_RULES, BUILD_DATE) for name, mart in whole.items()}
+    return reconciliation.reconcile(events, built, SHOP_RULES)
+
+
 def repair_session_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """A session for each event that lacks one, inherited or formed from gaps in activity."""
     return session_repair.repair_session_ids(tracked_events(spark, data_dir))

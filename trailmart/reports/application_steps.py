@@ -1,13 +1,17 @@
-"""Progress through the steps of an application, read from the funnel mart."""
+"""Progress through the steps of an application."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailmart.functions.aggregates import ever
+from trailmart.functions.text import like
 from trailmart.functions.times import seconds_between
+from trailmart.functions.titles import funnel_step, funnel_step_detail
+from trailmart.operators.flatten import SESSION, on_product_pages, session_events
 from trailmart.operators.groups import Groups
 from trailmart.operators.measures import following, previous
 from trailmart.operators.quantiles import quantile, with_ranks
-from trailmart.rules import is_page_view
+from trailmart.rules import SiteRules, is_page_view
 from trailmart.runtime import materialize
 
 _STEP = ("step", "step_detail")
@@ -84,3 +88,40 @@ def funnel_step_moves(funnel_mart: DataFrame) -> DataFrame:
             quantile("seconds", 0.9).alias("p90_seconds"),
         )
     )
+
+
+def application_error_impact(
+    events: DataFrame, rules: SiteRules, error_event: str = "%error"
+) -> DataFrame:
+    """Per step, how often attempts that meet an error there are completed, against the others.
+
+    An attempt is a session's application for one product. `signups_at_stake` is what the attempts
+    with an error would gain at the others' rate, which shows the steps to repair first.
+    """
+    attempt = (*SESSION, "insurance_name")
+    step = {"funnel_step": funnel_step(), "funnel_step_detail": funnel_step_detail()}
+    visits = (
+        on_product_pages(session_events(events))
+        .where(rules.on_application_page())
+        .withColumns(step)
+        .groupBy(*attempt, *step)
+        .agg(
+            F.min("event_timestamp").alias("reached"),
+            F.max(F.when(rules.is_signup(), F.col("event_timestamp"))).alias("signed"),
+            ever(like("event_name", error_event)).alias("failed"),
+        )
+    )
+    attempts = Groups.of(materialize(visits), *attempt).with_totals(signed=F.max("signed"))
+    failed, completed = F.col("failed"), F.expr("if(signed >= reached, 1, 0)")
+    with_error, without_error = F.avg(F.when(failed, completed)), F.avg(F.when(~failed, completed))
+    return (
+        attempts.rows()
+        .groupBy(*step)
+        .agg(
+            F.count("*").alias("attempt_cnt"),
+            F.count_if(failed).alias("error_attempt_cnt"),
+            with_error.alias("rate_with_error"),
+            without_error.alias("rate_without_error"),
+            (F.count_if(failed) * (without_error - with_error)).alias("signups_at_stake"),
+        )
+    )

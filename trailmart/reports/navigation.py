@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trailmart.functions.keys import page_key
 from trailmart.functions.text import ColumnOrName
 from trailmart.functions.times import seconds_between
-from trailmart.functions.urls import strip_url_query
+from trailmart.functions.urls import search_term, strip_url_query
 from trailmart.marts.page import PATH_ORDER
 from trailmart.operators.flatten import SESSION, flatten, path_views, session_events
 from trailmart.operators.groups import Groups, with_share
@@ -67,6 +67,28 @@ def page_transitions(events: DataFrame) -> DataFrame:
     return with_share(pairs, ["from_path"], "move_cnt", "move_share")
 
 
+def site_search_terms(events: DataFrame, parameter: str = "q") -> DataFrame:
+    """What visitors search for, and how often they then search again or leave.
+
+    Consecutive views with the same term are one search. It succeeds if another page follows.
+    """
+    views = views_by_session(events, search_term("page_location", parameter).alias("search_term"))
+    ordered = views.with_sequence(PATH_ORDER, after=following(F.struct("search_term")))
+    refined, exits = F.count("after.search_term"), F.count_if(F.isnull("after"))
+    return (
+        ordered.rows()
+        .where("search_term IS NOT NULL AND NOT after.search_term <=> search_term")
+        .groupBy("search_term")
+        .agg(
+            F.count("*").alias("search_cnt"),
+            F.count_distinct(*SESSION).alias("session_cnt"),
+            refined.alias("refined_cnt"),
+            exits.alias("exit_cnt"),
+            (1 - (refined + exits) / F.count("*")).alias("success_rate"),
+        )
+    )
+
+
 def top_journeys(session_mart: DataFrame, per_day: int = 10) -> DataFrame:
     """Each day's most common combinations of landing, second and last page."""
     journey = ("landing_page_path", "second_page_path", "last_page_path")

@@ -107,6 +107,11 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return navigation.page_transitions(tracked_events(spark, data_dir))
 
 
+def site_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What visitors search the site for, and how often they then search again or leave."""
+    return navigation.site_search_terms(tracked_events(spark, data_dir))
+
+
 def top_journeys(spark: SparkSession, data_dir: str, per_day: int = 10) -> DataFrame:
     """Each day's most common combinations of landing, second and last page."""
     sessions = session_mart(tracked_events(spark, data_dir), SHOP_RULES)
@@ -152,6 +157,11 @@ def funnel_step_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return application_steps.funnel_step_moves(funnel)
 
 
+def application_error_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The application steps whose errors go with the most lost sign-ups."""
+    return application_steps.application_error_impact(tracked_events(spark, data_dir), SHOP_RULES)
+
+
 def funnel_ordered_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clients that view a product, then quote, apply and sign up within 14 days."""
     return signups.funnel_ordered_progress(tracked_events(spark, data_dir), SHOP_RULES)
