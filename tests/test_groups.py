@@ -89,18 +89,9 @@ def test_only_keys_above_an_average_partition_are_hot(spark):
     assert [row.k for row in rows.where(hot.contains()).distinct().collect()] == [None]
 
 
-@pytest.fixture
-def uncoalesced(spark):
-    """Keep shuffle partitions apart although they are tiny, as they would be at scale."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
-@pytest.mark.usefixtures("uncoalesced")
-def test_a_flood_of_identical_rows_is_numbered_by_many_tasks(spark):
-    copies = spark.range(400_000, numPartitions=8).selectExpr("'k' AS key", "0 AS time")
+def test_a_flood_of_identical_rows_is_numbered_evenly_by_all_tasks(spark):
+    copies = spark.range(400_000, numPartitions=1).selectExpr("'k' AS key", "0 AS time")
     numbered = Groups.of(copies, "key").with_sequence(["time"], n=position()).rows()
     result = numbered.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
     assert sorted(result["n"]) == list(range(1, 400_001))
-    assert result["task"].value_counts().max() <= len(result) / 2
+    assert result["task"].value_counts().max() <= len(result) / 6

@@ -28,7 +28,7 @@ def frequent_page_sequences(
     views = grouped.ordinary
     if grouped.hot is not None:
         frequent = _frequent_paths(grouped.rows(), min_support, min_sessions)
-        relevant = grouped.hot.join(frequent, "page_path", "left_semi")
+        relevant = grouped.hot.rows.join(frequent, "page_path", "left_semi")
         views = views.unionByName(essential_views(relevant, max_length))
 
     view = F.struct(*PATH_ORDER, F.array("page_path").alias("item"))

@@ -5,7 +5,7 @@ always have giant groups: events without a client, an app's shared fallback id,
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ class Groups:
 
     keys: tuple[str, ...]
     ordinary: DataFrame
-    hot: DataFrame | None = None
+    hot: "HotGroups | None" = None
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: str, sized_by: DataFrame | None = None) -> "Groups":
@@ -46,27 +46,23 @@ class Groups:
             return cls(keys, rows)
         flagged = computed_once(rows.withColumn("_hot", hot_keys.contains()), "_hot")
         ordinary, hot = (flagged.where(side).drop("_hot") for side in ("NOT _hot", "_hot"))
-        return cls(keys, ordinary, materialize(hot))
+        pieces = min(shuffle_partitions(rows.sparkSession), 4 * sum(hot_keys.parts.values()))
+        return cls(keys, ordinary, HotGroups(keys, hot, pieces))
 
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""
-        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
+        return self.ordinary.unionByName(self.hot.rows) if self.hot else self.ordinary
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Groups":
         """Apply a step that never mixes groups: a filter, a projection or an aggregation by key."""
-        return self._each(step(self.ordinary), step)
+        return Groups(self.keys, step(self.ordinary), self.hot and self.hot.transform(step))
 
     def with_totals(self, **aggregates: Column) -> "Groups":
         """Put aggregates of the whole group on each of its rows, as new or replaced columns."""
-
-        def spread_totals(rows: DataFrame) -> DataFrame:
-            totals = materialize(rows.groupBy(*self.keys).agg(*_aliased(aggregates)))
-            # One row per hot key, of which there are fewer than shuffle partitions.
-            return join_null_safe(rows.drop(*aggregates), F.broadcast(totals), self.keys)
-
         group = Window.partitionBy(*self.keys)
         columns = {name: aggregate.over(group) for name, aggregate in aggregates.items()}
-        return self._each(self.ordinary.withColumns(columns), spread_totals)
+        hot = self.hot and self.hot.with_totals(aggregates)
+        return Groups(self.keys, self.ordinary.withColumns(columns), hot)
 
     def with_sequence(self, order: Sequence[ColumnOrName], **measures: Measure) -> "Groups":
         """Add measures that depend on the rows' `order`, which is ascending with nulls first.
@@ -75,13 +71,68 @@ class Groups:
         """
         group = Window.partitionBy(*self.keys).orderBy(*order)
         columns = {name: measure.value(group, F.lit(None)) for name, measure in measures.items()}
-        return self._each(
-            self.ordinary.withColumns(columns),
-            lambda rows: _measure_in_pieces(rows, self.keys, order, measures),
+        hot = self.hot and self.hot.with_sequence(order, measures)
+        return Groups(self.keys, self.ordinary.withColumns(columns), hot)
+
+
+@dataclass(frozen=True)
+class HotGroups:
+    """The operations of `Groups` for a few oversized keys, without gathering any key's rows.
+
+    Attributes:
+        pieces: the number of tasks to spread the rows over.
+        is_stored: whether `rows` streams from a table, and so is cheap to read again in one order.
+    """
+
+    keys: tuple[str, ...]
+    rows: DataFrame
+    pieces: int
+    is_stored: bool = False
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "HotGroups":
+        return replace(self, rows=step(self.rows), is_stored=False)
+
+    def with_totals(self, aggregates: Mapping[str, Column]) -> "HotGroups":
+        rows = self._stored()
+        totals = materialize(rows.groupBy(*self.keys).agg(*_aliased(aggregates)))
+        # One row per hot key, of which there are fewer than shuffle partitions.
+        joined = join_null_safe(rows.drop(*aggregates), F.broadcast(totals), self.keys)
+        return replace(self, rows=joined, is_stored=True)
+
+    def with_sequence(
+        self, order: Sequence[ColumnOrName], measures: Mapping[str, Measure]
+    ) -> "HotGroups":
+        """Cut the sorted rows into pieces, and give each piece what it needs from the others."""
+        rows = self._cut(order)
+        piece = [*self.keys, _PIECE]
+        carried = {f"_carried_{name}": measure for name, measure in measures.items()}
+
+        sort_key = F.struct(*order)
+        digests = rows.groupBy(piece).agg(
+            *_aliased({name: measure.digest(sort_key) for name, measure in carried.items()})
         )
+        across = Window.partitionBy(*self.keys).orderBy(_PIECE)
+        carries = digests.withColumns(
+            {name: measure.carry(F.col(name), across) for name, measure in carried.items()}
+        )
+
+        # Pieces are ranges of the sorted rows, so this is at most one row per piece and hot key.
+        stitched = join_null_safe(rows, F.broadcast(carries), piece)
+        within = Window.partitionBy(piece).orderBy(*order)
+        values = {name: m.value(within, F.col(f"_carried_{name}")) for name, m in measures.items()}
+        # Left to itself, adaptive execution would reunite pieces that compress well.
+        measured = stitched.repartitionById(self.pieces, _PIECE).withColumns(values)
+        return replace(self, rows=measured.drop(_PIECE, *carried), is_stored=False)
 
-    def _each(self, ordinary: DataFrame, hot_step: Callable[[DataFrame], DataFrame]) -> "Groups":
-        return Groups(self.keys, ordinary, None if self.hot is None else hot_step(self.hot))
+    def _cut(self, order: Sequence[ColumnOrName]) -> DataFrame:
+        # A row's place in the stored table breaks ties, which cuts even a flood of identical rows
+        # and is the same when a task is retried. Storing the pieces pins their sampled bounds.
+        ranges = self._stored().withColumn(_PIECE, F.monotonically_increasing_id())
+        ranges = ranges.repartitionByRange(self.pieces, *self.keys, *order, _PIECE)
+        return materialize(ranges.withColumn(_PIECE, F.spark_partition_id()))
+
+    def _stored(self) -> DataFrame:
+        return self.rows if self.is_stored else materialize(self.rows)
 
 
 def with_share(report: DataFrame, keys: Sequence[str], amount: str, name: str) -> DataFrame:
@@ -90,43 +141,5 @@ def with_share(report: DataFrame, keys: Sequence[str], amount: str, name: str) -
     return totals.rows().withColumn(name, F.try_divide(amount, name))
 
 
-def _measure_in_pieces(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[ColumnOrName],
-    measures: Mapping[str, Measure],
-) -> DataFrame:
-    pieces = _cut_into_pieces(rows, keys, order)
-    carried = {f"_carried_{name}": measure for name, measure in measures.items()}
-
-    sort_key = F.struct(*order)
-    digests = pieces.groupBy(*keys, _PIECE).agg(
-        *_aliased({name: measure.digest(sort_key) for name, measure in carried.items()})
-    )
-    across = Window.partitionBy(*keys).orderBy(_PIECE)
-    carries = digests.withColumns(
-        {name: measure.carry(F.col(name), across) for name, measure in carried.items()}
-    )
-
-    # Pieces are ranges of the sorted rows, so there is at most one per partition plus one per key.
-    stitched = join_null_safe(pieces, F.broadcast(carries), [*keys, _PIECE])
-    within = Window.partitionBy(*keys, _PIECE).orderBy(*order)
-    values = {
-        name: measure.value(within, F.col(f"_carried_{name}")) for name, measure in measures.items()
-    }
-    return stitched.withColumns(values).drop(_PIECE, *carried)
-
-
-def _cut_into_pieces(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
-) -> DataFrame:
-    # The input partition breaks ties, which cuts even a flood of identical rows, and unlike a
-    # random number it is the same when a task is retried. Storing the pieces pins their bounds.
-    ranges = rows.withColumn(_PIECE, F.spark_partition_id()).repartitionByRange(
-        shuffle_partitions(rows.sparkSession), *keys, *order, _PIECE
-    )
-    return materialize(ranges.withColumn(_PIECE, F.spark_partition_id()))
-
-
 def _aliased(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
