@@ -65,7 +65,7 @@ BROKEN_LINES = [
 ]
 SHARDS = [
     *("events_20250826", "events_20250827", "events_20250830", "events_intraday_20250830"),
-    *("events_intraday_20250831", "events 2025+08%31=x"),
+    *("events_intraday_20250831", "events 2025+08%31=x", ""),
 ]
 
 

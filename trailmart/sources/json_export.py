@@ -18,6 +18,7 @@ TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 # In order of preference: a day's final shard supersedes its provisional one.
 _SHARD_PREFIXES = ("events_", "events_intraday_")
+_PARTITION_PREFIX = "^shard_name=(__HIVE_DEFAULT_PARTITION__)?"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -78,7 +79,9 @@ def read_load_outcome(spark: SparkSession, events_path: str, quarantine_path: st
     """Every stored line with its status; the event columns are null unless it was loaded."""
     events = spark.read.schema(LOADED_SCHEMA).parquet(events_path)
     rejected = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
-    return events.withColumn("status", F.lit(LOADED)).unionByName(rejected, True)
+    lines = events.withColumn("status", F.lit(LOADED)).unionByName(rejected, True)
+    # An empty partition value is read back as null.
+    return lines.fillna({"shard_name": ""})
 
 
 def write_shard_files(lines: DataFrame, root: str) -> None:
@@ -93,7 +96,7 @@ def as_shard_lines(text: DataFrame) -> DataFrame:
     """Turn a text source into `json_line` and, from the folder of each file, `shard_name`."""
     folder = F.regexp_extract("_metadata.file_path", r"([^/]*)/[^/]*\z", 1)
     # The path is a URI, and the name within it was escaped once more when the folder was written.
-    name = F.regexp_replace(_unescaped(_unescaped(folder)), "^shard_name=", "")
+    name = F.regexp_replace(_unescaped(_unescaped(folder)), _PARTITION_PREFIX, "")
     return text.select(name.alias("shard_name"), F.col("value").alias("json_line"))
 
 
