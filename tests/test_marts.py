@@ -170,6 +170,13 @@ def test_a_mart_is_one_scan_and_at_most_one_shuffle(spark, sample_dir, capsys, m
     assert "Python" not in plan
 
 
+def test_the_user_mart_is_two_scans_without_a_window(spark, sample_dir, capsys):
+    user_mart(tracked_events(spark, sample_dir), RULES).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 2
+    assert "Window" not in plan and "Python" not in plan
+
+
 def test_the_page_mart_prunes_and_filters_in_the_scan(spark, sample_dir, capsys):
     page_mart(tracked_events(spark, sample_dir), RULES).explain("formatted")
     plan = capsys.readouterr().out

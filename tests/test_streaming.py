@@ -79,7 +79,7 @@ def test_a_late_view_revises_its_neighbours(feed, monkeypatch):
 def test_a_late_event_reopens_old_windows(feed):
     deliver = feed(HourlyConversions, "event_cnt")
     assert deliver(event(at=0), event(at=10**6), event(at=None)) == [(1,)] * 8
-    assert deliver(event(at=900)) == [(1,)] * 6 + [(2,)] * 3
+    assert deliver(event(at=900), event(event_timestamp=2**63 - 1)) == [(1,)] * 6 + [(2,)] * 3
 
 
 def test_quotes_and_signups_pair_up_in_either_order(feed):

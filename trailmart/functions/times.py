@@ -13,6 +13,8 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+END_OF_TIME = 2**63 - 1
+
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 # The first and last epoch second of the years 1 to 9999.

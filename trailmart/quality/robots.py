@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailmart.functions.times import MINUTE, seconds_between
+from trailmart.functions.times import END_OF_TIME, MINUTE, seconds_between
 from trailmart.operators.flatten import client_events
 from trailmart.operators.groups import Groups
 from trailmart.operators.measures import last_known, running_sum
@@ -43,7 +43,6 @@ def robot_clients(events: DataFrame, views_per_minute: int = 30) -> DataFrame:
 def _minute_edges(views: DataFrame) -> DataFrame:
     """+1 when a view happens and -1 a minute later, so a running sum is a sliding count."""
     time = F.col("event_timestamp")
-    end_of_time = F.lit(2**63 - 1)
-    expiry = F.coalesce(F.try_add(time, F.lit(MINUTE)), end_of_time)
+    expiry = F.coalesce(F.try_add(time, F.lit(MINUTE)), F.lit(END_OF_TIME))
     edges = F.stack(F.lit(2), time, F.lit(1), expiry, F.lit(-1)).alias("at", "change")
     return views.distinct().select("client_id", edges)

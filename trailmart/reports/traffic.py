@@ -134,7 +134,7 @@ def concurrent_sessions(events: DataFrame) -> DataFrame:
     )
     inherited = F.sum("net").over(Window.orderBy("hour")) - F.col("net")
     return hours.select(
-        F.timestamp_micros(F.col("hour") * HOUR).alias("hour_start"),
+        F.timestamp_micros(F.try_multiply("hour", F.lit(HOUR))).alias("hour_start"),
         "started_cnt",
         (inherited - F.col("peak.drop")).alias("peak_open_cnt"),
         F.col("peak.at").alias("peak_timestamp"),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmart.functions.aggregates import ever
-from trailmart.functions.times import HOUR, utc_date
+from trailmart.functions.times import END_OF_TIME, HOUR, utc_date
 from trailmart.operators.flatten import flatten
 from trailmart.rules import SiteRules
 from trailmart.runtime import materialize
@@ -21,10 +21,13 @@ class HourlyConversions(UpsertedTable):
         flat = flatten(
             stream, "received_at", "event_timestamp", "platform", "event_name", "page_title"
         )
+        # A window beyond the range of timestamps would fail its batch again at every restart.
+        limit = END_OF_TIME - 2 * HOUR
+        timed = flat.where(F.col("event_timestamp").between(-limit, limit))
         windows = F.window(F.timestamp_micros("event_timestamp"), "1 hour", "15 minutes")
         counters = ("event_cnt", "pageview_cnt", "calc_cnt", "counsel_cnt", "purchase_cnt")
         is_late = F.unix_micros("received_at") - HOUR > F.col("event_timestamp")
-        counts = flat.groupBy(windows, "platform").agg(
+        counts = timed.groupBy(windows, "platform").agg(
             *self.rules.counters(*counters), F.count_if(is_late).alias("late_cnt")
         )
         start = F.col("window.start").alias("window_start")
