@@ -69,11 +69,12 @@ def page_importance(events: DataFrame, damping: float = 0.85, error: float = 0.0
 def click_depth(events: DataFrame) -> DataFrame:
     """The fewest observed clicks from a home page to each page, and a page that leads there.
 
-    A breadth-first search that takes several levels per job and drops the pages it has settled.
+    A breadth-first search that takes several levels per job. Each job drops the links into the
+    pages that it has settled, so the long tail of deep pages is searched in a small graph.
     """
-    links = Links(page_links(events).withColumn("origin", F.col("node")))
+    graph = materialize(page_links(events)).withColumn("origin", F.col("node"))
     is_self = F.col("moves") == 0
-    pages = links.rows.where(is_self).select("node")
+    pages = graph.where(is_self).select("node")
     start = F.struct(F.lit(0).alias("click_depth"), F.lit(None).cast("string").alias("via_path"))
     onward = F.struct(
         (F.col("route.click_depth") + 1).alias("click_depth"), F.col("origin").alias("via_path")
@@ -81,13 +82,15 @@ def click_depth(events: DataFrame) -> DataFrame:
     best_route = F.min(F.when(is_self, F.col("route")).otherwise(onward)).alias("route")
 
     settled = frontier = pages.where(is_home_page("node")).withColumn("route", start)
+    remaining = graph.where(~is_home_page("target"))
     for depth in count(STEPS_PER_JOB, STEPS_PER_JOB):
-        reached = links.walk(frontier, STEPS_PER_JOB, best_route)
-        reached = materialize(reached.join(settled, "node", "left_anti"))
+        links = Links(remaining)
+        reached = materialize(links.walk(frontier, STEPS_PER_JOB, best_route))
         settled = settled.union(reached)
         frontier = reached.where(F.col("route.click_depth") == depth)
         if frontier.isEmpty():
             break
+        remaining = links.rows.join(reached.selectExpr("node AS target"), "target", "left_anti")
     return pages.join(settled, "node", "left").select(F.col("node").alias("page_path"), "route.*")
 
 

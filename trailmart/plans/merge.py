@@ -17,7 +17,7 @@ def fingerprint() -> Column:
 
 def unseen_events(feed: DataFrame, seen: DataFrame) -> DataFrame:
     """One copy of each feed event whose fingerprint is not in `seen`, with that fingerprint."""
-    distinct = feed.select(*EVENT_COLUMNS).distinct().select("*", fingerprint())
+    distinct = feed.select(*EVENT_COLUMNS, fingerprint()).dropDuplicates([FINGERPRINT])
     return distinct.join(seen.distinct(), FINGERPRINT, "left_anti")
 
 

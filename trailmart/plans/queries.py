@@ -11,7 +11,7 @@ from trailmart.plans.backfill import FunnelBackfill
 from trailmart.plans.changes import user_changes
 from trailmart.plans.incremental import IncrementalMart
 from trailmart.presets import BUILD_DATE, FIRST_DAY, LAST_DAY, REFRESH_DATE, SALE_DAY, SHOP_RULES
-from trailmart.runtime import materialize, run_together, scratch_path
+from trailmart.runtime import materialize_together, run_together, scratch_path
 from trailmart.sources.dataset import event_feed, events_path, tracked_events
 from trailmart.sources.events import append_daily_shards, read_daily_shards
 
@@ -92,8 +92,8 @@ def user_mart_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user mart rows that the feed adds or changes, with the change in each total."""
     events = tracked_events(spark, data_dir)
     unseen = merge.unseen_events(event_feed(spark, data_dir), events.select(merge.fingerprint()))
-    before = materialize(user.summarize_users(events, SHOP_RULES))
-    added = materialize(user.summarize_users(unseen, SHOP_RULES))
+    summaries = (user.summarize_users(rows, SHOP_RULES) for rows in (events, unseen))
+    before, added = materialize_together(*summaries)
     return user_changes(user.describe_users(before), user.describe_users(before.union(added)))
 
 

@@ -1,7 +1,5 @@
 """Named queries that check, clean and audit the events of a data folder."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from trailmart import marts
@@ -21,7 +19,7 @@ from trailmart.quality import (
     validation,
     volume,
 )
-from trailmart.runtime import materialize, run_together, scratch_path, store
+from trailmart.runtime import materialize_together, scratch_path, store
 from trailmart.sources.dataset import attribute_plan, tracked_events
 
 
@@ -62,8 +60,7 @@ def mart_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "user_mart": marts.user_mart(events, SHOP_RULES).select("user_key"),
         "funnel_a_mart": marts.funnel_mart(events, SHOP_RULES).select("user_key", "page_key"),
     }
-    stored = run_together(spark, [partial(materialize, keys) for keys in keyed.values()])
-    return links.audit_links(dict(zip(keyed, stored)))
+    return links.audit_links(dict(zip(keyed, materialize_together(*keyed.values()))))
 
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,6 +57,8 @@ def multi_touch_attribution(
     ).with_sequence(
         order, opened_before=last_known(F.when(is_session, F.col("opened")), include_row=False)
     )
+    # A session is the first touch of all windows that opened since the session before it. A
+    # conversion closes its own window, but still counts as one of that window's touches.
     covering = F.col("still_open") + closing
     return (
         swept.rows()

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import cache
+from functools import cache, partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +63,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return store(rows, scratch_path(rows.sparkSession, "stage"))
 
 
+def materialize_together(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize independent frames at the same time."""
+    return run_together(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as a new Parquet table and return the stored rows."""
     rows.write.parquet(path)
