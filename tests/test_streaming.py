@@ -130,6 +130,30 @@ def test_ingest_keeps_each_line_once_in_either_table(spark, tmp_path):
     assert deliver("b", '{"event_timestamp":2}') == [*first, ("b", "loaded", 2, None)]
 
 
+def test_a_running_table_follows_its_inbox_with_state_in_rocksdb(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    )
+    (tmp_path / "inbox").mkdir()
+    table = LiveSessions(session, str(tmp_path / "job"), RULES)
+    stream = parquet_stream(session, str(tmp_path / "inbox"), FEED_SCHEMA, 10)
+    query = table.start(stream, state_partitions=2, processingTime="100 milliseconds")
+    try:
+        for count in (1, 2):
+            pq.write_table(arrow_table(deliveries([event()]), FEED_SCHEMA), tmp_path / "upload")
+            (tmp_path / "upload").rename(tmp_path / "inbox" / f"{count}.parquet")
+            # The first call may return for a trigger that looked just before the file landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert table.read().first().event_cnt == count
+    finally:
+        query.stop()
+    assert len(list(tmp_path.glob("job/checkpoint/state/0/[0-9]"))) == 2
+    assert session.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_a_replay_delivers_everything_in_several_batches(spark, tmp_path):
     sizes = []
     stream = replay_table(spark.range(10, numPartitions=1), str(tmp_path / "inbox"))

@@ -1,14 +1,12 @@
 """Setting faulty events aside before a mart build."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmart.functions.bags import has_repeated_key
 from trailmart.functions.text import null_if_empty
 from trailmart.operators.flatten import attribute
-from trailmart.runtime import run_together, store
+from trailmart.runtime import store
 from trailmart.schema import EVENT_SCHEMA, require_schema
 from trailmart.sources.events import is_dated
 
@@ -40,11 +38,9 @@ def validate(
         raise ValueError("an event repeats a bag key")
     checked = events.withColumn("faults", event_faults())
     is_valid = F.array_size("faults") == 0
-    writes = (
-        partial(store, checked.where(is_valid).drop("faults"), valid_path),
-        partial(store, checked.where(~is_valid), quarantine_path),
-    )
-    valid, quarantined = run_together(events.sparkSession, writes)
+    # Not at the same time: both plans share lambda expressions, which are not thread-safe.
+    valid = store(checked.where(is_valid).drop("faults"), valid_path)
+    quarantined = store(checked.where(~is_valid), quarantine_path)
     return (
         valid.unionByName(quarantined, allowMissingColumns=True)
         .groupBy("event_date")

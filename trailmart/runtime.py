@@ -75,7 +75,10 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> list:
-    """Submit independent jobs at once, so that one's last tasks do not idle the cluster."""
+    """Submit independent jobs at once, so that one's last tasks do not idle the cluster.
+
+    The jobs must not share a plan with lambda functions, which Spark cannot optimize concurrently.
+    """
     with ThreadPoolExecutor() as pool:
         running = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
