@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 TABLES = ("tracked_events", "event_feed", "shard_lines", "metric_patterns", "attribute_plan")
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+def run_sql(sql: str, data_dir: str, tables: tuple[str, ...] = TABLES) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:
-        for name in TABLES:
+        for name in tables:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             database.read_parquet(str(files)).create_view(name)

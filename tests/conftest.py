@@ -6,6 +6,7 @@ import pytest
 from tests import odd_data
 from tests.builders import write_data_folder
 from trailmart import start_session
+from trailmart.operators.joins import BROADCAST_BYTES_SETTING
 from trailmart.operators.skew import HOT_KEY_ROWS_SETTING
 
 
@@ -64,3 +65,14 @@ def split_hot_keys(spark):
     spark.conf.set(HOT_KEY_ROWS_SETTING, "1")
     yield
     spark.conf.unset(HOT_KEY_ROWS_SETTING)
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """Join as if every side were too large to broadcast."""
+    settings = BROADCAST_BYTES_SETTING, "spark.sql.autoBroadcastJoinThreshold"
+    for setting in settings:
+        spark.conf.set(setting, "-1")
+    yield
+    for setting in settings:
+        spark.conf.unset(setting)

@@ -1,9 +1,13 @@
-"""Joins in which a null key is a key like any other, as it is in a GROUP BY."""
+"""Joins that treat a null key like any other, and broadcasts behind a check of their size."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+
+BROADCAST_BYTES_SETTING = "spark.trailmart.broadcastMaxBytes"
+DEFAULT_BROADCAST_BYTES = 64 << 20
 
 
 def join_null_safe(
@@ -18,3 +22,27 @@ def join_null_safe(
 def having_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `others`."""
     return join_null_safe(rows, others.select(*keys).distinct(), keys, "left_semi")
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure `rows`, and mark them for broadcast if they fit `spark.trailmart.broadcastMaxBytes`.
+
+    Adaptive execution finds a small side only after it has shuffled the large one; this spares that
+    shuffle. Larger rows are left to a shuffled join, whose skewed keys adaptive execution splits.
+    Measuring runs a job, so `rows` should be materialized.
+    """
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    size = rows.agg(F.sum(_bytes_in_memory(F.struct("*"), rows.schema))).first()[0] or 0
+    return F.broadcast(rows) if size <= limit else rows
+
+
+def _bytes_in_memory(value: Column, kind: DataType) -> Column:
+    slot = F.lit(8).cast("long")
+    if isinstance(kind, StructType):
+        fields = (_bytes_in_memory(value[field.name], field.dataType) for field in kind)
+        return sum(fields, 2 * slot)
+    if isinstance(kind, ArrayType | MapType):
+        value, kind = value.cast("string"), StringType()
+    if isinstance(kind, StringType | BinaryType):
+        return slot + F.coalesce(F.octet_length(value), F.lit(0))
+    return slot

@@ -15,6 +15,10 @@ class Folder:
     def child(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The absolute address, with its scheme, for readers other than Hadoop."""
+        return self._system.makeQualified(self._location).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
