@@ -45,3 +45,11 @@ def test_an_oversized_session_supports_patterns_up_to_its_last_view(spark):
     found = rows_of(frequent_page_sequences(events, min_sessions=2, max_length=3))
     shared = patterns_in(endless, (2, 3)) & patterns_in(short, (2, 3))
     assert {(tuple(pattern), *rest) for pattern, *rest in found} == {(p, 2, 1.0) for p in shared}
+
+
+@pytest.mark.usefixtures("split_hot_keys")
+def test_an_oversized_session_without_a_frequent_path_still_counts(spark):
+    people = [row for client in "abc" for row in visit(client, ["/a", "/b"])]
+    events = frame(spark, people + visit("robot", ["/rare"] * 100))
+    assert rows_of(frequent_page_sequences(events)) == [(["/a", "/b"], 3, 0.75)]
+    assert frequent_page_sequences(events, min_support=0.8).isEmpty()

@@ -25,9 +25,11 @@ def frequent_page_sequences(
     that supports exactly the same frequent patterns.
     """
     grouped = views_by_session(events, "page_path")
-    views = grouped.ordinary
+    views, listed = grouped.ordinary, None
     if grouped.hot is not None:
-        frequent = _frequent_paths(grouped.rows(), min_support, min_sessions)
+        visits = materialize(grouped.rows().select(*SESSION, "page_path").distinct())
+        listed = visits.select(*SESSION).distinct().count()
+        frequent = _frequent_paths(visits, _needed_count(listed, min_support, min_sessions))
         relevant = grouped.hot.rows.join(frequent, "page_path", "left_semi")
         views = views.unionByName(essential_views(relevant, max_length))
 
@@ -35,9 +37,11 @@ def frequent_page_sequences(
     in_order = F.sort_array(F.collect_list(view))
     lists = views.groupBy(*SESSION).agg(in_order["item"].alias("sequence"))
     sessions = materialize(lists.select("sequence"))
-    size = sessions.count()
+    mined = sessions.count()
+    # An oversized session without a frequent path is condensed to nothing, but still counts.
+    size = listed or mined
     needed = _needed_count(size, min_support, min_sessions)
-    miner = PrefixSpan(minSupport=_as_support(needed, size), maxPatternLength=max_length)
+    miner = PrefixSpan(minSupport=_as_support(needed, mined), maxPatternLength=max_length)
     patterns = miner.findFrequentSequentialPatterns(sessions)
     return patterns.where((F.array_size("sequence") >= 2) & (F.col("freq") >= needed)).select(
         F.flatten("sequence").alias("pattern"),
@@ -82,9 +86,7 @@ def plan_option_itemsets(
     )
 
 
-def _frequent_paths(views: DataFrame, min_support: float, min_sessions: int) -> DataFrame:
-    visits = materialize(views.select(*SESSION, "page_path").distinct())
-    needed = _needed_count(visits.select(*SESSION).distinct().count(), min_support, min_sessions)
+def _frequent_paths(visits: DataFrame, needed: int) -> DataFrame:
     return materialize(visits.groupBy("page_path").count().where(F.col("count") >= needed))
 
 
