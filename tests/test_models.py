@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import APPLY, DETAIL, SIGNED, event, frame, write_data_folder
+from tests.builders import ABSENT, APPLY, DETAIL, SIGNED, event, frame, write_data_folder
 from tests.comparison import rows_of, run_sql
 from trailmart.catalog import sql_definition
 from trailmart.functions.times import micros
@@ -178,9 +178,18 @@ def test_unusual_sessions_put_planted_abuse_on_top(spark, sample_dir):
     assert "views" in top["scraper"] and "quotes" in top["harvester"] and "broken" in top
 
 
+def test_untimed_events_and_pseudo_sessions_are_incomplete(spark):
+    page = {"title": DETAIL, "url": "/"}
+    events = [event("a", 0, **page), event("a", None, **page), event("b", None, **page)]
+    events += [event("c", at, session=ABSENT, **page) for at in (0, 120)]
+    traits = outliers.session_traits(frame(spark, events), RULES)
+    found = traits.select("client_id", "incomplete_events", "minutes")
+    assert rows_of(found) == [("a", 1, 0), ("b", 1, 0), ("c", 2, 2)]
+
+
 def test_every_odd_session_gets_a_score_and_a_cluster(spark, odd_dir):
     scored = queries.unusual_sessions(spark, odd_dir).where("anomaly_score >= 0")
-    sessions = exact(odd_dir, "session_events", "DISTINCT client_id, session_id", "")
+    sessions = exact(odd_dir, "flat_events", "DISTINCT client_id, session_id", "")
     assert rows_of(scored.select("client_id", "session_id")) == sessions
 
     clustered = queries.journey_clusters(spark, odd_dir).where("similarity BETWEEN 0 AND 1.000001")
@@ -207,3 +216,13 @@ def test_journey_clusters_separate_planted_journeys_by_content_and_order(spark,
         (journey,) = members[members["is_representative"]]["representative_journey"]
         assert list(journey[:-1]) == [page.format("*") for page in kinds[kind]]
         assert set(members["cluster_size"]) == {len(members)}
+
+
+def test_a_cluster_of_long_sessions_has_exactly_one_representative(spark, tmp_path):
+    events = [event(client, at, url="/help") for client in "abc" for at in range(51)]
+    clustered = queries.journey_clusters(spark, write_data_folder(tmp_path, tracked_events=events))
+    assert rows_of(clustered.select("is_representative", "representative_journey")) == [
+        (False, None),
+        (False, None),
+        (True, ["/help"] * 51),
+    ]

@@ -6,21 +6,29 @@ from pyspark.sql import functions as F
 
 from trailmart.functions.keys import is_logged_in
 from trailmart.functions.times import MINUTE
-from trailmart.operators.flatten import SESSION, session_events
+from trailmart.operators.flatten import SESSION, flatten
 from trailmart.rules import SiteRules, is_page_view
 from trailmart.runtime import materialize
 
 # Added to each variance, so that a trait that hardly ever varies cannot outweigh all others.
 _VARIANCE_FLOOR = 0.01
 
+# What a working tracker sends with every event.
+_EXPECTED = (*SESSION, "event_timestamp", "event_name", "page_title", "page_location")
+
 
 def session_traits(events: DataFrame, rules: SiteRules) -> DataFrame:
-    """Non-negative measures of the size, pace and tracking quality of each session."""
+    """Non-negative measures of the size, pace and tracking quality of each session.
+
+    Every event counts, also one without a time, client or session id. A client's events without a
+    session id are scored together, as the pseudo-session that the marts make of them.
+    """
     views = F.count_if(is_page_view())
     quotes = F.count_if(rules.is_quote())
-    minutes = (F.max("event_timestamp").cast("double") - F.min("event_timestamp")) / MINUTE
+    span = F.max("event_timestamp").cast("double") - F.min("event_timestamp")
+    minutes = F.coalesce(span, F.lit(0.0)) / MINUTE
     login = F.when(is_logged_in(), F.col("user_id"))
-    is_incomplete = F.isnull("event_name") | F.isnull("page_title") | F.isnull("page_location")
+    is_incomplete = F.greatest(*map(F.isnull, _EXPECTED))
     traits = {
         "page_views": views,
         "views_per_minute": views / (minutes + 1),
@@ -33,7 +41,7 @@ def session_traits(events: DataFrame, rules: SiteRules) -> DataFrame:
         "switches_login": F.coalesce(F.min(login) != F.max(login), F.lit(False)),
     }
     return (
-        session_events(events, "user_id", "page_location")
+        flatten(events, *_EXPECTED, "user_id")
         .groupBy(*SESSION)
         .agg(*(trait.cast("double").alias(name) for name, trait in traits.items()))
     )
