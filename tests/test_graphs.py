@@ -6,7 +6,7 @@ from itertools import groupby, pairwise
 import numpy as np
 import pytest
 
-from tests.builders import event, frame
+from tests.builders import SIGNED, event, frame
 from tests.comparison import rows_of, run_sql
 from trailmart.catalog import sql_definition
 from trailmart.graphs.identity import stitch_identities
@@ -85,12 +85,10 @@ def brute_force_removal_effects(data_dir):
     return sources, effects, conversions * effects / effects.sum()
 
 
-@pytest.mark.parametrize(
-    ("data", "max_matrix_states"), [("sample_dir", 1000), ("odd_dir", 1000), ("odd_dir", 0)]
-)
-def test_removal_effects_match_solving_each_reduced_chain(spark, request, data, max_matrix_states):
+@pytest.mark.parametrize(("data", "sources_per_block"), [("sample_dir", 256), ("odd_dir", 3)])
+def test_removal_effects_match_solving_each_reduced_chain(spark, request, data, sources_per_block):
     data_dir = request.getfixturevalue(data)
-    result = markov_attribution(tracked_events(spark, data_dir), RULES, max_matrix_states)
+    result = markov_attribution(tracked_events(spark, data_dir), RULES, sources_per_block)
     for found, expected in zip(zip(*rows_of(result)), brute_force_removal_effects(data_dir)):
         assert list(found) == pytest.approx(list(expected), abs=1e-9)
 
@@ -98,3 +96,10 @@ def test_removal_effects_match_solving_each_reduced_chain(spark, request, data,
 def test_sources_earn_nothing_without_a_conversion(spark):
     events = frame(spark, [event("a", source="won"), event("b", source="start")])
     assert rows_of(markov_attribution(events, RULES)) == [("start", 0, 0), ("won", 0, 0)]
+
+
+def test_a_chain_that_does_not_settle_is_an_error(spark):
+    wavering = [event(session=n, source="ab"[n % 2]) for n in range(200)]
+    events = frame(spark, [*wavering, event(session=200, title=SIGNED)])
+    with pytest.raises(ArithmeticError, match="16 steps"):
+        markov_attribution(events, RULES, max_steps=16)

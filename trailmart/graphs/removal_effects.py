@@ -1,7 +1,8 @@
 """Markov attribution: a source is worth what the chance of converting loses without it."""
 
-import numpy as np
-import pyarrow as pa
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,16 +19,20 @@ START, WON, LOST = "start", "won", "lost"
 _SOURCE = "source:"
 
 _NEGLIGIBLE_EFFECT = 1e-9
-_NEGLIGIBLE_MASS = 1e-13
+_NEGLIGIBLE_GAIN = 1e-10
 
 
 def markov_attribution(
-    events: DataFrame, rules: SiteRules, max_matrix_states: int = 1000
+    events: DataFrame, rules: SiteRules, sources_per_block: int = 256, max_steps: int = 4_000
 ) -> DataFrame:
     """Each source's `removal_effect`, and its `credit`: its proportional share of all conversions.
 
-    Journeys are first reduced to transition counts. Up to `max_matrix_states` states, these form a
-    small matrix that is inverted directly. Larger chains are iterated on the cluster.
+    Journeys are first reduced to transition counts. Removing a source then loses the journeys that
+    reach it and go on to win. Both chances are iterated on the cluster, for a block of sources at a
+    time, so that there are only about `sources_per_block` rows per state.
+
+    Raises:
+        ArithmeticError: if journeys are still under way after `max_steps` moves.
     """
     # A repeated source delays a journey without changing where it ends.
     counts = journey_transitions(events, rules).where("node != target")
@@ -38,10 +43,8 @@ def markov_attribution(
 
     if conversions == 0:
         effects = chain.select("node", F.lit(0.0).alias("effect")).distinct()
-    elif states <= max_matrix_states:
-        effects = _effects_by_inversion(chain)
     else:
-        effects = _effects_by_iteration(chain)
+        effects = _effects(chain, math.ceil(states / sources_per_block), max_steps)
 
     effect = F.when(F.col("effect") >= _NEGLIGIBLE_EFFECT, F.col("effect")).otherwise(0.0)
     sources = effects.where(F.col("node") != START).select(
@@ -73,39 +76,37 @@ def journey_transitions(events: DataFrame, rules: SiteRules) -> DataFrame:
     )
 
 
-def _effects_by_inversion(chain: DataFrame) -> DataFrame:
-    """Removing a state loses the journeys that reach it and go on to win."""
-    transitions = chain.select("node", "target", "share").collect()
-    index = {state: i for i, state in enumerate(sorted({row.node for row in transitions}))}
-    moves, direct_wins = np.zeros((len(index), len(index))), np.zeros(len(index))
-    for node, target, share in transitions:
-        if target == WON:
-            direct_wins[index[node]] = share
-        elif target != LOST:
-            moves[index[node], index[target]] = share
+def _effects(chain: DataFrame, blocks: int, max_steps: int) -> DataFrame:
+    onward = chain.where(F.col("target") != LOST)
+    backwards = Links(onward.selectExpr("target AS node", "node AS target", "share"))
+    # Nothing leads to the start, so winning takes its place among the goals.
+    goals = chain.select("node").distinct().replace(START, WON)
+    is_win, from_start = F.col("goal") == WON, F.col("node") == START
 
-    visits = np.linalg.inv(np.eye(len(index)) - moves)
-    wins = visits @ direct_wins
-    reached = visits[index[START]] / visits.diagonal()
-    effects = pa.table({"node": list(index), "effect": reached * wins / wins[index[START]]})
-    return chain.sparkSession.createDataFrame(effects)
+    def of_block(block: int) -> DataFrame:
+        own = materialize(goals.where(F.pmod(F.hash("node"), F.lit(blocks)) == block))
+        return _chances_of_reaching(own, backwards, max_steps).where(is_win | from_start)
 
+    chances = reduce(DataFrame.union, map(of_block, range(blocks)))
+    wins = chances.where(is_win).select("node", F.col("chance").alias("wins"))
+    reached = chances.where(from_start & ~is_win).selectExpr("goal AS node", "chance AS reached")
+    overall = wins.where(from_start).select("wins").scalar()
+    effect = F.col("reached") * F.col("wins") / overall
+    return reached.join(wins, "node", "left").withColumn("effect", effect)
 
-def _effects_by_iteration(chain: DataFrame) -> DataFrame:
-    """Run the chain once without each state, all at the same time, until every journey has ended.
 
-    No journey returns to the start, so the run without it is the complete chain.
-    """
-    absorbing = chain.sparkSession.range(1).select(F.lit(WON), F.lit(WON), F.lit(1.0))
-    onward = chain.where(F.col("target") != LOST).select("node", "target", "share")
-    links = Links(onward.union(absorbing))
-    runs = chain.select(F.col("node").alias("removed")).distinct()
-    walks = runs.withColumns({"node": F.lit(START), "mass": F.lit(1.0)})
-    while not walks.where((F.col("node") != WON) & (F.col("mass") > _NEGLIGIBLE_MASS)).isEmpty():
+def _chances_of_reaching(goals: DataFrame, backwards: Links, max_steps: int) -> DataFrame:
+    """The `chance` of ever getting from each `node` to each `goal`; no row where there is none."""
+    arrived = goals.selectExpr("node AS goal", "node", "1D AS chance")
+    chances = arrived
+    for _ in range(0, max_steps, STEPS_PER_JOB):
+        before = chances.withColumnRenamed("chance", "before")
         for _ in range(STEPS_PER_JOB):
-            moved = links.follow(walks).where("node != removed").groupBy("removed", "node")
-            walks = moved.agg(F.sum(F.col("mass") * F.col("share")).alias("mass"))
-        walks = materialize(walks)
-    wins = runs.join(walks.where(F.col("node") == WON), "removed", "left").fillna(0.0)
-    complete = wins.where(F.col("removed") == START).select("mass").scalar()
-    return wins.select("removed", 1 - F.col("mass") / complete).toDF("node", "effect")
+            moved = backwards.follow(chances).where("node != goal")
+            ways = moved.selectExpr("goal", "node", "chance * share AS chance").union(arrived)
+            chances = ways.groupBy("goal", "node").agg(F.sum("chance").alias("chance"))
+        chances = materialize(chances)
+        gains = F.isnull("before") | (F.col("chance") > F.col("before") * (1 + _NEGLIGIBLE_GAIN))
+        if chances.join(before, ["goal", "node"], "left").where(gains).isEmpty():
+            return chances
+    raise ArithmeticError(f"the chain has not settled after {max_steps} steps")
