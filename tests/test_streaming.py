@@ -2,6 +2,7 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import APPLY, DETAIL, SIGNED, arrow_table, deliveries, event, frame, stamp
 from tests.comparison import rows_of, run_sql
@@ -79,7 +80,16 @@ def test_a_late_view_revises_its_neighbours(feed, monkeypatch):
 def test_a_late_event_reopens_old_windows(feed):
     deliver = feed(HourlyConversions, "event_cnt")
     assert deliver(event(at=0), event(at=10**6), event(at=None)) == [(1,)] * 8
-    assert deliver(event(at=900), event(event_timestamp=2**63 - 1)) == [(1,)] * 6 + [(2,)] * 3
+    assert deliver(event(at=900)) == [(1,)] * 6 + [(2,)] * 3
+
+
+def test_every_window_that_a_timestamp_can_express_is_kept(feed):
+    deliver = feed(HourlyConversions, F.unix_micros("window_start"))
+    quarter = 900_000_000
+    last = (2**63 - 1) // quarter * quarter
+    extremes = (event(event_timestamp=at) for at in (-(2**63), -last + quarter, 2**63 - 1))
+    starts = [-last, -last + quarter, *(last - n * quarter for n in (3, 2, 1, 0))]
+    assert deliver(*extremes) == [(start,) for start in starts]
 
 
 def test_quotes_and_signups_pair_up_in_either_order(feed):
@@ -136,10 +146,11 @@ def test_a_running_table_follows_its_inbox_with_state_in_rocksdb(spark, tmp_path
         "spark.sql.streaming.stateStore.providerClass",
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     )
+    session.conf.set("spark.sql.shuffle.partitions", "2")
     (tmp_path / "inbox").mkdir()
     table = LiveSessions(session, str(tmp_path / "job"), RULES)
     stream = parquet_stream(session, str(tmp_path / "inbox"), FEED_SCHEMA, 10)
-    query = table.start(stream, state_partitions=2, processingTime="100 milliseconds")
+    query = table.start(stream, processingTime="100 milliseconds")
     try:
         for count in (1, 2):
             pq.write_table(arrow_table(deliveries([event()]), FEED_SCHEMA), tmp_path / "upload")
@@ -151,7 +162,6 @@ def test_a_running_table_follows_its_inbox_with_state_in_rocksdb(spark, tmp_path
     finally:
         query.stop()
     assert len(list(tmp_path.glob("job/checkpoint/state/0/[0-9]"))) == 2
-    assert session.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_a_replay_delivers_everything_in_several_batches(spark, tmp_path):

@@ -11,8 +11,6 @@ from trailmart.rules import SiteRules
 from trailmart.runtime import temporary_scratch
 from trailmart.sources.revisions import ROWS, PartWriter, RevisedTable
 
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-
 
 class LiveTable(ABC):
     """A table at `<path>/table`, fed by a stream whose progress is kept at `<path>/checkpoint`."""
@@ -23,29 +21,20 @@ class LiveTable(ABC):
         self.rules = rules
         self.table_path = f"{path}/table"
 
-    def start(
-        self, stream: DataFrame, state_partitions: int | None = None, **trigger: bool | str
-    ) -> StreamingQuery:
+    def start(self, stream: DataFrame, **trigger: bool | str) -> StreamingQuery:
         """Start feeding the table, or resume from its checkpoint.
 
-        `trigger` goes to `DataStreamWriter.trigger`. Adaptive execution cannot resize a stream's
-        state, so `state_partitions` sets its size, by default to the session's shuffle partitions.
-        The first start fixes that number for good.
+        `trigger` goes to `DataStreamWriter.trigger`. The stream's state has as many partitions as
+        the session has for shuffles at the first start, and keeps them for good.
         """
         writer = self._sink(stream).option("checkpointLocation", f"{self.path}/checkpoint")
         if trigger:
             writer = writer.trigger(**trigger)
-        # A query copies the session's settings when it starts.
-        usual = self.spark.conf.get(_PARTITIONS_SETTING)
-        self.spark.conf.set(_PARTITIONS_SETTING, state_partitions or usual)
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.set(_PARTITIONS_SETTING, usual)
-
-    def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> DataFrame:
+        return writer.start()
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process what has arrived since the last run, stop, and return the table."""
-        self.start(stream, state_partitions, availableNow=True).awaitTermination()
+        self.start(stream, availableNow=True).awaitTermination()
         return self.read()
 
     @abstractmethod

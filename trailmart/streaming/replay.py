@@ -26,16 +26,19 @@ def replay_table(rows: DataFrame, folder: str, batches: int = 3) -> DataFrame:
     """Copy a table to `folder`, and stream all of it from there in about so many batches."""
     rows.write.option("maxRecordsPerFile", _per_batch(rows.count(), batches)).parquet(folder)
     spark = rows.sparkSession
-    files = spark.read.schema(rows.schema).parquet(folder).inputFiles()
-    return parquet_stream(spark, folder, rows.schema, _per_batch(len(files), batches))
+    files = _count_files(spark, folder)
+    return parquet_stream(spark, folder, rows.schema, _per_batch(files, batches))
 
 
 def replay_export(lines: DataFrame, root: str, batches: int = 3) -> DataFrame:
     """Restore archived lines as files under `root`, and stream them in about so many batches."""
     write_shard_files(lines, root)
     spark = lines.sparkSession
-    files = spark.read.options(**TEXT_OPTIONS).text(root).inputFiles()
-    return export_stream(spark, root, _per_batch(len(files), batches))
+    return export_stream(spark, root, _per_batch(_count_files(spark, root), batches))
+
+
+def _count_files(spark: SparkSession, folder: str) -> int:
+    return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).count()
 
 
 def _per_batch(size: int, batches: int) -> int:

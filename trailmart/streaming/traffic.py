@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmart.functions.aggregates import ever
-from trailmart.functions.times import END_OF_TIME, HOUR, utc_date
+from trailmart.functions.times import HOUR, utc_date, whole_units
 from trailmart.operators.flatten import flatten
 from trailmart.rules import SiteRules
 from trailmart.runtime import materialize
@@ -13,7 +13,10 @@ from trailmart.streaming.live_table import UpsertedTable
 
 
 class HourlyConversions(UpsertedTable):
-    """Counters per platform in one-hour windows of event time that start every quarter hour."""
+    """Counters per platform in one-hour windows of event time that start every quarter hour.
+
+    Only a window that would start before the earliest 64-bit timestamp has no row.
+    """
 
     keys = ("window_start", "platform")
 
@@ -21,16 +24,15 @@ class HourlyConversions(UpsertedTable):
         flat = flatten(
             stream, "received_at", "event_timestamp", "platform", "event_name", "page_title"
         )
-        # A window beyond the range of timestamps would fail its batch again at every restart.
-        limit = END_OF_TIME - 2 * HOUR
-        timed = flat.where(F.col("event_timestamp").between(-limit, limit))
-        windows = F.window(F.timestamp_micros("event_timestamp"), "1 hour", "15 minutes")
+        quarter = whole_units("event_timestamp", HOUR // 4)
+        starts = F.array(*(F.try_multiply(quarter - n, F.lit(HOUR // 4)) for n in range(4)))
+        windowed = flat.withColumn("start", F.explode(starts)).where("start IS NOT NULL")
         counters = ("event_cnt", "pageview_cnt", "calc_cnt", "counsel_cnt", "purchase_cnt")
         is_late = F.unix_micros("received_at") - HOUR > F.col("event_timestamp")
-        counts = timed.groupBy(windows, "platform").agg(
+        counts = windowed.groupBy("start", "platform").agg(
             *self.rules.counters(*counters), F.count_if(is_late).alias("late_cnt")
         )
-        start = F.col("window.start").alias("window_start")
+        start = F.timestamp_micros("start").alias("window_start")
         return counts.select(start, "platform", *counters, "late_cnt")
 
 
