@@ -94,6 +94,30 @@ def test_line_statuses(spark):
     assert parsed.select("event.*").schema == EVENT_SCHEMA
 
 
+@pytest.mark.parametrize("repeat", ["", ',"geo":{"a":1,"a":1}', ',"x":1,"x":[]'])
+def test_values_of_the_wrong_type_are_null_with_or_without_repeated_fields(spark, repeat):
+    # The mistyped line is made up for the test.
+    slots = ",".join(f'{{"value":{{"int_value":{v}}}}}' for v in ("true", "1.9", '"-7"', "[7]", 8))
+    line = (
+        '{"event_timestamp":1,"user_pseudo_id":[1],"user_id":"[1]","platform":{},"event_name":5,'
+        '"is_active_user":1,"device":[{"operating_system":"x"}],"user_properties":{},'
+        f'"event_params":[3,{slots}],"event_date":null,"EVENT_DATE":"x"{repeat}}}'
+    )
+    parsed = json_export.parse_lines(lines_of(spark, [line, line + "]", line + "{}"]))
+    loaded, *others = parsed.orderBy("line_id").collect()
+    assert [row.status for row in (loaded, *others)] == ["loaded", "malformed", "malformed"]
+    filled = {name: value for name, value in loaded.event.asDict().items() if value is not None}
+    entries = [(None, (None, number)) for number in (None, None, -7, None, 8)]
+    expected = {"event_timestamp": 1, "event_name": "5", "user_id": "[1]"}
+    assert filled == {**expected, "event_params": [None, *entries]}
+
+
+def test_the_last_of_repeated_known_fields_counts(spark):
+    line = '{"event_timestamp":1,"event_params":[{"key":"a","key":"b"}],"event_timestamp":"2"}'
+    stored = json_export.parse_lines(lines_of(spark, [line])).first().event
+    assert (stored.event_timestamp, stored.event_params[0].key) == (2, "b")
+
+
 def test_loading_a_shard_again_replaces_it_in_both_tables(spark, tmp_path):
     tables = (str(tmp_path / "events"), str(tmp_path / "quarantine"))
     json_export.load_lines(lines_of(spark, ['{"event_timestamp":1}', "?"], "first"), *tables)

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trailmart.functions.json_values import is_object, loose_type, parse_by_level, typed
+from trailmart.operators.flatten import computed_once
 from trailmart.runtime import materialize, temporary_scratch
 from trailmart.schema import EVENT_COLUMNS, EVENT_SCHEMA, LINE_SCHEMA
 from trailmart.sources.events import day_range, no_rows
@@ -24,33 +26,32 @@ _PARTITION_PREFIX = "^shard_name=(__HIVE_DEFAULT_PARTITION__)?"
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add a `status` and the parsed `event` to each `json_line`. Works on streams too.
 
-    The status is 'blank', 'malformed' (not exactly one JSON object with distinct field names),
-    'bad_timestamp' (no 64-bit integer, bare or quoted) or 'loaded'. Unknown fields are ignored, and
-    a field of the wrong shape becomes null without harming its neighbours.
+    The status is 'blank', 'malformed' (not exactly one JSON object), 'bad_timestamp' (no 64-bit
+    integer, bare or quoted) or 'loaded'. Unknown fields are ignored, the last of repeated fields
+    counts, and a field of the wrong type or shape becomes null without harming its neighbours.
     """
     line = F.col("json_line")
     # The parser ignores whatever follows the first value. Inside an array that ends with the
     # line's own hash, trailing text either breaks the array or displaces the hash.
-    seal = F.xxhash64(line)
-    sealed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), seal, F.lit("]")))
-
-    def field(path: str, kind: str) -> Column:
-        return F.try_variant_get("_sealed", path, kind)
-
-    is_object = line.rlike(r"^\s*\{") & field("$[1]", "bigint").eqNullSafe(seal)
-    stamp = field("$[0].event_timestamp", "string")
-    has_timestamp = stamp.rlike(r"^-?[0-9]+\z") & stamp.try_cast("long").isNotNull()
+    seal = F.xxhash64(line).cast("string")
+    sealed = F.concat(F.lit("["), line, F.lit(","), seal, F.lit("]"))
+    at_once = F.try_variant_get("_sealed", "$[0]", loose_type(EVENT_SCHEMA))
+    with_repeats = parse_by_level(line, EVENT_SCHEMA)
+    loose = (
+        F.when(~is_object(line), None)
+        .when(F.try_variant_get("_sealed", "$[1]", "string") == seal, at_once)
+        .when(F.get(F.from_json(sealed, "array<string>"), 1) == seal, with_repeats)
+    )
     status = (
         F.when(line.isNull() | line.rlike(r"^\s*\z"), "blank")
-        .when(~is_object, "malformed")
-        .when(has_timestamp, LOADED)
-        .otherwise("bad_timestamp")
-    )
-    outcome = F.struct(
-        status.alias("status"), field("$[0]", EVENT_SCHEMA.simpleString()).alias("event")
+        .when(F.isnull("event"), "malformed")
+        .when(F.isnull("event.event_timestamp"), "bad_timestamp")
+        .otherwise(LOADED)
     )
-    # A generator keeps the status from being inlined into later filters, which would parse again.
-    return lines.withColumn("_sealed", sealed).select(*lines.columns, F.inline(F.array(outcome)))
+    parsed = lines.withColumn("_sealed", F.try_parse_json(sealed))
+    for step in (loose, typed(F.col("event"), EVENT_SCHEMA)):
+        parsed = computed_once(parsed.select(*lines.columns, step.alias("event")), "event")
+    return parsed.select(*lines.columns, status.alias("status"), "event")
 
 
 def split_by_status(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
