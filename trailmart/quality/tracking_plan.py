@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmart.functions.aggregates import total
+from trailmart.operators.joins import broadcast_if_small
 from trailmart.schema import BAGS, SLOTS
 
 _ENTRY = ["bag", "bag_key"]
@@ -32,7 +33,8 @@ def bag_entries(events: DataFrame) -> DataFrame:
 
 def attribute_coverage(events: DataFrame, plan: DataFrame) -> DataFrame:
     """How often each planned attribute arrives, is usable, sits in the wrong slot or repeats."""
-    planned = bag_entries(events).where("is_first")
+    firsts = bag_entries(events).where("is_first")
+    planned = firsts.join(broadcast_if_small(plan.select(*_ENTRY)), _ENTRY, "left_semi")
     values = planned.groupBy(*_ENTRY, *SLOTS).agg(
         F.count("*").alias("events"), F.count_if("is_repeated").alias("repeats")
     )
