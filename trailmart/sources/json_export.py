@@ -20,6 +20,7 @@ TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 # In order of preference: a day's final shard supersedes its provisional one.
 _SHARD_PREFIXES = ("events_", "events_intraday_")
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _PARTITION_PREFIX = "^shard_name=(__HIVE_DEFAULT_PARTITION__)?"
 
 
@@ -36,11 +37,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     seal = F.xxhash64(line).cast("string")
     sealed = F.concat(F.lit("["), line, F.lit(","), seal, F.lit("]"))
     at_once = F.try_variant_get("_sealed", "$[0]", loose_type(EVENT_SCHEMA))
-    with_repeats = parse_by_level(line, EVENT_SCHEMA)
+    # Only lines that are malformed or repeat a field get to this second parser.
+    values = F.from_json(sealed, "array<string>", _STRICT_JSON)
     loose = (
         F.when(~is_object(line), None)
         .when(F.try_variant_get("_sealed", "$[1]", "string") == seal, at_once)
-        .when(F.get(F.from_json(sealed, "array<string>"), 1) == seal, with_repeats)
+        .when(F.get(values, 1) == seal, parse_by_level(line, EVENT_SCHEMA))
     )
     status = (
         F.when(line.isNull() | line.rlike(r"^\s*\z"), "blank")
