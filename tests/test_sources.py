@@ -18,7 +18,7 @@ from trailmart.sources.events import (
     read_events,
 )
 from trailmart.sources.partitions import replace_partitions
-from trailmart.sources.revisions import ROWS, RevisedTable, day_label
+from trailmart.sources.revisions import ROWS, RevisedTable, bucket_label, week_label
 
 
 def lines_of(spark, texts, shard="events_20250101"):
@@ -183,14 +183,30 @@ def test_revisions_replace_whole_keys_and_survive_compaction(spark, tmp_path):
     assert rows_of(table.accumulated("log")) == [(0,), (1,), (2,), (3,)]
 
 
-def test_a_read_near_some_rows_scans_only_their_days(spark, tmp_path, capsys):
-    table = RevisedTable(spark, str(tmp_path), ["id"], day_label(F.col("id")))
-    half_days = spark.range(0, 3 * 86_400, 43_200)
-    for number in (0, 1):
+def test_reads_and_compactions_keep_to_their_weeks(spark, tmp_path):
+    table = RevisedTable(spark, str(tmp_path), ["id"], week_label(F.col("id") * 7 * 86_400))
+
+    def revise(number, weeks):
         with table.revision(number) as write:
-            write(ROWS, half_days.offset(3 * number).withColumn("version", F.lit(number)))
+            write(ROWS, weeks.withColumn("version", F.lit(number)))
+
+    revise(0, spark.range(4))
+    revise(1, spark.range(1, 3))
+    second_week = table.read(near=spark.range(1, 2))
+    assert rows_of(second_week) == [(1, 1)]
+    assert [path.split("/")[-2] for path in second_week.inputFiles()] == ["label=1"] * 2
+
+    table.compact()
+    revise(2, spark.range(2, 3))
+    table.compact()
+    assert [path.name for path in tmp_path.glob("*2-full-*/rows/label=*")] == ["label=2"]
+    revise(3, spark.range(3, 4))
+    assert rows_of(table.read()) == [(0, 0), (1, 1), (2, 2), (3, 3)]
+
 
-    second_day = table.read(near=spark.range(90_000, 90_001))
-    assert rows_of(second_day) == [(86_400, 0), (129_600, 1)]
-    second_day.explain("formatted")
-    assert capsys.readouterr().out.count("EqualTo(_day,1)") == 2
+def test_a_table_refuses_another_number_of_buckets(spark, tmp_path):
+    four, five = (RevisedTable(spark, str(tmp_path), ["id"], bucket_label(n, "id")) for n in (4, 5))
+    with four.revision(0) as write:
+        write(ROWS, spark.range(9))
+    with pytest.raises(ValueError, match="4 buckets"):
+        five.read(near=spark.range(1))

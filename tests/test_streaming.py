@@ -114,6 +114,21 @@ def test_clients_are_counted_once_across_batches(spark, feed):
     ]
 
 
+def test_a_small_batch_does_not_shuffle_the_client_history(spark, tmp_path, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    history = frame(session, [event(f"c{n}") for n in range(500)])
+    table = VisitorTypeCounts(session, str(tmp_path), RULES, history)
+    typed = table.with_visitor_types(session.createDataFrame([("c7",)], "client_id string"))
+    typed.explain()
+    steps = capsys.readouterr().out.splitlines()
+    scan = next(number for number, step in enumerate(steps) if "FileScan" in step)
+    reader = next(step for step in steps[scan::-1] if "Join" in step or "Exchange" in step)
+    assert "BroadcastHashJoin" in reader and "LeftSemi" in reader
+    assert len(typed.inputFiles()) == 1
+    assert rows_of(typed) == [("c7", "returning")]
+
+
 def test_late_events_join_and_complete_stalled_attempts(spark, feed, tmp_path):
     deliver = feed(StalledApplications, "first_timestamp", "last_timestamp", "event_cnt")
     assert deliver(event(at=0, title=APPLY), event(at=3600, title=APPLY)) == [

@@ -20,8 +20,9 @@ def join_null_safe(
 
 
 def having_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in `others`."""
-    return join_null_safe(rows, others.select(*keys).distinct(), keys, "left_semi")
+    """The rows whose key occurs in `others`. They are shuffled only if those keys are many."""
+    wanted = broadcast_if_small(others.select(*keys).distinct())
+    return join_null_safe(rows, wanted, keys, "left_semi")
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

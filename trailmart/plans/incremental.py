@@ -16,7 +16,14 @@ from trailmart.operators.joins import having_keys
 from trailmart.plans.merge import FINGERPRINT, fingerprint, unseen_events
 from trailmart.rules import SiteRules
 from trailmart.runtime import materialize, run_together, temporary_scratch
-from trailmart.sources.revisions import ROWS, PartWriter, RevisedTable, day_label
+from trailmart.sources.revisions import (
+    DEFAULT_BUCKETS,
+    ROWS,
+    PartWriter,
+    RevisedTable,
+    bucket_label,
+    week_label,
+)
 
 _SEEN = "fingerprints"
 _SUMMARIES = "summaries"
@@ -63,15 +70,26 @@ class IncrementalMart:
     An upsert never reads the event history again, and writes only the rows of the keys that it
     touches. Rows and fingerprints are committed together, so an upsert that is repeated, whether
     after a stop or by mistake, applies each event exactly once.
+
+    Sessions are filed by the week of their start, and users in `buckets` folders by a hash of their
+    key. An upsert opens only the folders of its own keys.
     """
 
-    def __init__(self, spark: SparkSession, name: str, path: str, rules: SiteRules) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        path: str,
+        rules: SiteRules,
+        buckets: int = DEFAULT_BUCKETS,
+    ) -> None:
         self._spark = spark
         self._recipe = RECIPES[name]
         self._rules = rules
         key = self._recipe.key
-        day = day_label(likely_session_start()) if key == "session_key" else None
-        self.table = RevisedTable(spark, path, [key], day)
+        by_week = key == "session_key"
+        label = week_label(likely_session_start()) if by_week else bucket_label(buckets, key)
+        self.table = RevisedTable(spark, path, [key], label)
 
     def create(self, events: DataFrame, build_date: date | None = None) -> None:
         """Store the mart of `events`, in which repeated rows count again."""
@@ -81,12 +99,12 @@ class IncrementalMart:
                 rows = self._recipe.describe(self._summarize(events, write))
                 write(ROWS, stamp_build_date(rows, build_date))
 
-            seen = events.select(fingerprint(), _event_day())
+            seen = events.select(fingerprint(), _event_week())
             run_together(self._spark, [write_rows, partial(write, _SEEN, seen)])
 
     def upsert(self, feed: DataFrame, build_date: date | None = None) -> None:
         """Apply the feed's unseen events; the rows of the keys they touch get `build_date`."""
-        seen = self.table.accumulated(_SEEN, near=feed.select(_event_day()))
+        seen = self.table.accumulated(_SEEN, near=feed.select(_event_week()))
         number = self.table.revisions()[-1] + 1
         with temporary_scratch(self._spark), self.table.revision(number) as write:
             unseen = materialize(unseen_events(feed, seen))
@@ -95,7 +113,7 @@ class IncrementalMart:
                 rows = self._recipe.describe(self._with_stored(self._summarize(unseen, write)))
                 write(ROWS, stamp_build_date(rows, build_date))
 
-            now_seen = unseen.select(FINGERPRINT, _event_day())
+            now_seen = unseen.select(FINGERPRINT, _event_week())
             run_together(self._spark, [write_rows, partial(write, _SEEN, now_seen)])
 
     def read(self) -> DataFrame:
@@ -118,5 +136,5 @@ class IncrementalMart:
         return recipe.merge(united) if recipe.merge else united
 
 
-def _event_day() -> Column:
-    return day_label(F.col("event_timestamp") / SECOND)
+def _event_week() -> Column:
+    return week_label(F.col("event_timestamp") / SECOND)

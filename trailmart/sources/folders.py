@@ -1,6 +1,12 @@
 """The few folder operations that publishing a table needs, through Hadoop's FileSystem."""
 
+import json
+from contextlib import closing
+
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
+
+_SCHEMA = "_SCHEMA"
 
 
 class Folder:
@@ -36,6 +42,15 @@ class Folder:
         """Put an empty marker file into the folder."""
         self._system.create(self.child(name)._location).close()
 
+    def write_schema(self, schema: StructType) -> None:
+        """Record the schema of the table in the folder, so that it can be read without any rows."""
+        with closing(self._system.create(self.child(_SCHEMA)._location)) as stream:
+            stream.write(schema.json().encode())
+
+    def read_schema(self) -> StructType:
+        with closing(self._system.open(self.child(_SCHEMA)._location)) as stream:
+            return StructType.fromJson(json.loads(bytes(stream.readAllBytes())))
+
     def has(self, name: str) -> bool:
         return self.child(name).exists()
 

@@ -1,32 +1,52 @@
-"""Upserts on plain Parquet that write only what changed."""
+"""Upserts on plain Parquet that read and write only what a change touches."""
 
 import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trailmart.operators.joins import join_null_safe
-from trailmart.runtime import store
+from trailmart.sources.events import no_rows
 from trailmart.sources.folders import Folder
 
 ROWS = "rows"
+DEFAULT_BUCKETS = 16
 
 _REVISION = "_revision"
-_DAY = "_day"
-_DAY_LABELS = 4096
+_LABEL = "_label"
+_WEEK_LABELS = 512
 _COMMITTED = "_COMMITTED"
 _FOLDER_NAME = re.compile(r"([0-9]{10})-(delta|full)-[0-9a-f]+")
 
 PartWriter = Callable[[str, DataFrame], DataFrame]
 
 
-def day_label(epoch_seconds: Column) -> Column:
-    """The column by which stored rows are clustered. Labels repeat after eleven years."""
-    day = F.coalesce(F.floor(epoch_seconds / 86_400), F.lit(0))
-    return F.pmod(day, F.lit(_DAY_LABELS)).alias(_DAY)
+def week_label(epoch_seconds: Column) -> Column:
+    """Files rows by a time that is fixed for their key. Labels repeat after ten years."""
+    week = F.coalesce(F.floor(epoch_seconds / (7 * 86_400)), F.lit(0))
+    return F.pmod(week, F.lit(_WEEK_LABELS)).alias(_LABEL, metadata={"layout": "weeks"})
+
+
+def bucket_label(buckets: int, *keys: str | Column) -> Column:
+    """Files rows by a hash of their key, for keys that have no time."""
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    return bucket.alias(_LABEL, metadata={"layout": f"{buckets} buckets"})
+
+
+class _Revision(NamedTuple):
+    number: int
+    is_compaction: bool
+    folder: Folder
+
+    def labels(self, part: str) -> list[str]:
+        names = self.folder.child(part).names()
+        return [name.removeprefix("label=") for name in names if name.startswith("label=")]
 
 
 class RevisedTable:
@@ -37,22 +57,24 @@ class RevisedTable:
     stopped run leaves behind is ignored. Folders are never changed or deleted. One job may write
     to a table at a time.
 
-    Changes mostly concern a few recent days. `day` is a `day_label` that never changes for a key; a
-    frame may also bring its own. Files are sorted by it, so that a read `near` some rows can skip
-    the other days.
+    Each part has a folder per `label`, sorted by key. The label is a `week_label` or `bucket_label`
+    that never changes for a key; a frame may also bring its own. A read `near` some rows opens only
+    the folders of their labels, and a compaction rewrites only those that have changed.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], day: Column | None = None
+        self, spark: SparkSession, path: str, keys: Sequence[str], label: Column | None = None
     ) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._keys = tuple(keys)
-        self._day = day
+        self._label = bucket_label(1, F.lit(0)) if label is None else label
 
     def revisions(self) -> list[int]:
-        """The ascending numbers of the revisions that make up the table."""
-        return list(self._live())
+        """The ascending numbers of the revisions from the last compaction on."""
+        live = self._live()
+        settled = max((revision.number for revision in live if revision.is_compaction), default=0)
+        return [revision.number for revision in live if revision.number >= settled]
 
     @contextmanager
     def revision(self, number: int) -> Iterator[PartWriter]:
@@ -63,30 +85,23 @@ class RevisedTable:
             yield write
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
-        """Each key's rows from the last revision that has it; with `near`, on its days only."""
-        rows = self._scan(ROWS, near)
-        base, *later = self.revisions()
-        if later:
-            changes = rows.where(F.col(_REVISION) > base)
-            newest = changes.groupBy(*self._keys).agg(F.max(_REVISION).alias("_newest"))
-            rows = join_null_safe(rows, newest, self._keys, "left").where(
-                F.isnull("_newest") | (F.col(_REVISION) == F.col("_newest"))
-            )
-        return rows.drop(_REVISION, _DAY, "_newest")
+        """Each key's rows from the last revision that has it; with `near`, of its labels only."""
+        return self._current(self._labels_near(near, ROWS))
 
     def accumulated(self, part: str, near: DataFrame | None = None) -> DataFrame:
-        """All that was written to a part other than `rows`; with `near`, on its days only."""
-        return self._scan(part, near).drop(_REVISION, _DAY)
+        """All that was written to a part other than `rows`; with `near`, of its labels only."""
+        return self._scan(part, self._labels_near(near, part)).drop(_REVISION, _LABEL)
 
     def compact(self) -> None:
-        """Rewrite the table as one revision, so that reads need no join and skip older folders."""
-        live = self._live()
-        if len(live) < 2:
+        """Rewrite the labels that changed since the last compaction, so that reads need no join."""
+        settled, *later = self.revisions() or [0]
+        if not later:
             return
-        with self._commit(max(live), "full") as write:
-            write(ROWS, self.read())
-            for part in set(live[max(live)].names()) - {ROWS, _COMMITTED}:
-                write(part, self._scan(part))
+        changes = [revision for revision in self._live() if revision.number > settled]
+        with self._commit(later[-1], "full") as write:
+            for part in set(changes[-1].folder.names()) - {_COMMITTED}:
+                labels = {label for revision in changes for label in revision.labels(part)}
+                write(part, self._current(labels) if part == ROWS else self._scan(part, labels))
 
     @contextmanager
     def _commit(self, number: int, kind: str) -> Iterator[PartWriter]:
@@ -94,34 +109,75 @@ class RevisedTable:
 
         def write(part: str, rows: DataFrame) -> DataFrame:
             rows = self._labelled(rows).withColumn(_REVISION, F.lit(number).cast("long"))
-            if _DAY in rows.columns:
-                rows = rows.sortWithinPartitions(_DAY)
-            return store(rows, f"{folder.path}/{part}").drop(_REVISION, _DAY)
+            target = folder.child(part)
+            # The files keep the label too, since their folders are read one by one.
+            filed = rows.withColumn("label", F.col(_LABEL)).hint("rebalance", "label")
+            order = ["label", *(key for key in self._keys if key in rows.columns)]
+            filed.sortWithinPartitions(order).write.partitionBy("label").parquet(target.path)
+            target.write_schema(rows.schema)
+            stored = self._spark.read.schema(rows.schema).parquet(target.path)
+            return stored.drop(_REVISION, _LABEL, "label")
 
         yield write
         folder.mark(_COMMITTED)
 
-    def _live(self) -> dict[int, Folder]:
-        """The committed revisions from the last compaction on, in ascending order."""
-        live = {}
-        for name in filter(None, map(_FOLDER_NAME.fullmatch, reversed(self._folder.names()))):
-            folder = self._folder.child(name[0])
-            if folder.has(_COMMITTED):
-                live[int(name[1])] = folder
-                if name[2] == "full":
-                    break
-        return dict(reversed(live.items()))
-
-    def _scan(self, part: str, near: DataFrame | None = None) -> DataFrame:
-        paths = [f"{folder.path}/{part}" for folder in self._live().values()]
+    def _live(self) -> list[_Revision]:
+        """The first revision, the compactions and the revisions since, in ascending order."""
+        names = list(filter(None, map(_FOLDER_NAME.fullmatch, self._folder.names())))
+        first = next((n for n in names if self._folder.child(n[0]).has(_COMMITTED)), None)
+        live, compacted = [], False
+        for name in reversed(names):
+            is_compaction = name[2] == "full"
+            if is_compaction or name is first or not compacted:
+                folder = self._folder.child(name[0])
+                if folder.has(_COMMITTED):
+                    live.append(_Revision(int(name[1]), is_compaction, folder))
+                    compacted |= is_compaction
+        return live[::-1]
+
+    def _paths(self, part: str) -> dict[str, list[str]]:
+        """For each label, the folders that make up its rows."""
+        paths = defaultdict(list)
+        for revision in self._live():
+            for label in revision.labels(part):
+                if revision.is_compaction:
+                    paths[label].clear()
+                paths[label].append(f"{revision.folder.path}/{part}/label={label}")
+        return paths
+
+    def _current(self, labels: Collection[str] | None) -> DataFrame:
+        rows = self._scan(ROWS, labels)
+        settled, *later = self.revisions()
+        if later:
+            changes = rows.where(F.col(_REVISION) > settled)
+            newest = changes.groupBy(*self._keys).agg(F.max(_REVISION).alias("_newest"))
+            rows = join_null_safe(rows, newest, self._keys, "left").where(
+                F.isnull("_newest") | (F.col(_REVISION) == F.col("_newest"))
+            )
+        return rows.drop(_REVISION, _LABEL, "_newest")
+
+    def _scan(self, part: str, labels: Collection[str] | None) -> DataFrame:
+        schema, folders = self._schema(part), self._paths(part)
+        wanted = folders if labels is None else labels
+        paths = [path for label in wanted for path in folders[label]]
         if not paths:
+            return no_rows(self._spark, schema)
+        return self._spark.read.schema(schema).parquet(*paths)
+
+    def _schema(self, part: str) -> StructType:
+        if not (live := self._live()):
             raise FileNotFoundError(f"{self._folder.path} has no committed revision")
-        rows = self._spark.read.parquet(*paths)
-        if near is None or _DAY not in rows.columns:
-            return rows
-        # At most _DAY_LABELS values.
-        days = self._labelled(near).select(_DAY).distinct().collect()
-        return rows.where(F.col(_DAY).isin([day for (day,) in days]))
+        return live[0].folder.child(part).read_schema()
+
+    def _labels_near(self, near: DataFrame | None, part: str) -> list[str] | None:
+        if near is None:
+            return None
+        labels = self._labelled(near).select(_LABEL)
+        stored, asked = (s[_LABEL].metadata["layout"] for s in (self._schema(part), labels.schema))
+        if stored != asked:
+            raise ValueError(f"{self._folder.path} is laid out in {stored}, not in {asked}")
+        # At most one value per folder of the layout.
+        return [str(label) for (label,) in labels.distinct().collect()]
 
     def _labelled(self, rows: DataFrame) -> DataFrame:
-        return rows if self._day is None or _DAY in rows.columns else rows.select("*", self._day)
+        return rows if _LABEL in rows.columns else rows.select("*", self._label)

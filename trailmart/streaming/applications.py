@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trailmart.functions.aggregates import ever, observed, time_span
@@ -10,7 +10,8 @@ from trailmart.functions.times import HOUR, MINUTE, seconds_between, whole_units
 from trailmart.marts import funnel_mart
 from trailmart.operators.flatten import CLIENT_PRODUCT, SESSION, product_events
 from trailmart.rules import SiteRules
-from trailmart.sources.revisions import ROWS, PartWriter
+from trailmart.runtime import materialize
+from trailmart.sources.revisions import DEFAULT_BUCKETS, ROWS, PartWriter, bucket_label
 from trailmart.streaming.live_table import AppendedTable, UpsertedTable
 
 
@@ -62,12 +63,19 @@ class QuoteSignupPairs(AppendedTable):
 class StalledApplications(UpsertedTable):
     """Application attempts that ended without a sign-up; a pause of over 30 minutes ends one.
 
-    Completed attempts are stored as well, since a late event can join one to its neighbour.
+    Completed attempts are stored as well, since a late event can join one to its neighbour. They
+    are filed in `buckets` folders by a hash of their client.
     """
 
     keys = CLIENT_PRODUCT
     timeout = 30 * MINUTE
 
+    def __init__(
+        self, spark: SparkSession, path: str, rules: SiteRules, buckets: int = DEFAULT_BUCKETS
+    ) -> None:
+        super().__init__(spark, path, rules)
+        self.buckets = buckets
+
     def read(self, now: int | None = None) -> DataFrame:
         """The stalled attempts. With `now` in epoch microseconds, running ones are left out."""
         stalled = self.table.read().where("NOT signed_up")
@@ -79,6 +87,9 @@ class StalledApplications(UpsertedTable):
     def _updates(self, stream: DataFrame) -> DataFrame:
         return product_events(stream).where(self.rules.on_application_page())
 
+    def _label(self) -> Column:
+        return bucket_label(self.buckets, "client_id")
+
     def _revise(self, batch: DataFrame, write: PartWriter) -> None:
         # Events in one period of the timeout's length always share an attempt. Reduced to periods,
         # even the busiest client brings the window no more rows than the calendar has periods.
@@ -89,7 +100,8 @@ class StalledApplications(UpsertedTable):
             F.max(observed("page_title")).alias("last_page"),
             ever(self.rules.is_signup()).alias("signed_up"),
         )
-        write(ROWS, self._joined(self._with_stored(fragments.drop("period"), self.keys)))
+        fragments = materialize(fragments.drop("period"))
+        write(ROWS, self._joined(self._with_stored(fragments, self.keys)))
 
     def _joined(self, fragments: DataFrame) -> DataFrame:
         """Merge the fragments that overlap or lie within the timeout of each other."""

@@ -71,7 +71,7 @@ class UpsertedTable(LiveTable):
 
     @cached_property
     def table(self) -> RevisedTable:
-        return RevisedTable(self.spark, self.table_path, self.keys, self._day())
+        return RevisedTable(self.spark, self.table_path, self.keys, self._label())
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -80,9 +80,9 @@ class UpsertedTable(LiveTable):
     def _updates(self, stream: DataFrame) -> DataFrame:
         """The stream whose batches go to `_revise`."""
 
-    def _day(self) -> Column | None:
-        """The `day_label` by which a batch finds its stored rows, if they have a fixed day."""
-        return None
+    @abstractmethod
+    def _label(self) -> Column:
+        """The label by which rows are filed, so that a batch opens only its own folders."""
 
     def _revise(self, batch: DataFrame, write: PartWriter) -> None:
         """Write one revision. By default, the batch holds the replacement rows."""

@@ -13,7 +13,7 @@ from trailmart.operators.flatten import SESSION, session_events
 from trailmart.operators.groups import Groups
 from trailmart.rules import is_page_view
 from trailmart.runtime import materialize
-from trailmart.sources.revisions import ROWS, PartWriter, day_label
+from trailmart.sources.revisions import ROWS, PartWriter, week_label
 from trailmart.streaming.live_table import UpsertedTable
 
 
@@ -26,6 +26,9 @@ class LiveSessions(UpsertedTable):
     keys = SESSION
     columns = ("event_timestamp", "event_name", "user_pseudo_id", "user_id", "event_params")
 
+    def _label(self) -> Column:
+        return week_label(F.col("session_id"))
+
     def _updates(self, stream: DataFrame) -> DataFrame:
         view = F.when(is_page_view() & has_path(), F.struct(*PATH_ORDER))
         duration = seconds_between(F.min("event_timestamp"), F.max("event_timestamp"))
@@ -57,8 +60,8 @@ class LivePageStay(UpsertedTable):
         views = session_events(stream.where(is_page_view()), "delivery_id", "page_location")
         return views.select(*self._VIEW)
 
-    def _day(self) -> Column:
-        return day_label(F.col("session_id"))
+    def _label(self) -> Column:
+        return week_label(F.col("session_id"))
 
     def _revise(self, batch: DataFrame, write: PartWriter) -> None:
         unknown = {"page_order": F.lit(None).cast("long"), "page_stay_seconds": F.lit(0.0)}

@@ -6,9 +6,17 @@ from pyspark.sql import functions as F
 from trailmart.functions.aggregates import ever
 from trailmart.functions.times import HOUR, utc_date, whole_units
 from trailmart.operators.flatten import flatten
+from trailmart.operators.joins import having_keys
 from trailmart.rules import SiteRules
-from trailmart.runtime import materialize
-from trailmart.sources.revisions import ROWS, PartWriter, day_label
+from trailmart.runtime import materialize, scratch_path
+from trailmart.sources.revisions import (
+    DEFAULT_BUCKETS,
+    ROWS,
+    PartWriter,
+    RevisedTable,
+    bucket_label,
+    week_label,
+)
 from trailmart.streaming.live_table import UpsertedTable
 
 
@@ -20,6 +28,9 @@ class HourlyConversions(UpsertedTable):
 
     keys = ("window_start", "platform")
 
+    def _label(self) -> Column:
+        return week_label(F.unix_seconds("window_start"))
+
     def _updates(self, stream: DataFrame) -> DataFrame:
         flat = flatten(
             stream, "received_at", "event_timestamp", "platform", "event_name", "page_title"
@@ -40,7 +51,8 @@ class VisitorTypeCounts(UpsertedTable):
     """Deliveries, exact distinct clients and sign-ups per day of arrival and kind of visitor.
 
     A client is a 'customer' if `history` has its sign-up, 'returning' if it has any of its events,
-    and otherwise 'new'. Deliveries without a client are 'anonymous'.
+    and otherwise 'new'. Deliveries without a client are 'anonymous'. The history's clients are kept
+    in `buckets` folders by their hash.
     """
 
     keys = ("received_date",)
@@ -48,32 +60,45 @@ class VisitorTypeCounts(UpsertedTable):
     _CLIENTS = "clients"
 
     def __init__(
-        self, spark: SparkSession, path: str, rules: SiteRules, history: DataFrame
+        self,
+        spark: SparkSession,
+        path: str,
+        rules: SiteRules,
+        history: DataFrame,
+        buckets: int = DEFAULT_BUCKETS,
     ) -> None:
         super().__init__(spark, path, rules)
         known_as = F.when(ever(rules.is_signup()), "customer").otherwise("returning")
         clients = flatten(history, "client_id", "event_name", "page_title").groupBy("client_id")
-        self._known = materialize(clients.agg(known_as.alias("known_as")))
+        label = bucket_label(buckets, "client_id")
+        self._known = RevisedTable(spark, scratch_path(spark, "clients"), ["client_id"], label)
+        with self._known.revision(0) as write:
+            write(ROWS, clients.agg(known_as.alias("known_as")))
+
+    def with_visitor_types(self, activity: DataFrame) -> DataFrame:
+        """Add each row's `visitor_type`. Only these clients' part of the history is joined."""
+        known = having_keys(self._known.read(near=activity), activity, ["client_id"])
+        unknown = F.when(F.isnull("client_id"), "anonymous").otherwise("new")
+        return activity.join(known, "client_id", "left").select(
+            *activity.columns, F.coalesce("known_as", unknown).alias("visitor_type")
+        )
 
     def _updates(self, stream: DataFrame) -> DataFrame:
         received_date = utc_date(F.unix_micros("received_at")).alias("received_date")
         return flatten(stream, received_date, "client_id", "event_name", "page_title")
 
-    def _day(self) -> Column:
-        return day_label(F.unix_date("received_date") * 86_400.0)
+    def _label(self) -> Column:
+        return week_label(F.unix_date("received_date") * 86_400.0)
 
     def _revise(self, batch: DataFrame, write: PartWriter) -> None:
         # Aggregating before the lookup leaves even the busiest client with one row per day.
         activity = batch.groupBy("received_date", "client_id").agg(
             *self.rules.counters("event_cnt", "purchase_cnt")
         )
-        unknown = F.when(F.isnull("client_id"), "anonymous").otherwise("new")
-        typed = activity.join(self._known, "client_id", "left").select(
-            *activity.columns, F.coalesce("known_as", unknown).alias("visitor_type")
-        )
-        clients = write(self._CLIENTS, typed)
+        clients = write(self._CLIENTS, self.with_visitor_types(materialize(activity)))
         if self.table.revisions():
-            clients = self.table.accumulated(self._CLIENTS, near=clients).union(clients)
+            earlier = self.table.accumulated(self._CLIENTS, near=clients)
+            clients = having_keys(earlier, clients, self.keys).union(clients)
         counts = clients.groupBy("received_date", "visitor_type").agg(
             F.sum("event_cnt").alias("event_cnt"),
             F.count_distinct("client_id").alias("client_cnt"),
