@@ -37,6 +37,18 @@ def test_build(run, tmp_path):
     assert "Built: event_mart" in run(line)
     assert "Built: nothing" in run(line)
     assert (tmp_path / "marts" / "funnel_b_mart" / "current_date=2025-10-02").is_dir()
+    assert "session_event_cnt" in run(line.replace("build", "reconcile"))
+    erase = " --clients {}/event_feed.parquet --destination {}/clean"
+    assert "|tracked_events|   0|" in run(line.replace("build", "erase") + erase)
+
+
+def test_publish_from_daily_folders(run, spark):
+    run("merge --source {}/event_feed.parquet --shards {}/shards")
+    line = "publish --folders {}/shards --format parquet --shard-day 20251001 --target from_cli"
+    with pytest.raises(SystemExit):
+        run(line + " --rules {}/rules.json")
+    run(line + " --rules {}/rules.json --days 20251001 20251002")
+    assert spark.table("from_cli.session_mart").count() == 2
 
 
 def test_merge_then_backfill(run):

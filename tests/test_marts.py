@@ -177,7 +177,9 @@ def test_the_user_mart_is_two_scans_without_a_window(spark, sample_dir, capsys):
     assert "Window" not in plan and "Python" not in plan
 
 
-def test_the_page_mart_prunes_and_filters_in_the_scan(spark, sample_dir, capsys):
+def test_the_page_mart_prunes_and_filters_in_the_scan(spark, sample_dir, capsys, monkeypatch):
+    # Without its stored stage, the mart's plan shows the scan of the source.
+    monkeypatch.setattr("trailmart.operators.flatten.materialize", lambda rows: rows)
     page_mart(tracked_events(spark, sample_dir), RULES).explain("formatted")
     plan = capsys.readouterr().out
     assert "EqualTo(event_name,page_view)" in plan

@@ -6,9 +6,10 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import APPLY, SIGNED, event, frame
+from tests.builders import APPLY, SIGNED, START, event, frame
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from trailmart.catalog import sql_definition
+from trailmart.marts.snapshots import write_snapshot
 from trailmart.plans import build
 from trailmart.plans.backfill import FunnelBackfill
 from trailmart.plans.incremental import RECIPES, IncrementalMart
@@ -20,6 +21,7 @@ from trailmart.schema import SchemaError
 from trailmart.sources.dataset import event_feed, events_path, tracked_events
 from trailmart.sources.events import append_daily_shards, read_daily_shards
 from trailmart.sources.folders import Folder
+from trailmart.sources.inputs import ParquetTable
 
 
 class Stopped(Exception):
@@ -36,12 +38,13 @@ def files_in(folder):
 
 @pytest.fixture
 def settings(odd_dir, tmp_path):
-    return build.BuildSettings(events_path(odd_dir), str(tmp_path), RULES, SALE_DAY, BUILD_DATE)
+    source = ParquetTable(events_path(odd_dir))
+    return build.BuildSettings(source, str(tmp_path), RULES, SALE_DAY, BUILD_DATE)
 
 
 def test_a_stopped_build_resumes_with_the_unfinished_marts(spark, odd_dir, settings, monkeypatch):
     with monkeypatch.context() as patched, pytest.raises(Stopped):
-        patched.setitem(build.MARTS, "funnel_a_mart", build.Mart(stop, "funnel_key"))
+        patched.setitem(build.MARTS, "funnel_a_mart", build.Mart(stop, "funnel_key", "0"))
         build.build_marts(spark, settings)
     assert build.build_marts(spark, settings) == ["funnel_a_mart"]
     assert build.build_marts(spark, settings) == []
@@ -54,11 +57,13 @@ def test_a_stopped_build_resumes_with_the_unfinished_marts(spark, odd_dir, setti
 
 
 def test_a_build_checks_its_input_before_writing(spark, odd_dir, settings, tmp_path):
-    for wrong in ({"shard_day": "2025-10-25"}, {"build_date": "now"}, {"target": settings.source}):
+    inside = settings.source.location
+    for wrong in ({"shard_day": "2025-10-25"}, {"build_date": "now"}, {"target": inside}):
         with pytest.raises(ValueError):
             replace(settings, **wrong)
+    no_events = ParquetTable(f"{odd_dir}/shard_lines.parquet")
     with pytest.raises(SchemaError):
-        build.build_marts(spark, replace(settings, source=f"{odd_dir}/shard_lines.parquet"))
+        build.build_marts(spark, replace(settings, source=no_events))
     assert list(tmp_path.iterdir()) == []
 
 
@@ -75,6 +80,22 @@ def test_rebuilding_a_snapshot_replaces_only_its_date(spark, tmp_path):
     assert files_in(tmp_path / f"current_date={second}") == untouched
 
 
+def test_the_next_run_recovers_a_snapshot_stopped_between_its_renames(spark, tmp_path, monkeypatch):
+    def move_and_stop(folder, target, move=Folder.move_to):
+        move(folder, target)
+        raise Stopped
+
+    first, second = date(2025, 10, 2), date(2025, 10, 3)
+    write_snapshot(spark.range(1), str(tmp_path), first)
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(Folder, "move_to", move_and_stop)
+        write_snapshot(spark.range(5, 6), str(tmp_path), first)
+    assert not (tmp_path / f"current_date={first}").exists()
+
+    write_snapshot(spark.range(7, 8), str(tmp_path), second)
+    assert rows_of(spark.read.parquet(str(tmp_path))) == [(5, first), (7, second)]
+
+
 def test_a_stopped_backfill_neither_loses_nor_doubles_a_day(spark, tmp_path, monkeypatch):
     events = [event(title=APPLY, event_date=day) for day in ("20251001", "20251003", "20251003")]
     append_daily_shards(frame(spark, [*events, event()]), str(tmp_path / "shards"))
@@ -159,3 +180,27 @@ def test_a_stopped_upsert_is_invisible_and_writes_only_touched_keys(spark, tmp_p
     assert state() == [("a", 1, REFRESH_DATE), ("b", 0, BUILD_DATE)]
     (marker,) = tmp_path.glob("0000000001-*/_COMMITTED")
     assert spark.read.parquet(str(marker.parent / "rows")).count() == 1
+
+
+@pytest.mark.parametrize("name", RECIPES)
+def test_a_change_to_one_key_opens_only_its_own_folders(spark, tmp_path, name):
+    week = 7 * 86_400
+    history = [event(f"c{n}", n * week, session=START + n * week) for n in range(8)]
+    late = frame(spark, [event("c0", 5)])
+    mart, alone = (IncrementalMart(spark, name, str(tmp_path / n), RULES) for n in ("all", "one"))
+    mart.create(frame(spark, history), BUILD_DATE)
+    alone.create(late, BUILD_DATE)
+
+    own = {path.parts[-3:-1] for path in files_in(tmp_path / "one")}
+    others = {p: p.read_bytes() for p in files_in(tmp_path / "all") if p.parts[-3:-1] not in own}
+    assert len(others) > 8
+    # The damage is made up for the test: a job that opens one of these files fails.
+    for path in others:
+        path.write_text("not Parquet")
+    mart.upsert(late, REFRESH_DATE)
+    mart.table.compact()
+
+    for path, content in others.items():
+        path.write_bytes(content)
+    dates = rows_of(mart.read().select(RECIPES[name].key, "current_date").distinct())
+    assert [built for _, built in dates] == [REFRESH_DATE, *[BUILD_DATE] * 7]

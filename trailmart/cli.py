@@ -10,16 +10,24 @@ from pyspark.sql import SparkSession
 
 from trailmart.catalog import named_queries
 from trailmart.plans.backfill import FunnelBackfill
-from trailmart.plans.build import BuildSettings, build_marts, key_report
+from trailmart.plans.build import BuildSettings, build_marts, build_report
+from trailmart.plans.erasure import erase_clients, table_sizes
 from trailmart.plans.incremental import RECIPES, IncrementalMart
 from trailmart.plans.merge import merge_feed
+from trailmart.plans.publish import publish_marts
+from trailmart.quality.reconciliation import reconcile_build
 from trailmart.rules import SiteRules
 from trailmart.runtime import start_session, temporary_scratch
 from trailmart.sources.events import read_events
+from trailmart.sources.inputs import DailyFolders, NamedTable, ParquetTable
+from trailmart.sources.revisions import DEFAULT_BUCKETS
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    if getattr(arguments, "folders", None) and not arguments.days:
+        parser.error("--folders needs --days")
     if arguments.command == "list":
         for name, query in named_queries().items():
             print(f"{name:30}{query.__doc__}")
@@ -31,12 +39,29 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _build(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Build and store all six marts, resuming an unfinished build."""
-    settings = BuildSettings(
-        arguments.source, arguments.target, arguments.rules, arguments.shard_day, arguments.date
-    )
+    settings = _build_settings(arguments)
     built = build_marts(spark, settings, arguments.rebuild)
     print("Built:", ", ".join(built) or "nothing, all marts were finished")
-    key_report(spark, settings).show()
+    build_report(spark, settings).show()
+
+
+def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Build all six marts as catalog tables, in the namespace given as the target."""
+    publish_marts(spark, _build_settings(arguments))
+    print("Published in:", arguments.target)
+
+
+def _reconcile(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Compare the totals of a build's stored marts with those of its source."""
+    reconcile_build(spark, _build_settings(arguments)).orderBy("mart", "measure").show(100, False)
+
+
+def _erase(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Write a build's events and marts anew, without some clients."""
+    clients = spark.read.parquet(arguments.clients)
+    clean = erase_clients(_build_settings(arguments), clients, arguments.destination)
+    table_sizes(spark, clean).show()
+    print("To complete the erasure, delete the old events, the old marts and the client list.")
 
 
 def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -53,7 +78,9 @@ def _merge(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _upsert(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Apply events to an incremental mart, creating it on first use."""
-    mart = IncrementalMart(spark, arguments.mart, arguments.target, arguments.rules)
+    mart = IncrementalMart(
+        spark, arguments.mart, arguments.target, arguments.rules, arguments.buckets
+    )
     apply = mart.upsert if mart.table.revisions() else mart.create
     apply(read_events(spark, arguments.source), arguments.date)
     if arguments.compact:
@@ -70,6 +97,16 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
+def _build_settings(arguments: argparse.Namespace) -> BuildSettings:
+    if arguments.folders:
+        source = DailyFolders(arguments.folders, *arguments.days, arguments.format)
+    else:
+        source = NamedTable(arguments.table) if arguments.table else ParquetTable(arguments.source)
+    return BuildSettings(
+        source, arguments.target, arguments.rules, arguments.shard_day, arguments.date
+    )
+
+
 def _rules_from_file(path: str) -> SiteRules:
     try:
         return SiteRules(**json.loads(Path(path).read_text(encoding="utf-8")))
@@ -88,12 +125,27 @@ def _parser() -> argparse.ArgumentParser:
     today = datetime.now(timezone.utc).date()
     site.add_argument("--date", type=date.fromisoformat, default=today, help="the build date")
 
-    build = commands.add_parser("build", parents=[site], help=_build.__doc__)
-    build.add_argument("--source", required=True, help="a Parquet table of events")
-    build.add_argument("--shard-day", required=True, help="yyyyMMdd of the single-day funnel mart")
+    marts = argparse.ArgumentParser(add_help=False, parents=[site])
+    source = marts.add_mutually_exclusive_group(required=True)
+    source.add_argument("--source", help="a Parquet table of events")
+    source.add_argument("--table", help="the name of a catalog table or view of events")
+    source.add_argument("--folders", help="the root of the export's daily folders")
+    marts.add_argument("--days", nargs=2, metavar="yyyyMMdd", help="the first and last folder")
+    marts.add_argument("--format", choices=("json", "parquet"), default="json", help="of folders")
+    marts.add_argument("--shard-day", required=True, help="yyyyMMdd of the single-day funnel mart")
+
+    build = commands.add_parser("build", parents=[marts], help=_build.__doc__)
     build.add_argument("--rebuild", action="store_true", help="replace finished marts too")
     build.set_defaults(run=_build)
 
+    for name, job in (("publish", _publish), ("reconcile", _reconcile)):
+        commands.add_parser(name, parents=[marts], help=job.__doc__).set_defaults(run=job)
+
+    erase = commands.add_parser("erase", parents=[marts], help=_erase.__doc__)
+    erase.add_argument("--clients", required=True, help="a Parquet table with user_pseudo_id")
+    erase.add_argument("--destination", required=True, help="the folder for the new tables")
+    erase.set_defaults(run=_erase)
+
     backfill = commands.add_parser("backfill", parents=[site], help=_backfill.__doc__)
     backfill.add_argument("--shards", required=True, help="the folder of the daily shards")
     backfill.add_argument("--first-day", required=True, help="yyyyMMdd")
@@ -108,7 +160,8 @@ def _parser() -> argparse.ArgumentParser:
     upsert = commands.add_parser("upsert", parents=[site], help=_upsert.__doc__)
     upsert.add_argument("mart", choices=RECIPES)
     upsert.add_argument("--source", required=True, help="a Parquet table of events")
-    upsert.add_argument("--compact", action="store_true", help="then rewrite it as one revision")
+    upsert.add_argument("--compact", action="store_true", help="then merge its changed folders")
+    upsert.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="of the user mart")
     upsert.set_defaults(run=_upsert)
 
     query = commands.add_parser("query", help=_query.__doc__)

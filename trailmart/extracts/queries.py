@@ -127,7 +127,7 @@ def exclude_auto_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reported event's position in its session."""
-    mart = marts.event_mart(tracked_events(spark, data_dir), SHOP_RULES)
+    mart = event.number_events(event.reported_events(tracked_events(spark, data_dir), SHOP_RULES))
     return mart.select(*_VIEW, "event_name", "event_order")
 
 
@@ -357,7 +357,7 @@ def _counter(spark: SparkSession, data_dir: str, counter: str) -> DataFrame:
 
 
 def _sessions(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
-    mart = marts.session_mart(tracked_events(spark, data_dir), SHOP_RULES)
+    mart = session.session_rows(tracked_events(spark, data_dir), SHOP_RULES)
     return mart.select(*session.GRAIN, column)
 
 

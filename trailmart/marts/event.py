@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from trailmart.functions.keys import event_key
 from trailmart.functions.titles import event_category
 from trailmart.marts.snapshots import stamp_build_date
-from trailmart.operators.flatten import FINDER_PROPERTIES, PLAN_OPTIONS, flatten
+from trailmart.operators.flatten import FINDER_PROPERTIES, PLAN_OPTIONS, decode_once, flatten
 from trailmart.operators.groups import Groups
 from trailmart.operators.measures import position
+from trailmart.operators.skew import HotKeys
 from trailmart.rules import SiteRules
 
 SOURCE_COLUMNS = (
@@ -32,22 +33,31 @@ _DETAILS = (
 # Every column takes part, so that only identical rows tie and each build numbers events alike.
 _ORDER = ("event_timestamp", "event_name", "page_location", "page_title", "user_key", *_DETAILS)
 
+ATTRIBUTES = ("session_key", *_ORDER)
 
-def event_mart(events: DataFrame, rules: SiteRules, build_date: date | None = None) -> DataFrame:
+
+def event_mart(
+    events: DataFrame,
+    rules: SiteRules,
+    build_date: date | None = None,
+    hot_sessions: HotKeys | None = None,
+) -> DataFrame:
     """Every event that is not automatic, with its keys, category, position and attributes."""
-    return stamp_build_date(number_events(reported_events(events, rules)), build_date)
+    reported = decode_once(events.where(rules.is_reported()), ATTRIBUTES, rules.strict_keys)
+    return stamp_build_date(number_events(reported.select(*ATTRIBUTES), hot_sessions), build_date)
 
 
 def reported_events(events: DataFrame, rules: SiteRules) -> DataFrame:
     """The mart's rows before they are ordered, for readers that can do without a shuffle."""
     reported = events.where(rules.is_reported())
-    return flatten(reported, "session_key", *_ORDER, strict=rules.strict_keys)
+    return flatten(reported, *ATTRIBUTES, strict=rules.strict_keys)
 
 
-def number_events(reported: DataFrame) -> DataFrame:
+def number_events(reported: DataFrame, hot_sessions: HotKeys | None = None) -> DataFrame:
     """Turn the reported events of whole sessions into mart rows."""
-    sessions = Groups.of(reported, "session_key").with_sequence(_ORDER, event_order=position())
-    return sessions.rows().select(
+    sessions = Groups.of(reported, "session_key", hot_keys=hot_sessions)
+    numbered = sessions.with_sequence(_ORDER, event_order=position())
+    return numbered.rows().select(
         event_key().alias("event_key"),
         "user_key",
         "session_key",

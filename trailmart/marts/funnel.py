@@ -13,6 +13,7 @@ from trailmart.rules import SiteRules
 from trailmart.sources.events import parse_day, read_daily_shards
 
 SOURCE_COLUMNS = ("event_timestamp", "event_name", "user_pseudo_id", "user_id", "event_params")
+ATTRIBUTES = ("user_key", "session_key", "event_timestamp", "event_name", "page_title")
 
 
 def funnel_mart(
@@ -22,8 +23,7 @@ def funnel_mart(
 
     This works row by row, so `events` may be a stream. `keep` names input columns to pass on.
     """
-    attributes = ("user_key", "session_key", "event_timestamp", "event_name", "page_title")
-    flat = flatten(events, *keep, *attributes, strict=rules.strict_keys)
+    flat = flatten(events, *keep, *ATTRIBUTES, strict=rules.strict_keys)
     rows = computed_once(flat, "page_title").where(rules.on_application_page()).select(
         *keep,
         funnel_key().alias("funnel_key"),

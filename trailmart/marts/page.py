@@ -12,9 +12,10 @@ from trailmart.functions.times import seconds_between
 from trailmart.functions.titles import title_hierarchy
 from trailmart.functions.urls import clean_url_path, strip_url_query, url_hierarchy
 from trailmart.marts.snapshots import stamp_build_date
-from trailmart.operators.flatten import LAST_CLICK, flatten
+from trailmart.operators.flatten import LAST_CLICK, decode_once, flatten
 from trailmart.operators.groups import Groups
 from trailmart.operators.measures import following, position
+from trailmart.operators.skew import HotKeys
 from trailmart.rules import SiteRules, is_page_view
 
 SOURCE_COLUMNS = (
@@ -38,6 +39,8 @@ PAGE_ORDER = (
     "platform_channel",
 )
 
+ATTRIBUTES = ("session_key", *PAGE_ORDER)
+
 # The start of PAGE_ORDER, which is enough wherever views with the same URL are interchangeable.
 PATH_ORDER = PAGE_ORDER[:2]
 
@@ -46,21 +49,27 @@ ONLY_VIEW_STAY = 0.0
 LAST_VIEW_STAY = -1.0
 
 
-def page_mart(events: DataFrame, rules: SiteRules, build_date: date | None = None) -> DataFrame:
+def page_mart(
+    events: DataFrame,
+    rules: SiteRules,
+    build_date: date | None = None,
+    hot_sessions: HotKeys | None = None,
+) -> DataFrame:
     """Every page view with title and URL hierarchies, stay time, flags and last-click campaign."""
-    return stamp_build_date(describe_views(page_views(events, rules)), build_date)
+    views = decode_once(events.where(is_page_view()), ATTRIBUTES, rules.strict_keys)
+    return stamp_build_date(describe_views(views.select(*ATTRIBUTES), hot_sessions), build_date)
 
 
 def page_views(events: DataFrame, rules: SiteRules) -> DataFrame:
     """The mart's rows before they are ordered, for readers that can do without a shuffle."""
     views = events.where(is_page_view())
-    return flatten(views, "session_key", *PAGE_ORDER, strict=rules.strict_keys)
+    return flatten(views, *ATTRIBUTES, strict=rules.strict_keys)
 
 
-def describe_views(views: DataFrame) -> DataFrame:
+def describe_views(views: DataFrame, hot_sessions: HotKeys | None = None) -> DataFrame:
     """Turn the page views of whole sessions into mart rows."""
     # Derived text is added after the shuffle, which would otherwise carry it.
-    timeline = page_timeline(Groups.of(views, "session_key"), PAGE_ORDER)
+    timeline = page_timeline(Groups.of(views, "session_key", hot_keys=hot_sessions), PAGE_ORDER)
     paths = timeline.withColumn("page_path", strip_url_query())
     hierarchies = {**title_hierarchy(), **url_hierarchy("clean_path")}
     return paths.withColumn("clean_path", clean_url_path()).select(

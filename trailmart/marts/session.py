@@ -17,9 +17,10 @@ from trailmart.functions.times import seconds_between, session_start
 from trailmart.functions.urls import has_path, strip_url_query
 from trailmart.marts.page import PATH_ORDER
 from trailmart.marts.snapshots import stamp_build_date
-from trailmart.operators.flatten import flatten
+from trailmart.operators.flatten import decode_once, flatten
 from trailmart.operators.groups import Groups
 from trailmart.operators.measures import following
+from trailmart.operators.skew import HotKeys
 from trailmart.rules import COUNTERS, SiteRules, is_page_view
 
 SOURCE_COLUMNS = (
@@ -46,22 +47,36 @@ _DIMENSIONS = {
     "traffic_content": "session_content",
 }
 _OBSERVED = (*_DIMENSIONS.values(), "session_number")
+_KEPT = (*GRAIN, *_OBSERVED, "event_timestamp", "session_id", "session_engaged")
 
+ATTRIBUTES = (*_KEPT, "event_name", "page_title", "page_location")
 
-def session_mart(events: DataFrame, rules: SiteRules, build_date: date | None = None) -> DataFrame:
+
+def session_mart(
+    events: DataFrame,
+    rules: SiteRules,
+    build_date: date | None = None,
+    hot_sessions: HotKeys | None = None,
+) -> DataFrame:
     """Start, campaign, landing, second and last page, duration, counters and flags per session."""
-    return stamp_build_date(describe_sessions(summarize_sessions(events, rules)), build_date)
+    decoded = decode_once(events, ATTRIBUTES, rules.strict_keys)
+    summaries = summarize_sessions(decoded, rules, hot_sessions)
+    return stamp_build_date(describe_sessions(summaries), build_date)
+
 
+def session_rows(events: DataFrame, rules: SiteRules) -> DataFrame:
+    """The mart's rows straight from the source, for readers that need only a few of its columns."""
+    return describe_sessions(summarize_sessions(events, rules))
 
-def summarize_sessions(events: DataFrame, rules: SiteRules) -> DataFrame:
+
+def summarize_sessions(
+    events: DataFrame, rules: SiteRules, hot_sessions: HotKeys | None = None
+) -> DataFrame:
     """One mergeable summary per session and login state."""
-    kept = (*GRAIN, *_OBSERVED, "event_timestamp", "session_id", "session_engaged")
-    flat = flatten(
-        events, *kept, "event_name", "page_title", "page_location", strict=rules.strict_keys
-    )
+    flat = flatten(events, *ATTRIBUTES, strict=rules.strict_keys)
     view = F.when(is_page_view() & has_path(), F.struct(*PATH_ORDER))
     narrow = flat.select(
-        *kept, view.alias("first_view"), *(rules.counted(name).alias(name) for name in COUNTERS)
+        *_KEPT, view.alias("first_view"), *(rules.counted(name).alias(name) for name in COUNTERS)
     )
     # Each event becomes a summary of itself only after the shuffle, which so carries less.
     as_summary = {
@@ -72,7 +87,8 @@ def summarize_sessions(events: DataFrame, rules: SiteRules) -> DataFrame:
         "second_view": F.lit(None),
         "last_view": F.col("first_view"),
     }
-    return _merged(_with_successors(narrow).transform(lambda rows: rows.withColumns(as_summary)))
+    sessions = _with_successors(narrow, hot_sessions)
+    return _merged(sessions.transform(lambda rows: rows.withColumns(as_summary)))
 
 
 def merge_session_summaries(summaries: DataFrame) -> DataFrame:
@@ -105,11 +121,12 @@ def describe_sessions(summaries: DataFrame) -> DataFrame:
     )
 
 
-def _with_successors(rows: DataFrame) -> Groups:
+def _with_successors(rows: DataFrame, hot_sessions: HotKeys | None = None) -> Groups:
     """Group by session, and add the row that follows in the order of login and first view."""
     order = ["client_id", "user_id", F.isnull("first_view"), "first_view"]
     successor = following(F.struct("client_id", "user_id", "first_view"))
-    return Groups.of(rows, "session_key").with_sequence(order, successor=successor)
+    sessions = Groups.of(rows, "session_key", hot_keys=hot_sessions)
+    return sessions.with_sequence(order, successor=successor)
 
 
 def _merged(sessions: Groups) -> DataFrame:

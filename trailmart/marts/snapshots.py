@@ -4,9 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from trailmart.functions.times import utc_date
+from trailmart.sources.folders import Folder
 from trailmart.sources.partitions import replace_partitions
 
 BUILD_DATE_COLUMN = "current_date"
@@ -22,12 +22,12 @@ def write_snapshot(mart: DataFrame, path: str, build_date: date) -> DataFrame:
     """Store a mart as the snapshot of `build_date`, leave other dates alone, and return it."""
     stamped = stamp_build_date(mart, build_date)
     replace_partitions({path: stamped}, BUILD_DATE_COLUMN, [build_date.isoformat()])
-    return read_snapshot(mart.sparkSession, path, build_date, stamped.schema)
+    return read_snapshot(mart.sparkSession, path, build_date)
 
 
-def read_snapshot(
-    spark: SparkSession, path: str, build_date: date, schema: StructType | str | None = None
-) -> DataFrame:
-    """The stored mart of one build date. A `schema` lets a table without any rows be read too."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path).where(F.col(BUILD_DATE_COLUMN) == build_date)
+def read_snapshot(spark: SparkSession, path: str, build_date: date) -> DataFrame:
+    """The stored mart of one build date. No other date's folder is listed."""
+    folder = Folder(spark, f"{path}/{BUILD_DATE_COLUMN}={build_date}")
+    if not folder.exists():
+        raise FileNotFoundError(f"{path} has no snapshot of {build_date}")
+    return spark.read.schema(folder.read_schema()).option("basePath", path).parquet(folder.path)

@@ -7,15 +7,14 @@ that combines before the shuffle, so no user is too large.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmart.functions.aggregates import earliest, time_span
-from trailmart.functions.bags import has_entry
 from trailmart.functions.keys import login_flag, user_key
 from trailmart.functions.times import SECOND
 from trailmart.marts.snapshots import stamp_build_date
-from trailmart.operators.flatten import INTEGER_PARAMS, flatten
+from trailmart.operators.flatten import flatten
 from trailmart.operators.joins import join_null_safe
 from trailmart.rules import COUNTERS, SiteRules
 
@@ -44,31 +43,26 @@ _DIMENSIONS = {
     "traffic_campaign": "first_campaign",
 }
 
+ATTRIBUTES = (
+    *GRAIN,
+    *_DIMENSIONS.values(),
+    "session_id",
+    "event_timestamp",
+    "event_name",
+    "page_title",
+    "is_active_user",
+    "in_session",
+)
+
 
 def user_mart(events: DataFrame, rules: SiteRules, build_date: date | None = None) -> DataFrame:
     """Profile, first-touch acquisition, session totals and conversion counters per user."""
     return stamp_build_date(describe_users(summarize_users(events, rules)), build_date)
 
 
-def has_session_entry() -> Column:
-    """Whether a nested event counts for its user: it has a session id entry, even an empty one."""
-    return has_entry("event_params", INTEGER_PARAMS["session_id"])
-
-
 def summarize_users(events: DataFrame, rules: SiteRules) -> DataFrame:
     """One summary per user, session and profile. Those of separate events can simply be united."""
-    flat = flatten(
-        events,
-        *GRAIN,
-        *_DIMENSIONS.values(),
-        "session_id",
-        "event_timestamp",
-        "event_name",
-        "page_title",
-        "is_active_user",
-        has_session_entry().alias("in_session"),
-        strict=rules.strict_keys,
-    )
+    flat = flatten(events, *ATTRIBUTES, strict=rules.strict_keys)
     # The profile rarely changes within a session. As part of the key, it leaves only fixed-width
     # aggregates, for which Spark hashes the events instead of sorting them.
     untimed = F.count("event_timestamp") < F.count("*")

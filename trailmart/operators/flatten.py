@@ -1,6 +1,6 @@
 """From nested events to flat, named attributes."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from trailmart.functions.text import ColumnOrName
 from trailmart.functions.titles import funnel_product
 from trailmart.functions.urls import has_path, strip_url_query
 from trailmart.rules import is_page_view
+from trailmart.runtime import materialize
 
 # Attribute names and the bag keys that the site sends them under.
 INTEGER_PARAMS = {
@@ -72,6 +73,9 @@ _FIELDS = {
 SESSION = ("client_id", "session_id")
 CLIENT_PRODUCT = ("client_id", "insurance_name")
 
+# Marks a frame whose attributes are already columns.
+_DECODED = "_decoded"
+
 
 def attribute(name: str, strict: bool = False) -> Column:
     """A named attribute of a nested event. Other names are taken as the event's own columns."""
@@ -86,16 +90,33 @@ def attribute(name: str, strict: bool = False) -> Column:
             return keys.user_key("user_pseudo_id")
         case "session_key":
             return keys.session_key("user_pseudo_id", attribute("session_id", strict))
+        case "in_session":
+            # Any session id entry counts, even one without a value.
+            return bags.has_entry("event_params", INTEGER_PARAMS["session_id"])
     return F.col(_FIELDS.get(name, name))
 
 
 def flatten(events: DataFrame, *columns: ColumnOrName, strict: bool = False) -> DataFrame:
     """One row per event with the named attributes; Column arguments pass through."""
+    if _DECODED in events.columns:
+        return events.select(*columns)
     return events.select(
         [attribute(c, strict).alias(c) if isinstance(c, str) else c for c in columns]
     )
 
 
+def decode_once(events: DataFrame, names: Iterable[str], strict: bool = False) -> DataFrame:
+    """Store the named attributes as a flat table, which `flatten` accepts in place of the events.
+
+    Whatever reads them several times then scans the nested source only once, and can count keys on
+    a single narrow column. Events that are already decoded are returned as they are.
+    """
+    if _DECODED in events.columns:
+        return events
+    flat = materialize(flatten(events, *dict.fromkeys(names), strict=strict))
+    return flat.withColumn(_DECODED, F.lit(True))
+
+
 def computed_once(rows: DataFrame, name: str) -> DataFrame:
     """Keep later filters on a computed column from repeating its computation.
 

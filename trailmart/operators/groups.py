@@ -14,7 +14,7 @@ from trailmart.functions.text import ColumnOrName
 from trailmart.operators.flatten import computed_once
 from trailmart.operators.joins import join_null_safe
 from trailmart.operators.measures import Measure
-from trailmart.operators.skew import find_hot_keys, shuffle_partitions
+from trailmart.operators.skew import HotKeys, find_hot_keys, shuffle_partitions
 from trailmart.runtime import materialize
 
 _PIECE = "_piece"
@@ -34,14 +34,21 @@ class Groups:
     hot: "HotGroups | None" = None
 
     @classmethod
-    def of(cls, rows: DataFrame, *keys: str, sized_by: DataFrame | None = None) -> "Groups":
-        """Group `rows`, running one job to measure the groups.
+    def of(
+        cls,
+        rows: DataFrame,
+        *keys: str,
+        sized_by: DataFrame | None = None,
+        hot_keys: HotKeys | None = None,
+    ) -> "Groups":
+        """Group `rows`, running one job to measure the groups unless their `hot_keys` are known.
 
         That job computes only the keys and filters of `rows`. Where even those are costly, either
         materialize `rows` first, or name in `sized_by` a cheaper frame with the same keys whose
         groups are at least as large.
         """
-        hot_keys = find_hot_keys(rows if sized_by is None else sized_by, *keys)
+        if hot_keys is None:
+            hot_keys = find_hot_keys(rows if sized_by is None else sized_by, *keys)
         if not hot_keys:
             return cls(keys, rows)
         flagged = computed_once(rows.withColumn("_hot", hot_keys.contains()), "_hot")

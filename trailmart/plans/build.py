@@ -1,7 +1,7 @@
 """The daily build of all six marts."""
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
@@ -11,46 +11,64 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmart.functions.aggregates import total
-from trailmart.marts import event_mart, funnel_mart, page_mart, session_mart, user_mart
+from trailmart.marts import event, funnel, page, session, user
 from trailmart.marts.snapshots import BUILD_DATE_COLUMN, read_snapshot, write_snapshot
+from trailmart.operators.flatten import decode_once
+from trailmart.operators.skew import find_hot_keys
 from trailmart.rules import SiteRules
 from trailmart.runtime import run_together, temporary_scratch
-from trailmart.sources.events import parse_day, read_events
+from trailmart.sources.events import parse_day
 from trailmart.sources.folders import Folder
+from trailmart.sources.inputs import EventSource
+from trailmart.sources.partitions import finish_replacing
 
 
 class Mart(NamedTuple):
-    """How a mart is built, the key that it declares, and whether it covers just the shard day."""
+    """How a mart is built and checked.
 
-    build: Callable[[DataFrame, SiteRules, date], DataFrame]
+    Attributes:
+        key: the column that it declares as its key.
+        control: a SQL expression whose sum shows at a glance whether a build is complete.
+        orders_sessions: whether `build` can be told the `hot_sessions`.
+        single_day: whether it covers just the shard day.
+    """
+
+    build: Callable[..., DataFrame]
     key: str
+    control: str
+    orders_sessions: bool = False
     single_day: bool = False
 
 
+_FUNNEL = Mart(funnel.funnel_mart, "funnel_key", "int(funnel_step != '0')")
 MARTS = {
-    "event_mart": Mart(event_mart, "event_key"),
-    "page_mart": Mart(page_mart, "page_key"),
-    "session_mart": Mart(session_mart, "session_key"),
-    "user_mart": Mart(user_mart, "user_key"),
-    "funnel_a_mart": Mart(funnel_mart, "funnel_key"),
-    "funnel_b_mart": Mart(funnel_mart, "funnel_key", single_day=True),
+    "event_mart": Mart(event.event_mart, "event_key", "event_order", orders_sessions=True),
+    "page_mart": Mart(page.page_mart, "page_key", "page_order", orders_sessions=True),
+    "session_mart": Mart(
+        session.session_mart, "session_key", "session_event_cnt", orders_sessions=True
+    ),
+    "user_mart": Mart(user.user_mart, "user_key", "user_session_cnt"),
+    "funnel_a_mart": _FUNNEL,
+    "funnel_b_mart": _FUNNEL._replace(single_day=True),
 }
 
+_ATTRIBUTES = [name for mart in (event, page, session, user, funnel) for name in mart.ATTRIBUTES]
+
 
 @dataclass(frozen=True)
 class BuildSettings:
-    """Everything that a build depends on. Each mart is stored at `<target>/<mart name>`."""
+    """Everything that a build depends on. Each mart is stored under its name within `target`."""
 
-    source: str
+    source: EventSource
     target: str
     rules: SiteRules
     shard_day: str
     build_date: date
 
     def __post_init__(self) -> None:
-        if not self.source or not self.target:
+        if not self.source.location or not self.target:
             raise ValueError("a build needs a source and a target")
-        if f"{self.target.rstrip('/')}/".startswith(f"{self.source.rstrip('/')}/"):
+        if f"{self.target.rstrip('/')}/".startswith(f"{self.source.location.rstrip('/')}/"):
             raise ValueError("the target must lie outside the source")
         if type(self.build_date) is not date:
             raise ValueError(f"build_date must be a date, got {self.build_date!r}")
@@ -63,53 +81,86 @@ class BuildSettings:
 
 
 def build_marts(spark: SparkSession, settings: BuildSettings, rebuild: bool = False) -> list[str]:
-    """Build and store the marts that are not finished yet, and return their names.
+    """Build the unfinished marts into the folder `settings.target`, and return their names.
 
     Readers see a mart only once it is whole. A mart counts as finished if it was built for the
     same date from the same settings; `rebuild` replaces even those.
     """
-    events = read_events(spark, settings.source)
-    pending = [
-        name
-        for name in MARTS
-        if rebuild or not _snapshot_folder(spark, settings, name).has(settings.finish_marker())
-    ]
-    with temporary_scratch(spark):
-        run_together(spark, [partial(_build_mart, events, settings, name) for name in pending])
+    pending = list(MARTS) if rebuild else unfinished_marts(spark, settings)
+    compute_marts(spark, settings, pending, partial(store_mart, settings))
     return pending
 
 
-def key_report(spark: SparkSession, settings: BuildSettings) -> DataFrame:
-    """The size of each stored mart, and how far its declared key is from being unique."""
-    return reduce(DataFrame.union, (_key_summary(spark, settings, name) for name in MARTS))
+def compute_marts(
+    spark: SparkSession,
+    settings: BuildSettings,
+    names: Collection[str],
+    write: Callable[[str, DataFrame], None],
+) -> None:
+    """Check the source, and then `write` the named marts side by side.
+
+    The source is decoded once and its sessions are counted once, for all marts. Only the mart of a
+    single day goes back to the source, for that day's shard.
+    """
+    rules = settings.rules
+    events, of_day = settings.source.read(spark), settings.source.read(spark, settings.shard_day)
+    with temporary_scratch(spark):
+        if not all(MARTS[name].single_day for name in names):
+            events = decode_once(events, _ATTRIBUTES, rules.strict_keys)
+        is_ordered = any(MARTS[name].orders_sessions for name in names)
+        hot_sessions = find_hot_keys(events, "session_key") if is_ordered else None
+
+        def compute(name: str) -> None:
+            mart = MARTS[name]
+            known = {"hot_sessions": hot_sessions} if mart.orders_sessions else {}
+            covered = of_day if mart.single_day else events
+            write(name, mart.build(covered, rules, settings.build_date, **known))
 
+        run_together(spark, [partial(compute, name) for name in names])
 
-def _build_mart(events: DataFrame, settings: BuildSettings, name: str) -> None:
-    mart = MARTS[name]
-    if mart.single_day:
-        events = events.where(F.col("event_date") == settings.shard_day)
-    rows = mart.build(events, settings.rules, settings.build_date)
+
+def unfinished_marts(spark: SparkSession, settings: BuildSettings) -> list[str]:
+    for name in MARTS:
+        finish_replacing(spark, f"{settings.target}/{name}")
+    marker = settings.finish_marker()
+    return [name for name in MARTS if not _snapshot_folder(spark, settings, name).has(marker)]
+
+
+def store_mart(settings: BuildSettings, name: str, rows: DataFrame) -> None:
+    """Write a mart's snapshot, and mark it as finished."""
     write_snapshot(rows, f"{settings.target}/{name}", settings.build_date)
-    _snapshot_folder(events.sparkSession, settings, name).mark(settings.finish_marker())
+    _snapshot_folder(rows.sparkSession, settings, name).mark(settings.finish_marker())
+
+
+def stored_marts(spark: SparkSession, settings: BuildSettings) -> dict[str, DataFrame]:
+    """The snapshots that a build has stored, by name."""
+    return {
+        name: read_snapshot(spark, f"{settings.target}/{name}", settings.build_date)
+        for name in MARTS
+    }
+
+
+def build_report(spark: SparkSession, settings: BuildSettings) -> DataFrame:
+    """Each stored mart's size, how far its declared key is from unique, and its control total."""
+    summaries = (_summary(name, rows) for name, rows in stored_marts(spark, settings).items())
+    return reduce(DataFrame.union, summaries)
 
 
 def _snapshot_folder(spark: SparkSession, settings: BuildSettings, name: str) -> Folder:
     return Folder(spark, f"{settings.target}/{name}/{BUILD_DATE_COLUMN}={settings.build_date}")
 
 
-def _key_summary(spark: SparkSession, settings: BuildSettings, name: str) -> DataFrame:
-    key = MARTS[name].key
-    schema = f"{key} string, `{BUILD_DATE_COLUMN}` date"
-    stored = read_snapshot(spark, f"{settings.target}/{name}", settings.build_date, schema)
-    rows = F.col("count")
+def _summary(name: str, stored: DataFrame) -> DataFrame:
+    key, rows = MARTS[name].key, F.col("rows")
     return (
         stored.groupBy(key)
-        .count()
+        .agg(F.count("*").alias("rows"), F.sum(F.expr(MARTS[name].control)).alias("control"))
         .agg(
             F.lit(name).alias("mart"),
             total(rows).alias("row_cnt"),
             F.count(key).alias("distinct_key_cnt"),
             total(F.when(F.isnull(key), rows)).alias("null_key_rows"),
             total(F.when(F.isnotnull(key) & (rows > 1), rows)).alias("shared_key_rows"),
+            total("control").alias("control_total"),
         )
     )

@@ -1,32 +1,88 @@
 """Named queries that run a maintenance job in the scratch space and report what it stored."""
 
+import uuid
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trailmart.marts import funnel, session, user
-from trailmart.plans import build, merge, session_history
+from trailmart.operators.flatten import flatten
+from trailmart.plans import build, erasure, merge, publish, session_history
 from trailmart.plans.backfill import FunnelBackfill
 from trailmart.plans.changes import user_changes
 from trailmart.plans.incremental import IncrementalMart
-from trailmart.presets import BUILD_DATE, FIRST_DAY, LAST_DAY, REFRESH_DATE, SALE_DAY, SHOP_RULES
-from trailmart.runtime import materialize_together, run_together, scratch_path
-from trailmart.sources.dataset import event_feed, events_path, tracked_events
+from trailmart.presets import (
+    ARCHIVE_BUILD_DATE,
+    ARCHIVE_SHARD_DAY,
+    ARCHIVE_WEEK,
+    BUILD_DATE,
+    FIRST_DAY,
+    LAST_DAY,
+    REFRESH_DATE,
+    SALE_DAY,
+    SHOP_RULES,
+)
+from trailmart.runtime import (
+    materialize_together,
+    run_together,
+    scratch_path,
+    store,
+    temporary_scratch,
+)
+from trailmart.sources.dataset import event_feed, events_path, shard_lines, tracked_events
 from trailmart.sources.events import append_daily_shards, read_daily_shards
+from trailmart.sources.inputs import DailyFolders, EventSource, NamedTable, ParquetTable
+from trailmart.sources.json_export import write_shard_files
 
 
 def build_all_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store all six marts, then report their sizes and how unique their keys are."""
+    settings = _shop_build(ParquetTable(events_path(data_dir)), scratch_path(spark, "marts"))
+    build.build_marts(spark, settings)
+    return build.build_report(spark, settings).drop("control_total")
+
+
+def build_marts_from_shards(
+    spark: SparkSession, data_dir: str, days: tuple[str, str] = ARCHIVE_WEEK
+) -> DataFrame:
+    """Build and store all six marts from a range of daily export folders, and total them."""
+    source = DailyFolders(scratch_path(spark, "export"), *days)
+    write_shard_files(shard_lines(spark, data_dir), source.location)
     settings = build.BuildSettings(
-        source=events_path(data_dir),
-        target=scratch_path(spark, "marts"),
-        rules=SHOP_RULES,
-        shard_day=SALE_DAY,
-        build_date=BUILD_DATE,
+        source, scratch_path(spark, "marts"), SHOP_RULES, ARCHIVE_SHARD_DAY, ARCHIVE_BUILD_DATE
     )
     build.build_marts(spark, settings)
-    return build.key_report(spark, settings)
+    return build.build_report(spark, settings).drop("null_key_rows", "shared_key_rows")
+
+
+def build_marts_in_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all six marts as named tables, built from a named one, and describe their columns."""
+    namespace = f"trailmart_{uuid.uuid4().hex[:12]}"
+    location = scratch_path(spark, "namespace")
+    spark.sql("CREATE NAMESPACE IDENTIFIER(?) LOCATION ?", [namespace, location])
+    source = NamedTable(f"{namespace}_events")
+    tracked_events(spark, data_dir).createTempView(source.location)
+    publish.publish_marts(spark, _shop_build(source, namespace))
+    return publish.data_dictionary(spark, namespace)
+
+
+def erase_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the clients who refused the use of personal data from stored events and marts."""
+    destination = scratch_path(spark, "erased")
+    # The tables that still hold these clients are removed with the block's scratch folder.
+    with temporary_scratch(spark):
+        source = ParquetTable(scratch_path(spark, "events"))
+        events = store(tracked_events(spark, data_dir), source.location)
+        built = _shop_build(source, scratch_path(spark, "marts"))
+        build.build_marts(spark, built)
+        before = store(erasure.table_sizes(spark, built), f"{destination}/sizes-before")
+        answers = flatten(events, "user_pseudo_id", "findprod_persInfo_yn")
+        refusing = answers.where("findprod_persInfo_yn = 'N'")
+        after = erasure.table_sizes(spark, erasure.erase_clients(built, refusing, destination))
+    return before.selectExpr("table_name", "rows AS rows_before").join(
+        after.toDF("table_name", "rows_after", "seconds_after"), "table_name"
+    )
 
 
 def write_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +153,10 @@ def user_mart_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_changes(user.describe_users(before), user.describe_users(before.union(added)))
 
 
+def _shop_build(source: EventSource, target: str) -> build.BuildSettings:
+    return build.BuildSettings(source, target, SHOP_RULES, SALE_DAY, BUILD_DATE)
+
+
 def _upserted(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     mart = IncrementalMart(spark, name, scratch_path(spark, name), SHOP_RULES)
     mart.create(tracked_events(spark, data_dir), BUILD_DATE)

@@ -17,9 +17,13 @@ LAST_DAY = "20251026"
 SALE_DAY = "20251025"
 ARCHIVE_FIRST_DAY = "20250827"
 ARCHIVE_LAST_DAY = "20250831"
+ARCHIVE_WEEK = ("20250825", ARCHIVE_LAST_DAY)
+ARCHIVE_SHARD_DAY = "20250826"
 
+ARCHIVE_BUILD_DATE = date(2025, 9, 1)
 BUILD_DATE = date(2025, 10, 27)
 REFRESH_DATE = date(2025, 11, 3)
 
+COMPARISON_CUTOFF = datetime(2025, 10, 13, tzinfo=timezone.utc)
 FOLLOW_UP_CUTOFF = datetime(2025, 10, 26, tzinfo=timezone.utc)
 TRAINING_CUTOFF = datetime(2025, 10, 13, tzinfo=timezone.utc)

@@ -6,9 +6,10 @@ from trailmart import marts
 from trailmart.functions.keys import page_key
 from trailmart.marts.event import reported_events
 from trailmart.marts.page import page_views
+from trailmart.marts.session import session_rows
 from trailmart.operators.flatten import flatten
-from trailmart.plans.build import MARTS
-from trailmart.presets import BUILD_DATE, SHOP_RULES
+from trailmart.plans.build import BuildSettings, build_marts
+from trailmart.presets import BUILD_DATE, SALE_DAY, SHOP_RULES
 from trailmart.quality import (
     duplicates,
     links,
@@ -20,7 +21,8 @@ from trailmart.quality import (
     volume,
 )
 from trailmart.runtime import materialize_together, scratch_path, store
-from trailmart.sources.dataset import attribute_plan, tracked_events
+from trailmart.sources.dataset import attribute_plan, events_path, tracked_events
+from trailmart.sources.inputs import ParquetTable
 
 
 def validate_events(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -56,19 +58,22 @@ def mart_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     keyed = {
         "event_mart": reported_events(events, SHOP_RULES).select("session_key"),
         "page_mart": pages.select("session_key", "page_key"),
-        "session_mart": marts.session_mart(events, SHOP_RULES).select("session_key", "user_key"),
+        "session_mart": session_rows(events, SHOP_RULES).select("session_key", "user_key"),
         "user_mart": marts.user_mart(events, SHOP_RULES).select("user_key"),
         "funnel_a_mart": marts.funnel_mart(events, SHOP_RULES).select("user_key", "page_key"),
     }
     return links.audit_links(dict(zip(keyed, materialize_together(*keyed.values()))))
 
 
-def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each mart's rows and counters next to the same totals counted from the events."""
-    events = tracked_events(spark, data_dir)
-    whole = {name: mart for name, mart in MARTS.items() if not mart.single_day}
-    built = {name: mart.build(events, SHOP_RULES, BUILD_DATE) for name, mart in whole.items()}
-    return reconciliation.reconcile(events, built, SHOP_RULES)
+def mart_reconciliation(
+    spark: SparkSession, data_dir: str, stored_at: str | None = None
+) -> DataFrame:
+    """Each stored mart's rows and counters next to the same totals counted from the events."""
+    source, target = ParquetTable(events_path(data_dir)), stored_at or scratch_path(spark, "marts")
+    settings = BuildSettings(source, target, SHOP_RULES, SALE_DAY, BUILD_DATE)
+    if stored_at is None:
+        build_marts(spark, settings)
+    return reconciliation.reconcile_build(spark, settings)
 
 
 def repair_session_ids(spark: SparkSession, data_dir: str) -> DataFrame:

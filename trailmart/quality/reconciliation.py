@@ -3,22 +3,29 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmart.functions.aggregates import total
-from trailmart.marts.user import has_session_entry
 from trailmart.operators.flatten import flatten
+from trailmart.plans.build import MARTS, BuildSettings, stored_marts
 from trailmart.rules import COUNTERS, SiteRules, is_page_view
 
 
+def reconcile_build(spark: SparkSession, settings: BuildSettings) -> DataFrame:
+    """Reconcile a build's stored marts, except the single-day one, with its source as of now."""
+    stored = stored_marts(spark, settings)
+    whole = {name: rows for name, rows in stored.items() if not MARTS[name].single_day}
+    return reconcile(settings.source.read(spark), whole, settings.rules)
+
+
 def reconcile(events: DataFrame, marts: Mapping[str, DataFrame], rules: SiteRules) -> DataFrame:
     """Each mart's totals next to the same totals counted from the events.
 
     A difference shows a stored mart that has missed or doubled events, as after a lost upsert.
     Each table is read once.
     """
-    flat = flatten(events, "event_name", "page_title", has_session_entry().alias("in_session"))
+    flat = flatten(events, "event_name", "page_title", "in_session")
     counted = {name: rules.counted(name) for name in COUNTERS}
     conditions = {
         "event_mart": {"rows": rules.is_reported()},

@@ -4,10 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailmart.marts import funnel_mart, session_mart
+from trailmart.marts import funnel_mart
 from trailmart.marts.event import reported_events
 from trailmart.marts.page import page_views
-from trailmart.presets import FOLLOW_UP_CUTOFF, SHOP_RULES
+from trailmart.marts.session import session_rows
+from trailmart.presets import COMPARISON_CUTOFF, FOLLOW_UP_CUTOFF, SHOP_RULES
 from trailmart.reports import (
     application_steps,
     attribution,
@@ -16,6 +17,7 @@ from trailmart.reports import (
     navigation,
     pages,
     products,
+    rate_drivers,
     signups,
     traffic,
 )
@@ -24,7 +26,7 @@ from trailmart.sources.dataset import metric_patterns, tracked_events
 
 def daily_site_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions, visitors, engagement and conversions per day."""
-    return traffic.daily_site_kpis(session_mart(tracked_events(spark, data_dir), SHOP_RULES))
+    return traffic.daily_site_kpis(session_rows(tracked_events(spark, data_dir), SHOP_RULES))
 
 
 def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +44,13 @@ def landing_referrer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.landing_referrer_report(_views(spark, data_dir))
 
 
+def signup_rate_drivers(
+    spark: SparkSession, data_dir: str, cutoff: datetime = COMPARISON_CUTOFF
+) -> DataFrame:
+    """The segments whose traffic share or own rate moved the sign-up rate at the cutoff."""
+    return rate_drivers.signup_rate_drivers(tracked_events(spark, data_dir), SHOP_RULES, cutoff)
+
+
 def concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly peak of sessions that are open at the same moment."""
     return traffic.concurrent_sessions(tracked_events(spark, data_dir))
@@ -114,7 +123,7 @@ def site_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_journeys(spark: SparkSession, data_dir: str, per_day: int = 10) -> DataFrame:
     """Each day's most common combinations of landing, second and last page."""
-    sessions = session_mart(tracked_events(spark, data_dir), SHOP_RULES)
+    sessions = session_rows(tracked_events(spark, data_dir), SHOP_RULES)
     return navigation.top_journeys(sessions, per_day)
 
 

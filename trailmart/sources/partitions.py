@@ -4,15 +4,22 @@ Rows are first written to a hidden folder of their own and then renamed into pla
 meets a half-written file, and what a killed run leaves behind never reaches the table.
 """
 
+import threading
 import uuid
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from trailmart.sources.folders import Folder
 
 REPLACED_FOLDER = "_replaced"
 
+_STAGING = "_staging-"
+_READY = "_READY"
+
+# Threads may write different partitions of a table at once, but must not publish each other's.
+_publishing = threading.RLock()
+
 
 def replace_partitions(
     outputs: Mapping[str, DataFrame], column: str, values: Iterable[str] = ()
@@ -21,12 +28,31 @@ def replace_partitions(
 
     Unlike Spark's dynamic overwrite, this deletes no data, since old partitions move to
     `_replaced/`, and it can empty a partition: one that is named in `values`, or that occurs in
-    only some of the outputs.
+    only some of the outputs. Those named in `values` also record their schema.
     """
     writes = [_StagedWrite(rows, path, column) for path, rows in outputs.items()]
-    names = {f"{column}={value}" for value in values}.union(*(w.partitions for w in writes))
+    named = {f"{column}={value}" for value in values}
+    occurring = set().union(*(write.partitions for write in writes))
     for write in writes:
-        write.replace(sorted(names))
+        write.replace(occurring, named)
+
+
+def finish_replacing(spark: SparkSession, path: str) -> None:
+    """Complete the replacements that had written all their rows when their run stopped.
+
+    Such a run may have moved an old partition away and not yet the new one in. Every replacement
+    begins with this step.
+    """
+    table = Folder(spark, path)
+    with _publishing:
+        for attempt in (name for name in table.names() if name.startswith(_STAGING)):
+            staging = table.child(attempt)
+            archive = table.child(f"{REPLACED_FOLDER}/{attempt.removeprefix(_STAGING)}")
+            for name in _partitions(staging) if staging.has(_READY) else ():
+                if table.has(name):
+                    archive.create()
+                    table.child(name).move_to(archive.child(name))
+                staging.child(name).move_to(table.child(name))
 
 
 def append_to_partitions(rows: DataFrame, path: str, column: str) -> None:
@@ -34,26 +60,41 @@ def append_to_partitions(rows: DataFrame, path: str, column: str) -> None:
     _StagedWrite(rows, path, column).append()
 
 
+def write_once(rows: DataFrame, path: str) -> DataFrame:
+    """The table at `path`, which is first written from `rows` unless an earlier run has done so."""
+    spark = rows.sparkSession
+    table = Folder(spark, path)
+    if not table.exists():
+        staging = Folder(spark, f"{table.path}{_STAGING}{uuid.uuid4().hex}")
+        rows.write.parquet(staging.path)
+        staging.move_to(table)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _partitions(folder: Folder) -> list[str]:
+    return [name for name in folder.names() if "=" in name]
+
+
 class _StagedWrite:
     """Rows that are written, but not yet part of their table."""
 
     def __init__(self, rows: DataFrame, path: str, column: str) -> None:
-        self._attempt = uuid.uuid4().hex
+        self._schema = rows.schema
         self._table = Folder(rows.sparkSession, path)
-        self._staging = self._table.child(f"_staging-{self._attempt}")
+        self._staging = self._table.child(f"{_STAGING}{uuid.uuid4().hex}")
         rows.write.partitionBy(column).parquet(self._staging.path)
-        self.partitions = {name for name in self._staging.names() if name.startswith(f"{column}=")}
+        self.partitions = set(_partitions(self._staging))
 
-    def replace(self, names: Iterable[str]) -> None:
-        archive = self._table.child(f"{REPLACED_FOLDER}/{self._attempt}")
-        for name in names:
-            target = self._table.child(name)
-            if target.exists():
-                archive.create()
-                target.move_to(archive.child(name))
-            if name in self.partitions:
-                self._staging.child(name).move_to(target)
-        self._staging.remove()
+    def replace(self, occurring: set[str], named: set[str]) -> None:
+        for name in occurring - self.partitions:
+            self._staging.child(name).create()
+        for name in named:
+            self._staging.child(name).write_schema(self._schema)
+        with _publishing:
+            finish_replacing(self._table.spark, self._table.path)
+            self._staging.mark(_READY)
+            finish_replacing(self._table.spark, self._table.path)
+            self._staging.remove()
 
     def append(self) -> None:
         for name in self.partitions:
