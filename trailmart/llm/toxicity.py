@@ -21,6 +21,7 @@ from trailmart.llm.arrays import scramble
 from trailmart.llm.examples import labelled_sample
 from trailmart.llm.segments import maximal_segments
 from trailmart.llm.words import Words, slices
+from trailmart.operators.joins import broadcast_if_small
 from trailmart.runtime import materialize
 
 Batches = Iterator[pa.RecordBatch]
@@ -155,7 +156,7 @@ class ToxicityTrainer:
             count * F.log(F.greatest(count, F.lit(1)) / (expected * (toxic + clean)))
             for count, expected in ((toxic, share), (clean, 1 - share))
         )
-        markers = (
+        markers = materialize(
             _token_counts(counts)
             .withColumn("significance", F.when(toxic > 0, significance))
             .withColumn("log_odds", log_odds)
@@ -163,17 +164,22 @@ class ToxicityTrainer:
             .where(F.col("log_odds") >= self.min_log_odds)
             .orderBy(F.desc("significance"), "token", "fold")
             .limit(self.max_markers * (_FOLDS + 1))
-            .toArrow()
         )
 
         # Other words are as much rarer in toxic text as markers are more frequent there.
-        whole = markers.filter(pc.field("fold") == _ALL_FOLDS)["token"].to_pylist()
-        marked = counts.where(F.exists(_tokens(), lambda token: token.isin(whole)))
+        marked = (
+            counts.select("word", "toxic_0", "clean_0", F.explode(_tokens()).alias("token"))
+            .join(broadcast_if_small(markers.where(F.col("fold") == _ALL_FOLDS)), "token")
+            .select("word", "toxic_0", "clean_0")
+            .distinct()
+        )
         in_toxic, in_clean = marked.agg(F.sum("toxic_0"), F.sum("clean_0")).first()
         background = math.log((1 - (in_toxic or 0) / n_toxic) / (1 - (in_clean or 0) / n_clean))
 
+        chosen = markers.toArrow()
+
         def lexicon(fold: int) -> Lexicon:
-            own = markers.filter(pc.field("fold") == fold)
+            own = chosen.filter(pc.field("fold") == fold)
             return Lexicon(own["token"].combine_chunks(), own["log_odds"].to_numpy(), background)
 
         return {fold: lexicon(fold) for fold in range(_ALL_FOLDS, _FOLDS)}
