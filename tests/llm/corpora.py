@@ -1,6 +1,7 @@
 """Small corpora for tests. All their words and texts are made up."""
 
 import random
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,4 +56,6 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
 
 
 def assert_rows(actual: DataFrame, expected) -> None:
-    assert sorted(rows_of(actual), key=repr) == sorted(expected, key=repr)
+    found, wanted = Counter(map(repr, rows_of(actual))), Counter(map(repr, expected))
+    extra, missing = ([row[:100] for row in rows] for rows in (found - wanted, wanted - found))
+    assert found == wanted, f"unexpected: {extra[:5]}, missing: {missing[:5]}"

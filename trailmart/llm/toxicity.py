@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailmart.functions.aggregates import total
 from trailmart.llm import documents
 from trailmart.llm.arrays import scramble
 from trailmart.llm.examples import labelled_sample
@@ -31,6 +32,9 @@ Batches = Iterator[pa.RecordBatch]
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
 _FOLDS = 5
 _ALL_FOLDS = -1
+_LEFT_OUT = range(_ALL_FOLDS, _FOLDS)
+_FULL_WEIGHT = 100
+_FULL_WEIGHT_WORDS = 1_000
 _UNITS_PER_NAT = 10_000
 _SEGMENT = pa.struct({"start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64()})
 
@@ -75,13 +79,24 @@ class ChanceLaw:
         return F.filter(rated, lambda passage: passage["log_e_value"] < math.log(max_e_value))
 
 
+@dataclass(frozen=True)
+class Calibration:
+    """Turns the evidence of a text's passages into its chance of being labelled toxic."""
+
+    floor: float
+    intercept: float
+    slope: float
+
+    def chance(self, evidence: Column) -> Column:
+        return self.floor + (1 - self.floor) / (1 + F.exp(-self.intercept - self.slope * evidence))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     lexicon: Lexicon
     law: ChanceLaw
     max_e_value: float
-    intercept: float
-    slope: float
+    calibration: Calibration
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: `doc_id`, `score` (the chance of being toxic), `n_words` and `passages`.
@@ -101,15 +116,14 @@ class ToxicityModel:
     def _scored(self, rows: DataFrame) -> DataFrame:
         scanned = _scan(rows.withColumn("fold", F.lit(_ALL_FOLDS)), {_ALL_FOLDS: self.lexicon})
         scanned = scanned.withColumn("passages", self.law.passages(self.max_e_value))
-        logit = self.intercept + self.slope * _evidence(F.col("passages"))
-        return scanned.withColumn("score", 1 / (1 + F.exp(-logit)))
+        return scanned.withColumn("score", self.calibration.chance(_evidence(F.col("passages"))))
 
 
 @dataclass(frozen=True)
 class ToxicityTrainer:
     """Learns a `ToxicityModel` from documents that are labelled as a whole.
 
-    Without examples of both kinds no token is a marker, and every text gets their smoothed share.
+    Without examples of both kinds no token is a marker, and all texts score alike.
 
     Attributes:
         max_examples: the most labelled documents to learn from.
@@ -137,59 +151,61 @@ class ToxicityTrainer:
         scanned = materialize(_scan(examples, lexicons))
         law = _fit_chance_law(scanned.where("label = 0"))
         evidence = scanned.select(_evidence(law.passages(self.max_e_value)), "label").toArrow()
-        line = _fit_logistic(*(column.to_numpy() for column in evidence.columns))
-        return ToxicityModel(lexicons[_ALL_FOLDS], law, self.max_e_value, *line)
+        calibration = _fit_calibration(*(column.to_numpy() for column in evidence.columns))
+        return ToxicityModel(lexicons[_ALL_FOLDS], law, self.max_e_value, calibration)
 
     def _lexicons(self, examples: DataFrame) -> dict[int, Lexicon]:
         """The lexicon of all examples, and for each fold that of the others."""
-        counts = materialize(_word_counts(examples))
-        n_toxic, n_clean = (
-            (total or 0) + 1 for total in counts.agg(F.sum("toxic_0"), F.sum("clean_0")).first()
-        )
-        share = n_toxic / (n_toxic + n_clean)
-
-        toxic, clean = F.col("toxic"), F.col("clean")
-        log_odds = F.log(
-            (toxic / share + self.prior_weight) / (clean / (1 - share) + self.prior_weight)
-        )
-        significance = sum(
-            count * F.log(F.greatest(count, F.lit(1)) / (expected * (toxic + clean)))
-            for count, expected in ((toxic, share), (clean, 1 - share))
-        )
-        markers = materialize(
-            _token_counts(counts)
-            .withColumn("significance", F.when(toxic > 0, significance))
-            .withColumn("log_odds", log_odds)
-            .where(F.col("significance") >= self.min_significance)
-            .where(F.col("log_odds") >= self.min_log_odds)
-            .orderBy(F.desc("significance"), "token", "fold")
-            .limit(self.max_markers * (_FOLDS + 1))
+        words = materialize(_word_counts(examples))
+        tokens = words.withColumn("token", F.explode(_tokens()))
+        # One row per fold. The added use keeps an empty class from dividing by zero.
+        totals = materialize(
+            _summed(words).selectExpr("fold", "toxic + 1 AS all_toxic", "clean + 1 AS all_clean")
         )
+        markers = self._markers(_summed(tokens, "token").join(F.broadcast(totals), "fold"))
 
         # Other words are as much rarer in toxic text as markers are more frequent there.
-        marked = (
-            counts.select("word", "toxic_0", "clean_0", F.explode(_tokens()).alias("token"))
-            .join(broadcast_if_small(markers.where(F.col("fold") == _ALL_FOLDS)), "token")
-            .select("word", "toxic_0", "clean_0")
-            .distinct()
+        of_all = F.col("fold") == _ALL_FOLDS
+        marked = tokens.join(broadcast_if_small(markers.where(of_all)), "token", "left_semi")
+        (background,) = (
+            _summed(marked.drop("token").distinct())
+            .join(F.broadcast(totals.where(of_all)), "fold")
+            .selectExpr("ln((1 - toxic / all_toxic) / (1 - clean / all_clean))")
+            .first()
         )
-        in_toxic, in_clean = marked.agg(F.sum("toxic_0"), F.sum("clean_0")).first()
-        background = math.log((1 - (in_toxic or 0) / n_toxic) / (1 - (in_clean or 0) / n_clean))
-
         chosen = markers.toArrow()
 
         def lexicon(fold: int) -> Lexicon:
             own = chosen.filter(pc.field("fold") == fold)
             return Lexicon(own["token"].combine_chunks(), own["log_odds"].to_numpy(), background)
 
-        return {fold: lexicon(fold) for fold in range(_ALL_FOLDS, _FOLDS)}
+        return {fold: lexicon(fold) for fold in _LEFT_OUT}
+
+    def _markers(self, tokens: DataFrame) -> DataFrame:
+        """The `fold`, `token` and `log_odds` of the tokens that lean clearly towards toxic text."""
+        toxic, clean, prior = F.col("toxic"), F.col("clean"), self.prior_weight
+        share = F.expr("all_toxic / (all_toxic + all_clean)")
+        log_odds = F.log((toxic / share + prior) / (clean / (1 - share) + prior))
+        significance = sum(
+            F.when(count > 0, count * F.log(count / (expected * (toxic + clean)))).otherwise(0)
+            for count, expected in ((toxic, share), (clean, 1 - share))
+        )
+        return materialize(
+            tokens.withColumns({"significance": significance, "log_odds": log_odds})
+            .where(F.col("significance") >= self.min_significance)
+            .where(F.col("log_odds") >= self.min_log_odds)
+            .orderBy(F.desc("significance"), "token", "fold")
+            .limit(self.max_markers * len(_LEFT_OUT))
+            .select("fold", "token", "log_odds")
+        )
 
 
 def _word_counts(examples: DataFrame) -> DataFrame:
-    """Per `word`, its uses in toxic and clean text: overall (`_0`) and without each fold.
+    """Per `word`, its uses in toxic and in clean text, once for each of `_LEFT_OUT`.
 
     A use is a distinct pair of neighbours. Copies, shared boilerplate and endless repetition thus
-    count once, and cannot turn harmless words into markers.
+    count once, and cannot turn harmless words into markers. Nor can a single very long example,
+    whose uses weigh less. Weights are whole numbers, so that their sums are reproducible.
     """
 
     def list_uses(batches: Batches) -> Batches:
@@ -200,20 +216,31 @@ def _word_counts(examples: DataFrame) -> DataFrame:
             neighbours = np.zeros(len(hashes), np.uint64)
             neighbours[1:] += scramble(hashes[:-1]) * inside
             neighbours[:-1] += hashes[1:] * inside
-            uses = batch.select(["label", "fold"]).take(rows)
-            uses = uses.append_column("word", words.vocabulary.take(words.codes))
-            yield uses.append_column("neighbours", pa.array(neighbours.astype(np.int32)))
-
+            weights = np.ceil(_FULL_WEIGHT / np.maximum(words.lengths / _FULL_WEIGHT_WORDS, 1))
+            yield pa.record_batch(
+                {
+                    "label": batch["label"].take(rows),
+                    "fold": batch["fold"].take(rows),
+                    "word": words.vocabulary.take(words.codes),
+                    "neighbours": neighbours.astype(np.int32),
+                    "weight": weights.astype(np.int32)[rows],
+                }
+            )
+
+    columns = "label int, fold int, word string, neighbours int, weight int"
     uses = (
-        examples.mapInArrow(list_uses, "label int, fold int, word string, neighbours int")
+        examples.mapInArrow(list_uses, columns)
         .groupBy("word", "neighbours", "label")
-        .agg(F.expr("bit_or(shiftleft(1, fold))").alias("folds"))
+        .agg(F.expr("bit_or(shiftleft(1, fold)) AS folds"), F.max("weight").alias("weight"))
     )
-    only_in = [0, *(1 << fold for fold in range(_FOLDS))]
+
+    def weight_without(fold: int, label: int) -> Column:
+        elsewhere = F.lit(True) if fold == _ALL_FOLDS else F.col("folds") != 1 << fold
+        return total(F.when(elsewhere & (F.col("label") == label), F.col("weight")))
+
     return uses.groupBy("word").agg(
         *(
-            F.count_if((F.col("label") == label) & (F.col("folds") != folds)).alias(f"{name}_{n}")
-            for n, folds in enumerate(only_in)
+            F.array(*(weight_without(fold, label) for fold in _LEFT_OUT)).alias(name)
             for label, name in enumerate(("clean", "toxic"))
         )
     )
@@ -224,18 +251,17 @@ def _tokens() -> Column:
     return F.array_distinct(F.array(F.concat("word", F.lit(" ")), *stems))
 
 
-def _token_counts(word_counts: DataFrame) -> DataFrame:
-    """Per `token` and left-out `fold`, its `toxic` and `clean` uses."""
+def _summed(word_counts: DataFrame, *keys: str) -> DataFrame:
+    """Per key and left-out `fold`, the number of `toxic` and `clean` uses."""
     by_fold = (
         F.struct(
             F.lit(fold).alias("fold"),
-            F.sum(f"toxic_{n}").alias("toxic"),
-            F.sum(f"clean_{n}").alias("clean"),
+            *((total(F.col(name)[n]) / _FULL_WEIGHT).alias(name) for name in ("toxic", "clean")),
         )
-        for n, fold in enumerate(range(_ALL_FOLDS, _FOLDS))
+        for n, fold in enumerate(_LEFT_OUT)
     )
-    tokens = word_counts.withColumn("token", F.explode(_tokens())).groupBy("token")
-    return tokens.agg(F.array(*by_fold).alias("counts")).select("token", F.inline("counts"))
+    summed = word_counts.groupBy(*keys).agg(F.array(*by_fold).alias("counts"))
+    return summed.select(*keys, F.inline("counts"))
 
 
 def _scan(rows: DataFrame, lexicons: Mapping[int, Lexicon]) -> DataFrame:
@@ -255,17 +281,17 @@ def _scan(rows: DataFrame, lexicons: Mapping[int, Lexicon]) -> DataFrame:
 
 
 def _fit_chance_law(clean: DataFrame) -> ChanceLaw:
-    """Fit an exponential tail to the clean examples' segments above their median score.
+    """Fit an exponential tail to the upper half of the clean examples' segments.
 
-    True log-odds decay at a rate of 1, which serves as the prior and as the upper limit.
+    Quantiles keep a few mislabelled examples from flattening it. True log-odds decay at a rate of
+    1, which is the upper limit.
     """
     scores = clean.select(F.explode("segments.log_odds").alias("score"))
-    median = scores.agg(F.median("score")).first()[0] or 0.0
-    tail = scores.where(F.col("score") >= median)
-    peaks, excess = tail.agg(F.count("*"), F.sum(F.col("score") - median)).first()
-    n_words = clean.agg(F.sum("n_words")).first()[0] or 0
-    decay = min(1.0, (peaks + 1) / ((excess or 0.0) + 1))
-    return ChanceLaw(math.log((peaks + 1) / (n_words + 1)) + decay * median, decay)
+    n_segments, quartiles = scores.agg(F.count("*"), F.percentile("score", [0.5, 0.75])).first()
+    median, upper = quartiles or (0.0, 0.0)
+    n_words = clean.agg(total("n_words")).first()[0]
+    decay = math.log(2) / max(upper - median, math.log(2))
+    return ChanceLaw(math.log((n_segments / 2 + 1) / (n_words + 1)) + decay * median, decay)
 
 
 def _evidence(passages: Column) -> Column:
@@ -273,16 +299,19 @@ def _evidence(passages: Column) -> Column:
     return F.log1p(F.aggregate(passages, F.lit(0.0), lambda total, p: total - p["log_e_value"]))
 
 
-def _fit_logistic(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The intercept and slope that turn evidence into a probability (Platt, 1999)."""
-    n_toxic = labels.sum()
-    targets = np.where(labels == 1, (n_toxic + 1) / (n_toxic + 2), 1 / (len(labels) - n_toxic + 2))
-    inputs = np.stack([np.ones(len(labels)), evidence], axis=1)
-    # Steps by the bound on the loss's curvature descend from any start, unlike Newton's.
-    step = np.linalg.pinv(inputs.T @ inputs / 4) @ inputs.T
-    line = np.zeros(2)
-    for _ in range(1_000):
-        line += step @ (targets - (1 + np.tanh(inputs @ line / 2)) / 2)
-    if line[1] < 0:
-        return _fit_logistic(np.zeros(len(labels)), labels)
-    return float(line[0]), float(line[1])
+def _fit_calibration(evidence: np.ndarray, labels: np.ndarray) -> Calibration:
+    """A logistic curve (Platt, 1999) above the share of toxic texts that show no evidence."""
+    is_toxic = labels == 1
+    unexplained = is_toxic & (evidence == 0)
+    floor = unexplained.sum() / ((evidence == 0).sum() + 1)
+    evidence, is_toxic = evidence[~unexplained], is_toxic[~unexplained]
+    targets = np.where(is_toxic, 1 - 1 / (is_toxic.sum() + 2), 1 / ((~is_toxic).sum() + 2))
+
+    inputs, line = np.stack([np.ones(len(evidence)), evidence]), np.zeros(2)
+    for _ in range(200):
+        fitted = (1 + np.tanh(line @ inputs / 2)) / 2
+        curvature = inputs * fitted * (1 - fitted) @ inputs.T
+        # Newton's steps can overshoot unless they are kept short.
+        step = np.linalg.pinv(curvature) @ inputs @ (targets - fitted)
+        line += step / max(1.0, np.abs(step).max())
+    return Calibration(float(floor), float(line[0]), max(float(line[1]), 0.0))
