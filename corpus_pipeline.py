@@ -2,8 +2,12 @@
 
 Each stage is a function `(spark, docs, data_dir) -> DataFrame` of all that its predecessor kept.
 All but the last return the columns of the documents.
+
+Run it with `spark-submit corpus_pipeline.py DATA_DIR TARGET`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +17,7 @@ from trailmart.llm.near_dedup import NearDedup
 from trailmart.llm.substring_dedup import SubstringDedup
 from trailmart.llm.toxicity import ToxicityTrainer
 from trailmart.llm.vocabularies import vocabulary_path
-from trailmart.runtime import scratch_path, store
+from trailmart.runtime import scratch_path, start_session, store, temporary_scratch
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -60,5 +64,21 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to a folder's documents, storing each result in the shared folder."""
     docs = queries.read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, data_dir), scratch_path(spark, name))
+        path = scratch_path(spark, name)
+        with temporary_scratch(spark):
+            docs = store(stage(spark, docs, data_dir), path)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean, de-duplicate and tokenize a corpus.")
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("target", help="a new folder for the token ids")
+    arguments = parser.parse_args()
+    spark = start_session()
+    with temporary_scratch(spark):
+        run(spark, arguments.data_dir).write.parquet(arguments.target)
+
+
+if __name__ == "__main__":
+    main()
