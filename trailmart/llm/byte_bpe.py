@@ -10,7 +10,9 @@ Words and ids travel as one compressed packet per block and bucket. A row for ea
 shuffle several times the size of the corpus.
 """
 
+import base64
 import itertools
+import json
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -35,6 +37,7 @@ Batches = Iterator[pa.RecordBatch]
 
 _BLOCK_CHARACTERS = 32 << 20
 _BLOCK_WORDS = 500_000
+_POSITIONS_PER_BATCH = 1 << 18
 _WORD_SEPARATOR = b"\xff"  # occurs in no UTF-8 text
 _LAYOUT = -1  # in place of a bucket, on the packet that holds a block's layout
 _PACKET = "block long, bucket long, parts array<binary>"
@@ -70,32 +73,27 @@ def encode(
     packets = materialize(documents.ids_and_texts(docs).mapInArrow(explode, _PACKET))
     words = packets.where(F.col("bucket") != _LAYOUT).repartition(buckets, "bucket")
     ids = words.sortWithinPartitions("bucket").mapInArrow(merge, _PACKET)
-    layouts = packets.where(F.col("bucket") == _LAYOUT)
-    joined = layouts.groupBy("block").cogroup(ids.groupBy("block"))
+    joined = packets.where(F.col("bucket") == _LAYOUT).union(ids).groupBy("block")
     return joined.applyInArrow(_reassemble, "doc_id long, token_ids array<int>")
 
 
 def decode(encoded: DataFrame, ranks_file: str | Path) -> DataFrame:
     """Per row: `doc_id`, `token_ids` and the `decoded` bytes, which need not be valid UTF-8.
 
-    The table of token bytes is broadcast and joined to the ids within each task, so nothing is
-    shuffled. `decoded` is null if the list is, or if it holds a null or unknown id.
+    The table of token bytes is no larger than the vocabulary. It goes to every task and is joined
+    to the ids there, so nothing is shuffled. `decoded` is null if the list is, or if it holds a
+    null or unknown id.
     """
     ranks = ByteRanks(Path(ranks_file).read_bytes()).ranks
-    table = pa.table({"id": pa.array(ranks.values(), pa.int32()), "bytes": list(ranks)})
-    shared = encoded.sparkSession.sparkContext.broadcast(table)
-
-    def join_bytes(batches: Batches) -> Batches:
-        ids, token_bytes = (column.combine_chunks() for column in shared.value.columns)
-        for batch in slices(batches, "token_ids"):
-            lists = batch["token_ids"]
-            tokens = token_bytes.take(pc.index_in(lists.flatten(), ids))
-            tokens = as_lists(tokens, lists.value_lengths().fill_null(0).to_numpy())
-            decoded = pc.if_else(lists.is_valid(), pc.binary_join(tokens, b""), None)
-            yield batch.append_column("decoded", decoded)
+    by_id = {rank: base64.b64encode(token).decode() for token, rank in ranks.items()}
+    # One JSON literal reaches the JVM far faster than a literal for each token.
+    entries = json.dumps([by_id.get(token_id) for token_id in range(max(by_id) + 1)])
+    table = F.from_json(F.lit(entries), "array<binary>").cast("array<string>")
 
     rows = encoded.select(documents.doc_id(), F.col("token_ids").cast("array<int>"))
-    return rows.mapInArrow(join_bytes, "doc_id long, token_ids array<int>, decoded binary")
+    joined = rows.withColumn("tokens", F.transform("token_ids", lambda n: F.get(table, n)))
+    decoded = F.when(~F.exists("tokens", F.isnull), F.concat_ws("", "tokens").cast("binary"))
+    return joined.select("doc_id", "token_ids", decoded.alias("decoded"))
 
 
 class _Block:
@@ -169,30 +167,36 @@ def _encode_words(batches: Batches, ranks: bytes) -> Batches:
             yield pa.RecordBatch.from_pylist([{**packet, "parts": parts}])
 
 
-def _reassemble(layouts: pa.Table, answers: pa.Table) -> pa.Table:
-    doc_ids, *layout = layouts["parts"][0].as_py()
+def _reassemble(packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each position of a block's layout the ids of its word, a few documents at a time."""
+    in_order = pa.Table.from_batches(packets).sort_by("bucket")
+    (doc_ids, *layout), *answers = in_order["parts"].to_pylist()
     doc_ids = pa.ipc.read_record_batch(pa.py_buffer(doc_ids), pa.schema({"doc_id": pa.int64()}))
     lengths, positions, homes = map(_unpack, layout)
 
-    lists = [
-        as_lists(_unpack(ids), _unpack(sizes))
-        for sizes, ids in answers.sort_by("bucket")["parts"].to_pylist()
-    ]
+    lists = [as_lists(_unpack(ids), _unpack(sizes)) for sizes, ids in answers]
     by_bucket = pa.chunked_array(lists, pa.list_(pa.int32())).combine_chunks()
     by_word = by_bucket.take(np.argsort(np.argsort(homes, kind="stable")))
-    by_position = by_word.take(positions)
-    token_ids = pa.ListArray.from_arrays(
-        by_position.offsets.take(offsets_of(lengths)), by_position.values
-    )
-    return pa.table({"doc_id": doc_ids["doc_id"], "token_ids": token_ids})
+
+    offsets = offsets_of(lengths)
+    for first, count in zip(*runs(offsets[:-1] // _POSITIONS_PER_BATCH)):
+        bounds = offsets[first : first + count + 1]
+        ids = by_word.take(positions[bounds[0] : bounds[-1]])
+        token_ids = pa.ListArray.from_arrays(ids.offsets.take(bounds - bounds[0]), ids.values)
+        yield doc_ids.slice(first, count).append_column("token_ids", token_ids)
 
 
 def _pack(numbers: list[int] | np.ndarray) -> bytes:
-    """Compress integers, with their bytes of equal significance side by side."""
-    planes = np.asarray(numbers, "<i4").view(np.uint8).reshape(-1, 4).T
-    return zstandard.compress(planes.tobytes(), level=1)
+    """Compress natural numbers: a byte for each, and then the large ones by byte significance."""
+    numbers = np.asarray(numbers, "<i4")
+    planes = numbers[numbers >= 255].view(np.uint8).reshape(-1, 4).T
+    streams = [np.int64(len(numbers)), np.minimum(numbers, 255).astype(np.uint8), planes]
+    return zstandard.compress(b"".join(stream.tobytes() for stream in streams), level=1)
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
-    return planes.T.copy().view("<i4").ravel()
+    count, rest = np.split(np.frombuffer(zstandard.decompress(packed), np.uint8), [8])
+    small, planes = np.split(rest, count.view(np.int64))
+    numbers = small.astype(np.int32)
+    numbers[small == 255] = planes.reshape(4, -1).T.copy().view("<i4").ravel()
+    return numbers

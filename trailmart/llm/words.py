@@ -17,9 +17,7 @@ SLICE_BYTES = 2 << 20
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches into slices of about `SLICE_BYTES` in `column`. A longer row stays whole."""
     for batch in batches:
-        values = batch[column]
-        measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-        before = offsets_of(measure(values).fill_null(0).to_numpy())[:-1]
+        before = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())[:-1]
         for start, length in zip(*runs(before // SLICE_BYTES)):
             yield batch.slice(start, length)
 
