@@ -161,12 +161,12 @@ def _page_record(
     block = f"{head}Content-Length: {len(payload)}\r\n\r\n".encode()
     if original is None:
         return warc_format.gzip_member(fields, block + payload)
-    reference = {
+    revisit = {
         "WARC-Profile": _IDENTICAL_PAYLOAD,
         "WARC-Refers-To": record_id(original),
         "Refers-To-Page-ID": original,
     }
-    return warc_format.gzip_member(fields | reference, block)
+    return warc_format.gzip_member(fields | revisit, block)
 
 
 def _record_row(file: str, record: Record) -> dict[str, object]:
