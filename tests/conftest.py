@@ -28,7 +28,8 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    session = start_session("local[*]", settings)
+    # A failed task gets a second attempt, as it would on a cluster.
+    session = start_session("local[*,2]", settings)
     yield session
     session.stop()
 
