@@ -3,11 +3,12 @@
 Exact copies count as one text throughout. Texts that share a sketch key form a bucket, and a class
 is a connected component of the similar pairs within buckets. A bucket's pairs are not listed:
 
-1. Every member is aligned with one pivot. This settles the buckets that hold one group of copies.
-2. What remains is mostly texts that share boilerplate. A text can still gain a link only if enough
-   of its shingles occur in other classes, which a count decides exactly.
-3. In buckets that still hold several classes, members outside the largest become pivots, more in
-   each round, and are aligned with the members of other classes, until no bucket is open.
+1. Every member is aligned with one pivot, the text that has most in common with others. This
+   settles the buckets that hold one group of copies.
+2. Buckets that still hold several classes are mostly crowded by boilerplate. Their texts are dealt
+   anew, by their rarest shingles, in a way that cannot part two similar ones (prefix filtering).
+3. In those far smaller buckets, the members outside the largest class become pivots, more in each
+   round, and are aligned with the members of other classes until no bucket is open.
 """
 
 from collections.abc import Iterator
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmart.llm import documents, order_minhash
@@ -28,6 +29,7 @@ from trailmart.runtime import materialize
 Batches = Iterator[pa.RecordBatch]
 
 _FIRST_PIVOTS = 32
+_MEMBER = ("bucket", "node", "size", "reach")
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,7 @@ class NearDedup:
 
     Words are compared in lower case and without punctuation. Two texts are similar if an alignment
     of their shingles, in order, matches at least `similarity` of the longer one's. At the defaults,
-    such a pair shares no sketch key with a chance of about 1 in 50,000 at worst.
+    a pair right at that threshold shares no sketch key with a chance of about 1 in 50,000.
 
     Null counts as the empty text. Texts without a letter or digit are grouped only with their exact
     copies. A class is represented by its smallest id, and by a row without an id only if it has no
@@ -116,12 +118,13 @@ class NearDedup:
     def _components(self, members: DataFrame, words: DataFrame) -> DataFrame:
         """The `component` of every `node` that is similar to another in one of its buckets."""
         components = materialize(connected_components(self._links(members, words)))
-        members, pivots = members.where("NOT is_pivot"), _FIRST_PIVOTS
+        unsettled = _in_open_buckets(_labelled(members.where("NOT is_pivot"), components))
+        if unsettled.isEmpty():
+            return components
+
+        members, pivots = self._rare_shingle_buckets(unsettled, words), _FIRST_PIVOTS
         while not members.isEmpty():
-            members = self._linkable(_in_open_buckets(members, components), words)
-            members = _choose_pivots(members, pivots)
-            if members.isEmpty():
-                break
+            members = _choose_pivots(_labelled(members, components), pivots)
             links = self._links(members, words)
             if not links.isEmpty():
                 components = materialize(connected_components(links.union(components)))
@@ -132,33 +135,35 @@ class NearDedup:
     def _links(self, members: DataFrame, words: DataFrame) -> DataFrame:
         """The similar pairs `(a, b)` of a pivot and a member of another class in its bucket."""
         pivots = members.where("is_pivot").select(
-            "bucket", F.struct("node", "size", "label").alias("pivot")
+            "bucket", F.struct("node", "size", "reach", "label").alias("pivot")
         )
         pairs = materialize(
-            members.join(pivots, "bucket")
+            members.join(broadcast_if_small(pivots), "bucket")
             .withColumn("needed", self._needed(F.greatest("size", "pivot.size")))
-            .where("label != pivot.label AND least(size, pivot.size) >= needed")
+            .where("label != pivot.label AND least(reach, pivot.reach) >= needed")
             .selectExpr("least(node, pivot.node) a", "greatest(node, pivot.node) b", "needed")
             .distinct()
         )
         texts = pairs.join(words.toDF("a", "words_a"), "a").join(words.toDF("b", "words_b"), "b")
         return materialize(texts.mapInArrow(self._shingler.verify, "a long, b long"))
 
-    def _linkable(self, members: DataFrame, words: DataFrame) -> DataFrame:
-        """The members that have enough shingles in common with all other classes together."""
-        nodes = materialize(members.select("node", "label", "size").distinct())
+    def _rare_shingle_buckets(self, nodes: DataFrame, words: DataFrame) -> DataFrame:
+        """Put each text into the buckets of the shingles that could be the rarest of a match.
+
+        `reach` counts a text's shingles from that one on, in order of frequency: a match can have
+        no more. Shingles that only one class has come first, and make no bucket.
+        """
         shingles = words.join(broadcast_if_small(nodes), "node").mapInArrow(
-            self._shingler.explode, "node long, label long, size long, shingle long"
+            self._shingler.explode, "node long, label long, size long, bucket long"
         )
-        shared = materialize(_of_several_classes(shingles, "shingle"))
-        linkable = materialize(
-            shingles.join(broadcast_if_small(shared), "shingle")
-            .groupBy("node", "size")
-            .count()
-            .where(F.col("count") >= self._needed(F.col("size")))
-            .select("node")
+        shared = broadcast_if_small(_open_buckets(shingles))
+        rarest_last = Window.partitionBy("node").orderBy(F.desc_nulls_last("members"), "bucket")
+        return materialize(
+            shingles.join(shared, "bucket", "left")
+            .withColumn("reach", F.row_number().over(rarest_last))
+            .where(F.isnotnull("members") & (F.col("reach") >= self._needed(F.col("size"))))
+            .select(*_MEMBER)
         )
-        return members.join(broadcast_if_small(linkable), "node")
 
     def _needed(self, size: Column) -> Column:
         """The matches that a text of `size` shingles needs; decimals keep the boundary exact."""
@@ -171,15 +176,17 @@ def _digest() -> Column:
 
 def _shared_buckets(texts: DataFrame) -> DataFrame:
     """The members of buckets with several texts, each in a class of its own."""
-    members = texts.select(F.explode("keys").alias("bucket"), "node", "size")
-    # The same text leads wherever it can, so that the buckets of a group ask for the same pairs.
-    pivots = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
-    pivots = materialize(pivots.where("n > 1").drop("n"))
-    return materialize(
-        members.join(broadcast_if_small(pivots), "bucket").selectExpr(
-            "bucket", "node", "size", "node AS label", "node = pivot AS is_pivot"
-        )
-    )
+    members = texts.selectExpr("explode(keys) AS bucket", "node", "size", "size AS reach")
+    shared = materialize(members.groupBy("bucket").count().where("count > 1"))
+    # The original of a group lies in its fullest buckets and is similar to most of its copies. As
+    # it leads wherever it can, the group's buckets all ask for the same pairs.
+    centrality = F.sum(F.log("count")).over(Window.partitionBy("node")).alias("centrality")
+    members = members.join(broadcast_if_small(shared), "bucket")
+    members = materialize(members.select(*_MEMBER, centrality))
+    pivot = F.max(F.struct("centrality", "node"))["node"].alias("pivot")
+    pivots = broadcast_if_small(materialize(members.groupBy("bucket").agg(pivot)))
+    led = members.join(pivots, "bucket")
+    return materialize(led.selectExpr(*_MEMBER, "node AS label", "node = pivot AS is_pivot"))
 
 
 def _words_of(members: DataFrame, texts: DataFrame, rows: DataFrame) -> DataFrame:
@@ -191,18 +198,23 @@ def _words_of(members: DataFrame, texts: DataFrame, rows: DataFrame) -> DataFram
     return materialize(words.dropDuplicates(["node"]))
 
 
-def _in_open_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of buckets that hold several classes, labelled with their current class."""
-    labelled = members.join(broadcast_if_small(components), "node", "left").select(
-        "bucket", "node", "size", F.coalesce("component", "node").alias("label")
-    )
-    still_open = materialize(_of_several_classes(labelled, "bucket"))
-    return labelled.join(broadcast_if_small(still_open), "bucket")
+def _labelled(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members, each with its current class as `label`."""
+    classed = members.join(broadcast_if_small(components), "node", "left")
+    return classed.select(*_MEMBER, F.coalesce("component", "node").alias("label"))
+
+
+def _in_open_buckets(members: DataFrame) -> DataFrame:
+    """The distinct nodes that share a bucket with another class."""
+    unsettled = members.join(broadcast_if_small(_open_buckets(members)), "bucket")
+    return materialize(unsettled.select("node", "label", "size").distinct())
 
 
-def _of_several_classes(rows: DataFrame, key: str) -> DataFrame:
-    several = (F.min("label") != F.max("label")).alias("several")
-    return rows.groupBy(key).agg(several).where("several").select(key)
+def _open_buckets(members: DataFrame) -> DataFrame:
+    """The buckets that hold several classes, with their number of `members`."""
+    is_open = (F.min("label") != F.max("label")).alias("is_open")
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("members"), is_open)
+    return materialize(buckets.where("is_open").drop("is_open"))
 
 
 def _choose_pivots(members: DataFrame, pivots: int) -> DataFrame:
@@ -250,7 +262,7 @@ class _Shingler:
             hashes, sizes = self._shingles(batch["words"])
             labelled = order_minhash.label_occurrences(hashes, sizes).view(np.int64)
             rows = batch.select(["node", "label", "size"]).take(np.arange(len(sizes)).repeat(sizes))
-            yield rows.append_column("shingle", pa.array(labelled))
+            yield rows.append_column("bucket", pa.array(labelled))
 
     def _shingles(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = [np.frombuffer(text, "<u4") for text in words.to_pylist()]
