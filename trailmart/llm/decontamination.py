@@ -171,10 +171,7 @@ def _tile(batches: Batches, width: int, min_coverage: float) -> Batches:
         items = batch["items"].flatten()
         rows = np.arange(len(batch)).repeat(batch["items"].value_lengths().to_numpy())
         texts, patterns = _word_hashes(batch["text"]), _word_hashes(items.field("text"))
-        tiles = [
-            greedy_tiles(pattern, texts[row], width)
-            for pattern, row in zip(patterns, rows)
-        ]
+        tiles = [greedy_tiles(pattern, texts[row], width) for pattern, row in zip(patterns, rows)]
         covered = np.array([sum(length for _, _, length in found) for found in tiles])
         coverage = covered / [len(pattern) for pattern in patterns]
         pairs = {

@@ -60,29 +60,31 @@ class NearDedup:
 
         `class_id` is the representative's id. Repeated rows all count, and get the same answer.
         """
+        return self._classes(docs).drop("digest")
+
+    def keep_one(self, docs: DataFrame) -> DataFrame:
+        """The representative of each class, once, with all its columns."""
+        dropped = materialize(self._classes(docs).where("NOT is_representative").select(_copy()))
+        rows = docs.select(documents.doc_id(), _digest(), documents.whole_row())
+        kept = rows.select(_copy(), "row").join(broadcast_if_small(dropped), "copy", "left_anti")
+        return kept.dropDuplicates(["copy"]).select("row.*")
+
+    @property
+    def _shingler(self) -> "_Shingler":
+        return _Shingler(self.shingle_words, self.sketches, self.picks)
+
+    def _classes(self, docs: DataFrame) -> DataFrame:
         grouped = broadcast_if_small(self._grouped_texts(docs))
         rows = docs.select(documents.doc_id(), _digest()).join(grouped, "digest", "left")
         represents = F.expr("class_size IS NULL OR is_leading AND doc_id <=> class_id")
         return rows.select(
             "doc_id",
+            "digest",
             F.coalesce("class_id", "doc_id").alias("class_id"),
             F.coalesce("class_size", F.lit(1)).alias("class_size"),
             represents.alias("is_representative"),
         )
 
-    def keep_one(self, docs: DataFrame) -> DataFrame:
-        """The representative of each class, once, with all its columns."""
-        grouped = broadcast_if_small(self._grouped_texts(docs))
-        rows = docs.select(documents.doc_id(), _digest(), documents.whole_row())
-        chosen = rows.join(grouped.where("is_leading"), "digest").where("doc_id <=> class_id")
-        alone = rows.join(grouped, "digest", "left_anti")
-        once = chosen.groupBy("digest").agg(F.first("row").alias("row"))
-        return alone.select("row.*").union(once.select("row.*"))
-
-    @property
-    def _shingler(self) -> "_Shingler":
-        return _Shingler(self.shingle_words, self.sketches, self.picks)
-
     def _grouped_texts(self, docs: DataFrame) -> DataFrame:
         """The distinct texts of all classes with several rows, and which one leads its class."""
         rows = docs.select(documents.doc_id(), _digest(), documents.text())
@@ -174,6 +176,11 @@ def _digest() -> Column:
     return F.unhex(F.sha1(documents.text())).alias("digest")
 
 
+def _copy() -> Column:
+    """A key for one copy of a text. Unlike the digest alone, it spreads a flood of copies."""
+    return F.struct("doc_id", "digest").alias("copy")
+
+
 def _shared_buckets(texts: DataFrame) -> DataFrame:
     """The members of buckets with several texts, each in a class of its own."""
     members = texts.selectExpr("explode(keys) AS bucket", "node", "size", "size AS reach")
@@ -191,9 +198,8 @@ def _shared_buckets(texts: DataFrame) -> DataFrame:
 
 def _words_of(members: DataFrame, texts: DataFrame, rows: DataFrame) -> DataFrame:
     """The `words` of each `node` among the members, as packed 32-bit hashes."""
-    first_copy = F.struct("doc_id", "digest").alias("copy")
-    wanted = materialize(texts.join(members, "node", "left_semi").select(first_copy, "node"))
-    found = rows.select(first_copy, "text").join(broadcast_if_small(wanted), "copy")
+    wanted = materialize(texts.join(members, "node", "left_semi").select(_copy(), "node"))
+    found = rows.select(_copy(), "text").join(broadcast_if_small(wanted), "copy")
     words = found.select("node", "text").mapInArrow(_pack_words, "node long, words binary")
     return materialize(words.dropDuplicates(["node"]))
 
