@@ -14,7 +14,7 @@ from trailmart.llm.near_dedup import NearDedup
 from trailmart.llm.quality_model import QualityTrainer
 from trailmart.llm.substring_dedup import SubstringDedup
 from trailmart.llm.token_counts import count_tokens
-from trailmart.llm.toxicity import ToxicityTrainer
+from trailmart.llm.toxicity import ToxicityModel, ToxicityTrainer
 from trailmart.llm.url_filter import RuleMiner, SiteRule
 from trailmart.llm.vocabularies import vocabulary_path
 from trailmart.runtime import scratch_path
@@ -41,6 +41,12 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where(~is_held_out())
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model that the folder's documents and training labels give."""
+    docs = read_table(spark, data_dir, "documents")
+    return ToxicityTrainer().fit(docs, training_labels(spark, data_dir))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page's URL, by the site rules or else by rules mined from the crawl."""
     pages = read_table(spark, data_dir, "pages")
@@ -50,9 +56,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance of being toxic, and the passages that make it so."""
-    docs = read_table(spark, data_dir, "documents")
-    model = ToxicityTrainer().fit(docs, training_labels(spark, data_dir))
-    return model.score(docs).select(*_prediction(TOXIC_FROM), "passages")
+    scored = toxicity_model(spark, data_dir).score(read_table(spark, data_dir, "documents"))
+    return scored.select(*_prediction(TOXIC_FROM), "passages")
 
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
