@@ -15,15 +15,13 @@ from trailmart.llm import byte_bpe, queries
 from trailmart.llm.decontamination import Decontamination
 from trailmart.llm.near_dedup import NearDedup
 from trailmart.llm.substring_dedup import SubstringDedup
-from trailmart.llm.toxicity import ToxicityTrainer
 from trailmart.llm.vocabularies import vocabulary_path
 from trailmart.runtime import scratch_path, start_session, store, temporary_scratch
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled documents, and drop all that it rejects."""
-    model = ToxicityTrainer().fit(docs, queries.training_labels(spark, data_dir))
-    return model.remove(docs, queries.TOXIC_FROM)
+    """Learn toxicity from the folder's labelled documents, and drop all that the model rejects."""
+    return queries.toxicity_model(spark, data_dir).remove(docs, queries.TOXIC_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
