@@ -1,6 +1,7 @@
 """The algorithms that run inside tasks, against brute force on generated sequences."""
 
 from itertools import chain, combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -83,11 +84,12 @@ def test_matching_statistics_count_only_earlier_documents(docs, threshold):
 
 
 @thorough
-@given(sequences(4), sequences(4))
-def test_banded_alignment_decides_exactly(a, b):
+@given(sequences(4), sequences(4), st.sampled_from([1, 512]))
+def test_banded_alignment_decides_exactly(a, b, first_band):
     best = brute_force.common_subsequence_length(a, b)
-    for matches in range(max(len(a), len(b)) + 2):
-        assert order_minhash.aligns(np.array(a), np.array(b), matches) == (matches <= best)
+    with patch.object(order_minhash, "_FIRST_BAND", first_band):
+        for matches in range(max(len(a), len(b)) + 2):
+            assert order_minhash.aligns(np.array(a), np.array(b), matches) == (matches <= best)
 
 
 def share_of_equal_keys(a, b, picks):

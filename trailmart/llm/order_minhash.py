@@ -6,6 +6,7 @@ from trailmart.llm.arrays import RollingHash, offsets_of, ranges, runs, scramble
 
 _TAKEN = np.iinfo(np.uint64).max
 _POSITION_BITS = np.uint64(28)
+_FIRST_BAND = 512
 
 
 def shingles(words: np.ndarray, lengths: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -71,11 +72,22 @@ def aligns(a: np.ndarray, b: np.ndarray, matches: int) -> bool:
     if matches <= 0 or matches > min(len(a), len(b)):
         return matches <= 0
 
-    # A good enough alignment skips so few elements that it stays in a band of diagonals.
-    spare_a, spare_b = len(a) - matches, len(b) - matches
+    # A good enough alignment skips so few elements that it stays in a band of diagonals. Long
+    # copies mostly fit a far narrower one.
+    slack, widest = _FIRST_BAND, min(len(a), len(b)) - matches
+    while slack < widest:
+        if _aligns_in_band(a, b, matches, slack):
+            return True
+        slack *= 4
+    return _aligns_in_band(a, b, matches, widest)
+
+
+def _aligns_in_band(a: np.ndarray, b: np.ndarray, matches: int, slack: int) -> bool:
+    """The same, straying at most `slack` diagonals from those between the two corners."""
+    below, above = slack + max(len(a) - len(b), 0), slack + max(len(b) - len(a), 0)
     best = np.zeros(len(b) + 1, np.int32)
     for row, element in enumerate(a):
-        low, high = max(row - spare_a, 0), min(row + spare_b + 1, len(b))
+        low, high = max(row - below, 0), min(row + above + 1, len(b))
         paired = best[low:high] + (b[low:high] == element)
         band = best[low + 1 : high + 1]
         np.maximum.accumulate(np.maximum(paired, band), out=band)
