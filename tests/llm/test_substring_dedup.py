@@ -61,5 +61,11 @@ def test_whole_texts_are_shuffled_once(spark, sample_dir):
     assert plan.count("FileScan") == 1
 
 
+def test_blocks_stay_small_and_few_enough_at_any_size():
+    assert SubstringDedup().block_count(1 << 30) == 256
+    blocks = SubstringDedup().block_count(10**14)
+    assert blocks < 3_000_000 and 10**14 / blocks < 50_000_000
+
+
 def test_empty_table(spark):
     assert SubstringDedup().remove(documents(spark, [])).collect() == []

@@ -25,6 +25,8 @@ from trailmart.llm import documents
 from trailmart.llm.repeat_search import RepeatSearch, cut_out
 from trailmart.operators.skew import shuffle_partitions
 
+# A row in a shard takes about as much memory as this many bytes of text in a block.
+_ROW_WEIGHT = 16
 _RESULT = (
     "doc_id long, n_words long, n_removed long, "
     "removed_spans array<struct<start: long, end: long>>, kept_text string"
@@ -42,7 +44,7 @@ class SubstringDedup:
 
     Attributes:
         min_words: the length of a window, and so of the shortest passage that is removed.
-        block_bytes: the text that one task holds at a time; there are as many shards as blocks.
+        block_bytes: the text that one task holds at a time; but see `block_count`.
         hot_anchor_pieces: an anchor with more pieces is spread over the shards window by window.
     """
 
@@ -67,9 +69,17 @@ class SubstringDedup:
         text = F.concat("row.text", "kept_text")
         return left.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
+    def block_count(self, text_bytes: int) -> int:
+        """The blocks, and so the shards, that a corpus needs.
+
+        A passage that every block has sends a row from each to one shard. So that this shard never
+        outgrows a block, blocks grow with the square root of corpora beyond about a terabyte.
+        """
+        return min(math.ceil(text_bytes / self.block_bytes), math.isqrt(text_bytes // _ROW_WEIGHT))
+
     def _run(self, docs: DataFrame, rows: DataFrame) -> DataFrame:
         text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        parts = max(shuffle_partitions(docs.sparkSession), math.ceil(text_bytes / self.block_bytes))
+        parts = max(shuffle_partitions(docs.sparkSession), self.block_count(text_bytes))
         blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)))
         blocks = blocks.groupBy("block")
         search = RepeatSearch(self.min_words, parts, self.hot_anchor_pieces)
