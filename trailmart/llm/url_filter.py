@@ -100,20 +100,28 @@ class RuleMiner:
         urls = materialize(
             labelled.dropna(subset=["url", "unwanted"])
             .groupBy("url")
-            .agg(F.max("unwanted").alias("unwanted"))
-            .select("unwanted", tokens(F.col("url")).alias("url_tokens"))
+            .agg(F.lit(1).alias("n_urls"), F.max("unwanted").cast("int").alias("support"))
+            .select("n_urls", "support", tokens(F.col("url")).alias("url_tokens"))
             .withColumn("number", F.monotonically_increasing_id())
         )
-        n_unwanted = urls.where("unwanted").count()
+        n_unwanted = urls.where("support = 1").count()
         needed = max(self.min_urls, self.min_support * n_unwanted)
-        frequent = materialize(
-            _measured(urls.withColumn("token", F.explode("url_tokens")), "token")
-            .where(F.col("support") >= needed)
-            .select("token", "n_urls", "confidence")
+        uses = urls.withColumn("token", F.explode("url_tokens"))
+        frequent = _measured(uses, "token").where(F.col("support") >= needed)
+        frequent = frequent.selectExpr("token", "n_urls AS frequency", "confidence")
+        frequent = broadcast_if_small(materialize(frequent))
+
+        ranked = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)
+        baskets = materialize(
+            uses.join(frequent, "token")
+            .groupBy("number", "n_urls", "support")
+            .agg(ranked["token"].alias("url_tokens"))
         )
-        candidates = self._itemsets(urls.where("unwanted"), frequent, needed / max(n_unwanted, 1))
+        candidates = self._itemsets(baskets, frequent, needed / max(n_unwanted, needed))
+        # Cut down to their frequent tokens, most URLs are alike, and each kind is matched once.
+        kinds = materialize(_measured(baskets, "url_tokens").drop("confidence"))
         rules = materialize(
-            _measured(_matches(urls, candidates), "tokens", "index_token")
+            _measured(_matches(kinds, candidates), "tokens", "index_token")
             .where((F.col("support") >= needed) & (F.col("confidence") >= self.min_confidence))
             .drop("n_urls")
         )
@@ -123,24 +131,17 @@ class RuleMiner:
         )
         return materialize(rules.join(redundant, "tokens", "left_anti"))
 
-    def _itemsets(self, unwanted: DataFrame, frequent: DataFrame, support: float) -> DataFrame:
-        """The frequent sets of `tokens`, each with its rarest as `index_token`."""
-        frequent = broadcast_if_small(frequent)
-        ranked = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)
-        baskets = materialize(
-            unwanted.select("number", F.explode("url_tokens").alias("token"))
-            .join(frequent, "token")
-            .groupBy("number")
-            .agg(F.slice(ranked["token"], 1, self.max_tokens).alias("items"))
-        )
-        tasks = shuffle_partitions(unwanted.sparkSession)
-        itemsets = FPGrowth(minSupport=min(support, 1.0), numPartitions=tasks).fit(baskets)
+    def _itemsets(self, baskets: DataFrame, frequent: DataFrame, support: float) -> DataFrame:
+        """The sets of `tokens` that unwanted URLs often have, with the rarest as `index_token`."""
+        items = F.slice("url_tokens", 1, self.max_tokens).alias("items")
+        miner = FPGrowth(minSupport=support, numPartitions=shuffle_partitions(baskets.sparkSession))
+        itemsets = miner.fit(baskets.where("support = 1").select(items))
         return materialize(
             itemsets.freqItemsets.select(F.sort_array("items").alias("tokens"))
             .withColumn("token", F.explode("tokens"))
             .join(frequent, "token")
             .groupBy("tokens")
-            .agg(F.min(F.struct("n_urls", "token"))["token"].alias("index_token"))
+            .agg(F.min(F.struct("frequency", "token"))["token"].alias("index_token"))
         )
 
 
@@ -181,11 +182,12 @@ def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return looked_up.where(F.size(F.array_except("tokens", "url_tokens")) == 0)
 
 
-def _measured(matches: DataFrame, *keys: str) -> DataFrame:
-    return matches.groupBy(*keys).agg(
-        F.count("*").alias("n_urls"),
-        F.count_if("unwanted").alias("support"),
-        (F.count_if("unwanted") / F.count("*")).alias("confidence"),
+def _measured(urls: DataFrame, *keys: str) -> DataFrame:
+    """Per key, its `n_urls`, the unwanted ones as `support`, and their share as `confidence`."""
+    return urls.groupBy(*keys).agg(
+        F.sum("n_urls").alias("n_urls"),
+        F.sum("support").alias("support"),
+        (F.sum("support") / F.sum("n_urls")).alias("confidence"),
     )
 
 
