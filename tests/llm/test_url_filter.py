@@ -3,6 +3,8 @@
 import random
 from itertools import combinations
 
+import pytest
+
 from tests.llm.corpora import assert_rows, with_clashing_columns
 from trailmart.llm.queries import SITE_RULES
 from trailmart.llm.url_filter import RuleMiner, judge_urls, label_by_content
@@ -43,7 +45,8 @@ def test_site_rules_come_first_and_the_longest_wins(spark, no_broadcasts):
     assert_rows(judged.drop("mined_rule", "confidence"), [(n, *cases[url]) for n, url in rows])
 
 
-def test_mined_rules_equal_those_of_trying_every_combination(spark):
+@pytest.mark.parametrize("max_tokens", [10, 2])
+def test_mined_rules_equal_those_of_trying_every_combination(spark, max_tokens):
     draw, words = random.Random(0), [f"path:{word}" for word in "abcdefgh"]
     a, b, c, d, e, *_ = words
     baskets = [set(draw.sample(words, draw.randrange(1, 6))) for _ in range(400)]
@@ -66,7 +69,7 @@ def test_mined_rules_equal_those_of_trying_every_combination(spark):
     assert [rule[0] for rule in expected] == [[a, b], [c, d, e]]
     urls = [f"x:///{'/'.join(own)}#{n}".replace("path:", "") for n, own in enumerate(baskets)]
     rows = [*zip(urls, labels), *[(urls[0], labels[0])] * 50, (None, True), (urls[1], None)]
-    rules = RuleMiner(min_support=0.05).mine(labelled(spark, rows))
+    rules = RuleMiner(min_support=0.05, max_tokens=max_tokens).mine(labelled(spark, rows))
     assert_rows(rules.drop("index_token"), expected)
 
 
@@ -77,6 +80,21 @@ def test_frequent_long_urls_do_not_explode(spark):
     assert_rows(RuleMiner().mine(labelled(spark, rows)), [(["host:bad"], "host:bad", 5, 1.0)])
 
 
+def test_a_rule_among_the_least_telling_tokens_of_a_long_url_is_found(spark):
+    decoys = "/".join(f"part{n}" for n in range(12))
+    paths = [f"{decoys}/a/b", f"{decoys}/a", f"{decoys}/b", *["a", "b"] * 3] * 3
+    rows = [(f"x:///{path}#{n}", path.endswith("a/b")) for n, path in enumerate(paths)]
+    rules = RuleMiner().mine(labelled(spark, rows))
+    assert_rows(rules, [(["path:a", "path:b"], "path:a", 3, 1.0)])
+
+
+def test_a_rule_is_dropped_for_a_much_shorter_one_within_it(spark):
+    """`a` and `a b c` hold, but neither `a b` nor `a c` does."""
+    paths = [*["a"] * 40, *["a/b/c"] * 2, "a/b", "a/c", "b/c"]
+    rows = [(f"x:///{path}#{n}", path in ("a", "a/b/c")) for n, path in enumerate(paths)]
+    assert_rows(RuleMiner().mine(labelled(spark, rows)).select("tokens"), [(["path:a"],)])
+
+
 def test_pages_are_labelled_by_whole_words(spark):
     rows = [("a", "<b>Online CASINO</b>"), ("b", "alphabets"), ("c", ""), ("d", None)]
     found = label_by_content(spark.createDataFrame(rows, "url string, html string"))

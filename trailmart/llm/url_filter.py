@@ -5,7 +5,7 @@ precise become association rules, which an inverted index matches to any number
 here runs Python on the executors.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 from typing import Literal, NamedTuple
@@ -82,7 +82,8 @@ class RuleMiner:
         min_urls: the same as a number, which matters for few labels.
         min_confidence: the share of unwanted ones among all labelled URLs that a rule covers.
         max_tokens: FP-growth lists every subset of a frequent URL, so it combines only this many
-            of a URL's tokens, the most telling. Support and confidence count whole URLs.
+            of a URL's tokens, the most telling. A pruned search finishes the longer URLs, so the
+            rules are the same for any value.
     """
 
     min_support: float = 0.01
@@ -94,8 +95,8 @@ class RuleMiner:
         """Per rule: its sorted `tokens`, its rarest `index_token`, `support` and `confidence`.
 
         `labelled` has a `url` and a boolean `unwanted`. Rows with a null in either are ignored. A
-        URL counts once, as unwanted if any of its rows is. A rule is dropped if it would still hold
-        with a token less. Without unwanted URLs there are no rules.
+        URL counts once, as unwanted if any of its rows is. A rule is dropped if some of its tokens
+        make a rule too. Without unwanted URLs there are no rules.
         """
         urls = materialize(
             labelled.dropna(subset=["url", "unwanted"])
@@ -120,16 +121,11 @@ class RuleMiner:
         candidates = self._itemsets(baskets, frequent, needed / max(n_unwanted, needed))
         # Cut down to their frequent tokens, most URLs are alike, and each kind is matched once.
         kinds = materialize(_measured(baskets, "url_tokens").drop("confidence"))
-        rules = materialize(
-            _measured(_matches(kinds, candidates), "tokens", "index_token")
-            .where((F.col("support") >= needed) & (F.col("confidence") >= self.min_confidence))
-            .drop("n_urls")
-        )
-        shorter = F.transform("tokens", lambda token: F.array_remove("tokens", token))
-        redundant = rules.select("tokens", F.explode(shorter).alias("shorter")).join(
-            rules.select(F.col("tokens").alias("shorter")), "shorter"
-        )
-        return materialize(rules.join(redundant, "tokens", "left_anti"))
+        sets = _measured(_matches(kinds, candidates), "tokens", "index_token")
+        for grown in self._sets_of_long_urls(kinds, frequent, needed):
+            sets = sets.union(grown.select(sets.columns))
+        holds = (F.col("support") >= needed) & (F.col("confidence") >= self.min_confidence)
+        return _minimal(materialize(sets.where(holds).drop("n_urls").distinct()))
 
     def _itemsets(self, baskets: DataFrame, frequent: DataFrame, support: float) -> DataFrame:
         """The sets of `tokens` that unwanted URLs often have, with the rarest as `index_token`."""
@@ -144,6 +140,45 @@ class RuleMiner:
             .agg(F.min(F.struct("frequency", "token"))["token"].alias("index_token"))
         )
 
+    def _sets_of_long_urls(
+        self, kinds: DataFrame, frequent: DataFrame, needed: float
+    ) -> Iterator[DataFrame]:
+        """Size by size, the measured sets of `tokens` in the URLs that FP-growth saw only in part.
+
+        Sets grow from rare tokens to common ones. A set stops once it is a rule, or once its last
+        token shuts out no wanted URL: any rule grown from it would hold without that token.
+        """
+        is_long = F.size("url_tokens") > self.max_tokens
+        long_urls = kinds.where(is_long & (F.col("support") > 0)).select("url_tokens")
+        rarity = F.struct("frequency", "token")
+        stems = long_urls.selectExpr(
+            "url_tokens",
+            "cast(array() AS array<string>) AS tokens",
+            "string(NULL) AS index_token",
+            "struct(0L AS frequency, '' AS token) AS last",
+            "bigint(NULL) AS n_wanted",
+        )
+        while not stems.isEmpty():
+            grown = materialize(
+                stems.withColumn("token", F.explode("url_tokens"))
+                .join(frequent, "token")
+                .where(rarity > F.col("last"))
+                .select(
+                    F.sort_array(F.array_append("tokens", F.col("token"))).alias("tokens"),
+                    F.coalesce("index_token", "token").alias("index_token"),
+                    rarity.alias("last"),
+                    F.col("n_wanted").alias("n_wanted_before"),
+                )
+                .distinct()
+            )
+            sets = materialize(
+                _measured(_matches(kinds, grown), *grown.columns)
+                .withColumn("n_wanted", F.col("n_urls") - F.col("support"))
+                .where((F.col("support") >= needed) & F.expr("NOT n_wanted <=> n_wanted_before"))
+            )
+            yield sets
+            stems = _matches(long_urls, sets.where(F.col("confidence") < self.min_confidence))
+
 
 def judge_urls(
     pages: DataFrame, mined_rules: DataFrame, site_rules: Iterable[SiteRule] = ()
@@ -182,6 +217,18 @@ def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return looked_up.where(F.size(F.array_except("tokens", "url_tokens")) == 0)
 
 
+def _minimal(rules: DataFrame) -> DataFrame:
+    """The rules that contain no other."""
+    # An equi-join removes most of the others, which still hold with one token less.
+    shorter = F.transform("tokens", lambda token: F.array_remove("tokens", token))
+    padded = rules.select("tokens", F.explode(shorter).alias("shorter")).join(
+        rules.select(F.col("tokens").alias("shorter")), "shorter"
+    )
+    rest = materialize(rules.join(padded, "tokens", "left_anti"))
+    nested = _matches(rest.selectExpr("tokens AS url_tokens"), rest).where("tokens != url_tokens")
+    return materialize(rest.join(nested.selectExpr("url_tokens AS tokens"), "tokens", "left_anti"))
+
+
 def _measured(urls: DataFrame, *keys: str) -> DataFrame:
     """Per key, its `n_urls`, the unwanted ones as `support`, and their share as `confidence`."""
     return urls.groupBy(*keys).agg(
