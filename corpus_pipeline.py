@@ -1,7 +1,8 @@
 """From raw documents to the token ids of a training set.
 
 Each stage is a function `(spark, docs, data_dir) -> DataFrame` of all that its predecessor kept.
-All but the last return the columns of the documents.
+All but the last return the columns of the documents, whatever their names, and pass nulls in them
+through. Texts of any length are processed whole, and an empty table gives an empty one.
 
 Run it with `spark-submit corpus_pipeline.py DATA_DIR TARGET`.
 """
@@ -20,17 +21,29 @@ from trailmart.runtime import scratch_path, start_session, store, temporary_scra
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Learn toxicity from the folder's labelled documents, and drop all that the model rejects."""
+    """Learn toxicity from the folder's labelled documents, and drop all that the model rejects.
+
+    Each row is judged on its text alone, so repeated rows share a verdict and a null id does not
+    matter. Null and empty texts get the lowest score. A score right at the threshold is rejected.
+    """
     return queries.toxicity_model(spark, data_dir).remove(docs, queries.TOXIC_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    A repeated row is kept once. Null and empty texts form one group. A null id loses to any other,
+    and between similar texts with the same id, a digest of the text decides.
+    """
     return NearDedup().keep_one(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut out what an earlier document also says. Documents with nothing left go."""
+    """Cut out what an earlier document also says. Documents with nothing left go.
+
+    Texts that had no words stay as they are, null included. Rows with the same id take nothing from
+    each other, and rows without an id take no part. `n_chars` becomes the length of the kept text.
+    """
     cut = SubstringDedup().remove(docs)
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -38,12 +51,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that leak a benchmark item."""
+    """Drop the documents that leak a benchmark item.
+
+    Each row is judged on its own text, also where ids are null or repeated. Null and empty texts
+    stay, and null and empty items match nothing. Coverage right at the threshold is a leak.
+    """
     return Decontamination().remove(docs, queries.read_table(spark, data_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document's token ids, with digests of the ids and of the text that they decode to."""
+    """Each document's token ids, with digests of the ids and of the text that they decode to.
+
+    Every row gives one row, whatever its id. Null and empty texts have no tokens.
+    """
     ranks = vocabulary_path(queries.TRAINING_VOCABULARY)
     decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
     return decoded.select("doc_id", *queries.round_trip_digests(), "token_ids")

@@ -1,7 +1,8 @@
 """Operators that turn a web corpus into training data for language models.
 
 Documents are rows with a `doc_id` and a `text`. An operator reads only the columns that it names,
-so other columns cannot clash with its own.
+so other columns cannot clash with its own. Texts of any length are processed whole, each within one
+task, and an empty table gives an empty result with the usual columns.
 """
 
 import sys
