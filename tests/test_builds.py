@@ -1,6 +1,7 @@
 """Full builds from every kind of source, publishing by name, and erasure."""
 
 import json
+import re
 from dataclasses import replace
 
 import pyarrow.parquet as pq
@@ -16,6 +17,7 @@ from trailmart.plans.publish import data_dictionary, publish_marts
 from trailmart.presets import BUILD_DATE
 from trailmart.presets import SHOP_RULES as RULES
 from trailmart.quality.reconciliation import reconcile_build
+from trailmart.runtime import materialize
 from trailmart.schema import SchemaError
 from trailmart.sources.inputs import DailyFolders, NamedTable, ParquetTable
 
@@ -100,6 +102,20 @@ def test_a_build_reads_a_view_once_and_once_more_for_the_single_day(spark, built
     assert_same_marts(spark, settings, built)
 
 
+def test_a_build_decodes_in_methods_that_the_jvm_compiles(
+    spark, built, tmp_path, capsys, monkeypatch
+):
+    def explained(rows):
+        rows.explain("codegen")
+        return materialize(rows)
+
+    monkeypatch.setattr("trailmart.operators.flatten.materialize", explained)
+    build_marts(spark, replace(built, target=str(tmp_path)))
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    # HotSpot only interprets methods of more than 8,000 bytes.
+    assert 0 < max(map(int, sizes)) <= 8000
+
+
 def test_publishing_again_replaces_the_named_marts(spark, built):
     settings = settings_for(NamedTable("named_events"), "published")
     frame(spark, EVENTS).drop("platform").createOrReplaceTempView("named_events")
@@ -152,3 +168,20 @@ def test_a_stopped_erasure_finishes_and_corrects_rows_that_shared_a_key(
     for table in ("events", "marts"):
         for path in (destination / table).rglob("*.parquet"):
             assert "/private" not in str(pq.read_table(path).to_pylist())
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_erasure_corrects_clients_that_shared_only_one_of_the_keys(spark, tmp_path):
+    page = {"title": APPLY, "url": "/1", "event_date": SECOND}
+    gone = [event("x1", 0, session=5, **page), event("y1", 0, session=5, **page)]
+    # Of the first session, only the second event has the user key of "x1".
+    same_user = [event("x", 3, **page), event("x", 7, login="1", **page)]
+    same_session = [event("y", 7, session=15, **page), event("y", 9, session=15, **page)]
+    others = [event(client, at, session=8, **page) for client in ("x", "y", None) for at in (1, 4)]
+    kept = same_user + same_session + others
+    before = built_from(spark, kept + gone, tmp_path / "before")
+
+    listed = frame(spark, gone).select("user_pseudo_id")
+    clean = erasure.erase_clients(before, listed, str(tmp_path / "after"))
+    assert_same_rows(clean.source.read(spark), frame(spark, kept))
+    assert_same_marts(spark, clean, built_from(spark, kept, tmp_path / "expected"))

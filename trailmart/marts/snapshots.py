@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trailmart.functions.times import utc_date
 from trailmart.sources.folders import Folder
-from trailmart.sources.partitions import replace_partitions
+from trailmart.sources.partitions import replace_partition
 
 BUILD_DATE_COLUMN = "current_date"
 
@@ -21,7 +21,7 @@ def stamp_build_date(rows: DataFrame, build_date: date | None = None) -> DataFra
 def write_snapshot(mart: DataFrame, path: str, build_date: date) -> DataFrame:
     """Store a mart as the snapshot of `build_date`, leave other dates alone, and return it."""
     stamped = stamp_build_date(mart, build_date)
-    replace_partitions({path: stamped}, BUILD_DATE_COLUMN, [build_date.isoformat()])
+    replace_partition(stamped, path, BUILD_DATE_COLUMN, build_date.isoformat())
     return read_snapshot(mart.sparkSession, path, build_date)
 
 

@@ -57,7 +57,12 @@ ATTRIBUTES = (
 
 def user_mart(events: DataFrame, rules: SiteRules, build_date: date | None = None) -> DataFrame:
     """Profile, first-touch acquisition, session totals and conversion counters per user."""
-    return stamp_build_date(describe_users(summarize_users(events, rules)), build_date)
+    spans = flatten(events, *ATTRIBUTES, strict=rules.strict_keys).select(
+        user_key().alias("user_key"),
+        "session_id",
+        *(F.col("event_timestamp").alias(name) for name in ("first_timestamp", "last_timestamp")),
+    )
+    return stamp_build_date(describe_users(summarize_users(events, rules), spans), build_date)
 
 
 def summarize_users(events: DataFrame, rules: SiteRules) -> DataFrame:
@@ -75,8 +80,11 @@ def summarize_users(events: DataFrame, rules: SiteRules) -> DataFrame:
     return summaries.withColumn("user_key", user_key())
 
 
-def describe_users(summaries: DataFrame) -> DataFrame:
-    """Turn all summaries of some user keys into their mart rows."""
+def describe_users(summaries: DataFrame, spans: DataFrame | None = None) -> DataFrame:
+    """Turn all summaries of some user keys into their mart rows.
+
+    The `spans` of the same events, as `user_lifetimes` takes them, spare summarizing them twice.
+    """
     users = (
         summaries.where("in_session")
         .groupBy(*GRAIN)
@@ -89,7 +97,7 @@ def describe_users(summaries: DataFrame) -> DataFrame:
         .withColumn("user_key", user_key())
     )
     # The null key has no lifetime. A null-safe join lets adaptive execution split its rows.
-    lifetimes = user_lifetimes(summaries).where("user_key IS NOT NULL")
+    lifetimes = user_lifetimes(summaries if spans is None else spans).where("user_key IS NOT NULL")
     counters = [f"user_{name}" for name in COUNTERS]
     return join_null_safe(users, lifetimes, ["user_key"], "left").select(
         "user_key",

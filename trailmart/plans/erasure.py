@@ -10,7 +10,8 @@ from trailmart.functions.aggregates import total
 from trailmart.operators.flatten import attribute, flatten
 from trailmart.operators.joins import broadcast_if_small
 from trailmart.plans.build import MARTS, BuildSettings, store_mart, stored_marts, unfinished_marts
-from trailmart.runtime import materialize, run_together, temporary_scratch
+from trailmart.runtime import materialize, materialize_together, run_together, temporary_scratch
+from trailmart.sources.events import EVENT_WRITE_OPTIONS
 from trailmart.sources.inputs import ParquetTable
 from trailmart.sources.partitions import write_once
 
@@ -39,24 +40,27 @@ def erase_clients(built: BuildSettings, clients: DataFrame, destination: str) ->
 
     listed = write_once(clients.select(_CLIENT).distinct(), f"{destination}/clients")
     listed = broadcast_if_small(listed)
-    remaining = write_once(_without(events, listed), source.location)
+    remaining = write_once(_without(events, listed), source.location, **EVENT_WRITE_OPTIONS)
 
     with temporary_scratch(spark):
-        erased = materialize(flatten(events.join(listed, _CLIENT), *_KEYS).distinct())
-        touched = {key: broadcast_if_small(erased.select(key)) for key in _KEYS}
-
-        def sharing(rows: DataFrame, key: str) -> DataFrame:
-            return rows.join(touched[key], attribute(key) == F.col(key), "left_semi")
-
-        neighbours = {key: materialize(sharing(remaining, key)) for key in _KEYS}
+        keys = materialize(flatten(events, _CLIENT, *_KEYS).distinct())
+        users, sessions = _touched_keys(keys, listed)
+        # Going by client first spares a search of every other event's bag.
+        nearby = materialize(keys.join(sessions, "session_key").select(_CLIENT).distinct())
+        candidates = remaining.join(broadcast_if_small(nearby), _CLIENT, "left_semi")
+        neighbours = materialize(_having(candidates, sessions))
 
         def correct(name: str) -> None:
-            key = next(key for key in _KEYS if key in marts[name].columns)
-            covered = neighbours[key]
+            kept, covered = _without(marts[name], users), neighbours
             if MARTS[name].single_day:
-                covered = sharing(_without(built.source.read(spark, built.shard_day), listed), key)
+                of_day = built.source.read(spark, built.shard_day)
+                covered = _having(_without(of_day, listed), sessions)
+            if "session_key" in kept.columns:
+                kept = _without(kept, sessions)
+            else:
+                covered = _having(covered, users)
             rebuilt = MARTS[name].build(covered, built.rules, built.build_date)
-            store_mart(clean, name, _without(marts[name], touched[key]).unionByName(rebuilt))
+            store_mart(clean, name, kept.unionByName(rebuilt))
 
         run_together(spark, [partial(correct, name) for name in unfinished_marts(spark, clean)])
     return clean
@@ -75,5 +79,24 @@ def table_sizes(spark: SparkSession, settings: BuildSettings) -> DataFrame:
     return reduce(DataFrame.union, sizes).toDF("table_name", "rows", "seconds")
 
 
+def _touched_keys(keys: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The listed clients' user keys, and the sessions in which others share either key with them.
+
+    Every mart has the user key, so erased rows are found without their far more numerous sessions.
+    """
+    erased, others = keys.join(listed, _CLIENT, "left_semi"), _without(keys, listed)
+    sharing = (others.join(erased.select(key), key, "left_semi") for key in _KEYS)
+    users, sessions = materialize_together(
+        erased.select("user_key").distinct(),
+        reduce(DataFrame.unionByName, sharing).select("session_key").distinct(),
+    )
+    return broadcast_if_small(users), broadcast_if_small(sessions)
+
+
+def _having(events: DataFrame, wanted: DataFrame) -> DataFrame:
+    (key,) = wanted.columns
+    return events.join(wanted, attribute(key) == F.col(key), "left_semi")
+
+
 def _without(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
     return rows.join(unwanted, unwanted.columns, "left_anti").select(rows.columns)

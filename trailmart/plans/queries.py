@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from trailmart.marts import funnel, session, user
-from trailmart.operators.flatten import flatten
+from trailmart.operators.flatten import attribute, computed_once, flatten
 from trailmart.plans import build, erasure, merge, publish, session_history
 from trailmart.plans.backfill import FunnelBackfill
 from trailmart.plans.changes import user_changes
@@ -31,7 +31,7 @@ from trailmart.runtime import (
     temporary_scratch,
 )
 from trailmart.sources.dataset import event_feed, events_path, shard_lines, tracked_events
-from trailmart.sources.events import append_daily_shards, read_daily_shards
+from trailmart.sources.events import EVENT_WRITE_OPTIONS, append_daily_shards, read_daily_shards
 from trailmart.sources.inputs import DailyFolders, EventSource, NamedTable, ParquetTable
 from trailmart.sources.json_export import write_shard_files
 
@@ -73,12 +73,12 @@ def erase_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     # The tables that still hold these clients are removed with the block's scratch folder.
     with temporary_scratch(spark):
         source = ParquetTable(scratch_path(spark, "events"))
-        events = store(tracked_events(spark, data_dir), source.location)
+        events = store(tracked_events(spark, data_dir), source.location, **EVENT_WRITE_OPTIONS)
         built = _shop_build(source, scratch_path(spark, "marts"))
         build.build_marts(spark, built)
         before = store(erasure.table_sizes(spark, built), f"{destination}/sizes-before")
-        answers = flatten(events, "user_pseudo_id", "findprod_persInfo_yn")
-        refusing = answers.where("findprod_persInfo_yn = 'N'")
+        answers = events.select("user_pseudo_id", attribute("findprod_persInfo_yn").alias("answer"))
+        refusing = computed_once(answers, "answer").where("answer = 'N'")
         after = erasure.table_sizes(spark, erasure.erase_clients(built, refusing, destination))
     return before.selectExpr("table_name", "rows AS rows_before").join(
         after.toDF("table_name", "rows_after", "seconds_after"), "table_name"

@@ -37,6 +37,12 @@ def replace_partitions(
         write.replace(occurring, named)
 
 
+def replace_partition(rows: DataFrame, path: str, column: str, value: str) -> None:
+    """Like `replace_partitions`, for rows that all have one `value` and so need not be sorted."""
+    name = f"{column}={value}"
+    _StagedWrite(rows, path, column, name).replace({name}, {name})
+
+
 def finish_replacing(spark: SparkSession, path: str) -> None:
     """Complete the replacements that had written all their rows when their run stopped.
 
@@ -60,13 +66,13 @@ def append_to_partitions(rows: DataFrame, path: str, column: str) -> None:
     _StagedWrite(rows, path, column).append()
 
 
-def write_once(rows: DataFrame, path: str) -> DataFrame:
+def write_once(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """The table at `path`, which is first written from `rows` unless an earlier run has done so."""
     spark = rows.sparkSession
     table = Folder(spark, path)
     if not table.exists():
         staging = Folder(spark, f"{table.path}{_STAGING}{uuid.uuid4().hex}")
-        rows.write.parquet(staging.path)
+        rows.write.options(**options).parquet(staging.path)
         staging.move_to(table)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -78,11 +84,14 @@ def _partitions(folder: Folder) -> list[str]:
 class _StagedWrite:
     """Rows that are written, but not yet part of their table."""
 
-    def __init__(self, rows: DataFrame, path: str, column: str) -> None:
+    def __init__(self, rows: DataFrame, path: str, column: str, only: str | None = None) -> None:
         self._schema = rows.schema
         self._table = Folder(rows.sparkSession, path)
         self._staging = self._table.child(f"{_STAGING}{uuid.uuid4().hex}")
-        rows.write.partitionBy(column).parquet(self._staging.path)
+        if only:
+            rows.drop(column).write.parquet(self._staging.child(only).path)
+        else:
+            rows.write.partitionBy(column).parquet(self._staging.path)
         self.partitions = set(_partitions(self._staging))
 
     def replace(self, occurring: set[str], named: set[str]) -> None:
