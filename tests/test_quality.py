@@ -47,6 +47,34 @@ def test_dedupe_keeps_real_events_and_finds_nothing_a_second_time(spark, odd_dir
     assert [hit[-1] for hit in rows_of(dedupe(dedupe(events)))] == [1] * len(hits)
 
 
+def shuffled_rows(plan):
+    """How many rows an executed plan has written to shuffles."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(shuffled_rows(children.apply(n)) for n in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+def test_dedupe_shuffles_only_the_events_that_have_copies(spark):
+    events = [event(at=at) for at in (*range(200), 0, 0, 1)]
+    hits = dedupe(frame(spark, events))
+    assert sorted(hit.copy_cnt for hit in hits.collect()) == [1] * 198 + [2, 3]
+    assert 0 < shuffled_rows(hits._jdf.queryExecution().executedPlan()) <= 5
+
+
+def test_dedupe_is_exact_with_a_full_filter_and_equal_hashes(spark, monkeypatch):
+    monkeypatch.setattr("trailmart.quality.duplicates._FILTER_WORDS", 1)
+    # Hashing skips nulls, so these two hits have the same hash.
+    colliding = [event("x", None, None, session=None), event(None, None, "x", session=None)]
+    distinct = [*(event(at=at) for at in range(200)), *colliding]
+    hits = dedupe(frame(spark, distinct + distinct[:100]))
+    assert_same_rows(hits.drop("copy_cnt"), frame(spark, distinct))
+    assert_same_rows(hits.where("copy_cnt = 2").drop("copy_cnt"), frame(spark, distinct[:100]))
+
+
 def test_repaired_events_do_not_extend_a_session(spark):
     lacking = [event(at=at, session=ABSENT) for at in (0, 1800, 1800.5, 3600.5, 5401)]
     repaired = repair_session_ids(frame(spark, [event(session=7), event(session=9), *lacking]))

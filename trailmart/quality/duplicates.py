@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailmart.operators.flatten import attribute
+from trailmart.operators.flatten import attribute, computed_once
+from trailmart.runtime import materialize
 
 # Events that agree in these attributes are one hit, even if a retry changed other parameters.
 HIT = (
@@ -15,6 +16,9 @@ HIT = (
     "event_label",
 )
 
+# The Bloom filter of repeated hits has at most this many rows, each a word of 64 bits.
+_FILTER_WORDS = 1 << 20
+
 
 def hit_identity() -> Column:
     """The HIT attributes of a nested event as one value, in which null equals null."""
@@ -24,10 +28,38 @@ def hit_identity() -> Column:
 def dedupe(events: DataFrame) -> DataFrame:
     """One whole event per hit, with the number of its copies in `copy_cnt`.
 
-    As an aggregation, this collapses a flood of copies before the shuffle.
+    Whole events are costly to shuffle, and most have no copy. So only the hashes of the hits are
+    counted, and the repeated ones form a Bloom filter of bounded size. Events that it rules out are
+    passed on where they are. The others are grouped by their actual values, so a collision or a
+    crowded filter costs some shuffling and never changes the result.
+
+    `events` is read three times, and must give the same rows each time.
     """
-    columns = [name for name in events.columns if name != "copy_cnt"]
+    events = events.drop("copy_cnt")
+    hashed = computed_once(events.withColumn("_hash", F.xxhash64(hit_identity())), "_hash")
+    word, bits = _filter_slot(F.col("_hash"))
+    repeated = hashed.groupBy("_hash").count().where("count > 1")
+    bloom = materialize(repeated.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+
+    matches = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
+    single, suspect = (
+        hashed.join(F.broadcast(bloom), matches, how).drop("_hash")
+        for how in ("left_anti", "left_semi")
+    )
+    return single.withColumn("copy_cnt", F.lit(1).cast("long")).union(_collapse(suspect))
+
+
+def _filter_slot(hashed: Column) -> tuple[Column, Column]:
+    """The word of the filter that a hash belongs to, and its three bits in that word."""
+    one = F.lit(1).cast("long")
+    positions = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52))
+    first, second, third = (F.call_function("shiftleft", one, place) for place in positions)
+    return F.pmod(hashed, _FILTER_WORDS), first.bitwiseOR(second).bitwiseOR(third)
+
+
+def _collapse(events: DataFrame) -> DataFrame:
+    # As an aggregation, this collapses a flood of copies before the shuffle.
     hits = events.groupBy(hit_identity()).agg(
-        F.any_value(F.struct(*columns)).alias("event"), F.count("*").alias("copy_cnt")
+        F.any_value(F.struct(*events.columns)).alias("event"), F.count("*").alias("copy_cnt")
     )
     return hits.select("event.*", "copy_cnt")
