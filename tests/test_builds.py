@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.builders import APPLY, SIGNED, START, arrow_table, event, frame
+from tests.builders import ABSENT, APPLY, SIGNED, START, arrow_table, event, frame
 from tests.comparison import assert_same_rows, rows_of
 from trailmart.marts import event_mart, page_mart, session_mart
 from trailmart.plans import erasure
@@ -185,3 +185,30 @@ def test_erasure_corrects_clients_that_shared_only_one_of_the_keys(spark, tmp_pa
     clean = erasure.erase_clients(before, listed, str(tmp_path / "after"))
     assert_same_rows(clean.source.read(spark), frame(spark, kept))
     assert_same_marts(spark, clean, built_from(spark, kept, tmp_path / "expected"))
+
+
+def test_erasure_from_unchanged_events_reuses_keys_and_decodes_once(spark, tmp_path, monkeypatch):
+    page = {"title": APPLY, "url": "/1", "event_date": SECOND}
+    gone = [event("x1", session=5, **page), event("x1", None, None, session=ABSENT, login="")] * 2
+    sharing = [event("x", 3, **page), event("x", 7, login="1", **page), event("x", 9, session=15)]
+    odd = [event(None, **page), event("", login="x1", session=None), event("x", 4, session=1)]
+    kept = (sharing + odd) * 2 + [event("x", 20, session=8)]
+    before = built_from(spark, kept + gone, tmp_path / "before")
+    expected = built_from(spark, kept, tmp_path / "expected")
+    events, reads = counting_reads(spark, kept + gone)
+    events.createOrReplaceTempView("events_to_erase")
+    decoded = []
+
+    def recorded(rows):
+        decoded.append(rows)
+        return materialize(rows)
+
+    monkeypatch.setattr("trailmart.operators.flatten.materialize", recorded)
+    counted = replace(before, source=NamedTable("events_to_erase"))
+    listed = frame(spark, [*gone, event(None)])
+    clean = erasure.erase_clients(counted, listed, str(tmp_path / "after"), events_unchanged=True)
+    # Once for the copy, and once for the single day.
+    assert reads.value == 2 * len(kept + gone)
+    assert len(decoded) == 1
+    assert_same_rows(clean.source.read(spark), frame(spark, kept))
+    assert_same_marts(spark, clean, expected)

@@ -1,7 +1,7 @@
 """Privacy erasure: the stored events and marts without any trace of some clients."""
 
-from dataclasses import replace
-from functools import partial, reduce
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +9,14 @@ from pyspark.sql import functions as F
 from trailmart.functions.aggregates import total
 from trailmart.operators.flatten import attribute, flatten
 from trailmart.operators.joins import broadcast_if_small
-from trailmart.plans.build import MARTS, BuildSettings, store_mart, stored_marts, unfinished_marts
-from trailmart.runtime import materialize, materialize_together, run_together, temporary_scratch
+from trailmart.plans.build import (
+    BuildSettings,
+    compute_marts,
+    store_mart,
+    stored_marts,
+    unfinished_marts,
+)
+from trailmart.runtime import materialize, materialize_together, temporary_scratch
 from trailmart.sources.events import EVENT_WRITE_OPTIONS
 from trailmart.sources.inputs import ParquetTable
 from trailmart.sources.partitions import write_once
@@ -19,7 +25,21 @@ _CLIENT = "user_pseudo_id"
 _KEYS = ("session_key", "user_key")
 
 
-def erase_clients(built: BuildSettings, clients: DataFrame, destination: str) -> BuildSettings:
+@dataclass(frozen=True)
+class _Excerpt:
+    """Some of the events at `location`, and those of them in the build's shard, as a source."""
+
+    location: str
+    events: DataFrame
+    of_day: DataFrame
+
+    def read(self, spark: SparkSession, day: str | None = None) -> DataFrame:
+        return self.of_day if day else self.events
+
+
+def erase_clients(
+    built: BuildSettings, clients: DataFrame, destination: str, events_unchanged: bool = False
+) -> BuildSettings:
     """Write a build's events and marts anew, without the `user_pseudo_id` values of `clients`.
 
     Rows of other clients are copied. Only those that shared a session or user key with an erased
@@ -30,6 +50,9 @@ def erase_clients(built: BuildSettings, clients: DataFrame, destination: str) ->
     erasure for that stored list. The erasure is complete once the owner of the old tables has
     deleted them and the list; this job removes nothing.
 
+    Set `events_unchanged` only if all marts were built from the events as they are now. The keys
+    of each client are then taken from the session mart, which spares a pass over the events.
+
     Returns:
         The settings of the new tables, `<destination>/events` and `<destination>/marts`.
     """
@@ -43,26 +66,28 @@ def erase_clients(built: BuildSettings, clients: DataFrame, destination: str) ->
     remaining = write_once(_without(events, listed), source.location, **EVENT_WRITE_OPTIONS)
 
     with temporary_scratch(spark):
-        keys = materialize(flatten(events, _CLIENT, *_KEYS).distinct())
+        if events_unchanged:
+            keys = marts["session_mart"].select(F.col("client_id").alias(_CLIENT), *_KEYS)
+        else:
+            keys = materialize(flatten(events, _CLIENT, *_KEYS).distinct())
         users, sessions = _touched_keys(keys, listed)
         # Going by client first spares a search of every other event's bag.
         nearby = materialize(keys.join(sessions, "session_key").select(_CLIENT).distinct())
         candidates = remaining.join(broadcast_if_small(nearby), _CLIENT, "left_semi")
-        neighbours = materialize(_having(candidates, sessions))
+        of_day = _having(_without(built.source.read(spark, built.shard_day), listed), sessions)
+        neighbours = _Excerpt(source.location, _having(candidates, sessions), of_day)
 
-        def correct(name: str) -> None:
-            kept, covered = _without(marts[name], users), neighbours
-            if MARTS[name].single_day:
-                of_day = built.source.read(spark, built.shard_day)
-                covered = _having(_without(of_day, listed), sessions)
+        def correct(name: str, rebuilt: DataFrame) -> None:
+            kept = _without(marts[name], users)
             if "session_key" in kept.columns:
                 kept = _without(kept, sessions)
             else:
-                covered = _having(covered, users)
-            rebuilt = MARTS[name].build(covered, built.rules, built.build_date)
+                # Other users of these sessions have further events, and keep their stored rows.
+                rebuilt = rebuilt.join(users, "user_key", "left_semi")
             store_mart(clean, name, kept.unionByName(rebuilt))
 
-        run_together(spark, [partial(correct, name) for name in unfinished_marts(spark, clean)])
+        pending = unfinished_marts(spark, clean)
+        compute_marts(spark, replace(clean, source=neighbours), pending, correct)
     return clean
 
 

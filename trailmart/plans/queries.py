@@ -79,7 +79,8 @@ def erase_clients(spark: SparkSession, data_dir: str) -> DataFrame:
         before = store(erasure.table_sizes(spark, built), f"{destination}/sizes-before")
         answers = events.select("user_pseudo_id", attribute("findprod_persInfo_yn").alias("answer"))
         refusing = computed_once(answers, "answer").where("answer = 'N'")
-        after = erasure.table_sizes(spark, erasure.erase_clients(built, refusing, destination))
+        clean = erasure.erase_clients(built, refusing, destination, events_unchanged=True)
+        after = erasure.table_sizes(spark, clean)
     return before.selectExpr("table_name", "rows AS rows_before").join(
         after.toDF("table_name", "rows_after", "seconds_after"), "table_name"
     )
