@@ -87,6 +87,19 @@ def frame(
     return spark.createDataFrame(arrow_table(rows, declared), declared)
 
 
+def counting_reads(spark, events):
+    """The events, and a counter of how many of them any job has read."""
+    counter = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    rows = frame(spark, events).coalesce(1)
+    return rows.mapInArrow(count, rows.schema), counter
+
+
 def write_data_folder(folder: Path, **tables: Sequence[dict]) -> str:
     """Write all input tables into `folder`; those not given are empty."""
     folder.mkdir(exist_ok=True)

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.builders import ABSENT, APPLY, SIGNED, START, arrow_table, event, frame
+from tests.builders import ABSENT, APPLY, SIGNED, START, arrow_table, counting_reads, event, frame
 from tests.comparison import assert_same_rows, rows_of
 from trailmart.marts import event_mart, page_mart, session_mart
 from trailmart.plans import erasure
@@ -47,19 +47,6 @@ def assert_same_marts(spark, settings, expected):
         assert_same_rows(ours, theirs)
 
 
-def counting_reads(spark, events):
-    """The events, and a counter of how many of them any job has read."""
-    counter = spark.sparkContext.accumulator(0)
-
-    def count(batches):
-        for batch in batches:
-            counter.add(len(batch))
-            yield batch
-
-    rows = frame(spark, events).coalesce(1)
-    return rows.mapInArrow(count, rows.schema), counter
-
-
 @pytest.fixture(scope="module")
 def built(spark, tmp_path_factory):
     return built_from(spark, EVENTS, tmp_path_factory.mktemp("built"))

@@ -6,9 +6,10 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import APPLY, SIGNED, START, event, frame
+from tests.builders import ABSENT, APPLY, SIGNED, START, counting_reads, event, frame
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from trailmart.catalog import sql_definition
+from trailmart.marts import event_mart
 from trailmart.marts.snapshots import write_snapshot
 from trailmart.plans import build
 from trailmart.plans.backfill import FunnelBackfill
@@ -204,3 +205,21 @@ def test_a_change_to_one_key_opens_only_its_own_folders(spark, tmp_path, name):
         path.write_bytes(content)
     dates = rows_of(mart.read().select(RECIPES[name].key, "current_date").distinct())
     assert [built for _, built in dates] == [REFRESH_DATE, *[BUILD_DATE] * 7]
+
+
+def test_an_event_mart_reads_its_history_once_and_remembers_only_its_own_events(spark, tmp_path):
+    kept = [event("a", 5), event("a", 5), event("b"), event(None), event("c", None, session=ABSENT)]
+    history = [*kept, event("a", 1, "scroll"), event("a", 2, None)]
+    late = [event("a", 3), event(None, 4, ""), event("b", 1, "scroll"), event("b", 2, None)]
+    events, reads = counting_reads(spark, history)
+    mart = IncrementalMart(spark, "event_mart", str(tmp_path), RULES)
+    mart.create(events, BUILD_DATE)
+    assert reads.value == len(history)
+
+    mart.upsert(frame(spark, late[2:]), REFRESH_DATE)
+    mart.upsert(frame(spark, history + late + late), REFRESH_DATE)
+    assert mart.table.accumulated("fingerprints").count() == len(kept) + 2
+    untouched = F.col("user_key").isin("b", "c")
+    dates = F.when(untouched, F.lit(BUILD_DATE)).otherwise(F.lit(REFRESH_DATE))
+    expected = event_mart(frame(spark, history + late), RULES).withColumn("current_date", dates)
+    assert_same_rows(mart.read(), expected)

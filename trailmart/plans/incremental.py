event_mart_upsert: decode and fingerprint kept events in one pass

Symptom: Creating the mart read the nested history three times, and automatic events that never reach the mart were fingerprinted, stored and shuffled.
Evidence: On 1.2 million events and 200,000 deliveries it read 8,366,007 rows, 3,600,000 of them from the history, and shuffled 531 MB in 37 stages.
Fix: Drop events that the mart leaves out before fingerprinting, and decode the rest in that same pass into a flat scratch table for the later steps.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1360 -> 1111 s, shuffle 5.22 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 3.28 GB, longest task 19 -> 29 s, peak JVM execution memory of a task 386 -> 386 MB; at 6 GB of input CPU 5625 -> 4242 s, shuffle 35.25 -> 30.09 GB, spill 0.92 -> 0.00 GB, read 22.27 -> 20.28 GB, longest task 27 -> 46 s, peak JVM execution memory of a task 956 -> 873 MB; with hot keys, at 1 GB of input CPU 1313 -> 1178 s, shuffle 5.45 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 3.33 GB, longest task 20 -> 29 s, peak JVM execution memory of a task 353 -> 353 MB.

@@ -12,6 +12,7 @@ from trailmart.functions.keys import likely_session_start
 from trailmart.functions.times import SECOND
 from trailmart.marts import event, page, session, user
 from trailmart.marts.snapshots import stamp_build_date
+from trailmart.operators.flatten import decode_once
 from trailmart.operators.joins import having_keys
 from trailmart.plans.merge import FINGERPRINT, fingerprint, unseen_events
 from trailmart.rules import SiteRules
@@ -39,6 +40,9 @@ class Recipe:
         describe: all intermediate rows of some keys to their mart rows.
         merge: what to do with united intermediate rows before they are described.
         stores_summaries: false if the mart itself has all columns of the intermediate rows.
+        covers: which events can change the mart. The others need no fingerprint.
+        attributes: all that `summarize` reads, if the events are to be decoded in the same pass
+            that takes their fingerprints.
     """
 
     key: str
@@ -46,10 +50,18 @@ class Recipe:
     describe: Callable[[DataFrame], DataFrame]
     merge: Callable[[DataFrame], DataFrame] | None = None
     stores_summaries: bool = False
+    covers: Callable[[SiteRules], Column] | None = None
+    attributes: tuple[str, ...] = ()
 
 
 RECIPES = {
-    "event_mart": Recipe("session_key", event.reported_events, event.number_events),
+    "event_mart": Recipe(
+        "session_key",
+        event.reported_events,
+        event.number_events,
+        covers=SiteRules.is_reported,
+        attributes=event.ATTRIBUTES,
+    ),
     "page_mart": Recipe("session_key", page.page_views, page.describe_views),
     "session_mart": Recipe(
         "session_key",
@@ -93,21 +105,26 @@ class IncrementalMart:
 
     def create(self, events: DataFrame, build_date: date | None = None) -> None:
         """Store the mart of `events`, in which repeated rows count again."""
+        events = self._covered(events).withColumn(FINGERPRINT, fingerprint())
         with temporary_scratch(self._spark), self.table.revision(0) as write:
+            if self._recipe.attributes:
+                events = self._decoded(events)
 
             def write_rows() -> None:
                 rows = self._recipe.describe(self._summarize(events, write))
                 write(ROWS, stamp_build_date(rows, build_date))
 
-            seen = events.select(fingerprint(), _event_week())
+            seen = events.select(FINGERPRINT, _event_week())
             run_together(self._spark, [write_rows, partial(write, _SEEN, seen)])
 
     def upsert(self, feed: DataFrame, build_date: date | None = None) -> None:
         """Apply the feed's unseen events; the rows of the keys they touch get `build_date`."""
+        feed = self._covered(feed)
         seen = self.table.accumulated(_SEEN, near=feed.select(_event_week()))
         number = self.table.revisions()[-1] + 1
         with temporary_scratch(self._spark), self.table.revision(number) as write:
-            unseen = materialize(unseen_events(feed, seen))
+            unseen = unseen_events(feed, seen)
+            unseen = self._decoded(unseen) if self._recipe.attributes else materialize(unseen)
 
             def write_rows() -> None:
                 rows = self._recipe.describe(self._with_stored(self._summarize(unseen, write)))
@@ -120,6 +137,14 @@ class IncrementalMart:
         """The whole mart as of the last finished upsert."""
         return self.table.read()
 
+    def _covered(self, events: DataFrame) -> DataFrame:
+        covers = self._recipe.covers
+        return events.where(covers(self._rules)) if covers else events
+
+    def _decoded(self, events: DataFrame) -> DataFrame:
+        names = (FINGERPRINT, "event_timestamp", *self._recipe.attributes)
+        return decode_once(events, names, self._rules.strict_keys)
+
     def _summarize(self, events: DataFrame, write: PartWriter) -> DataFrame:
         summaries = self._recipe.summarize(events, self._rules)
         return write(_SUMMARIES, summaries) if self._recipe.stores_summaries else summaries
